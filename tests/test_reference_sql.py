@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from patronage.plans import allowance, campaigns, cohorts, dimensions, loads, reference_sql, rfm
-from patronage.plans import sales, tiers
+from patronage.plans import allowance, benefits, campaigns, cohorts, dimensions, loads, rfm
+from patronage.plans import reference_sql, sales, tiers
 
 from tests.support import assert_same_rows, duck, scale_dir
 
@@ -63,6 +63,7 @@ REPORTS = {
     "premium_sales_share": sales.premium_sales_share,
     "customer_daily_spend": sales.customer_daily_spend,
     "late_arrival_summary": sales.late_arrival_summary,
+    "discount_benefits": benefits.discount_benefits,
     "customer_month_upsert": loads.customer_month_upsert,
     "export_csv_roundtrip": loads.export_csv_roundtrip,
 }
