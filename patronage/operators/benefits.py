@@ -54,8 +54,7 @@ def snapshot_grades(customer_month: DataFrame, start: dt.date, end: dt.date) ->
     """One grade per customer and month for the months of ``start..end``."""
     return (customer_month
             .filter(F.col("month").between(F.lit(dt.date(start.year, start.month, 1)), F.lit(end)))
-            .select("customer_id", "month", "grade_code")
-            .dropDuplicates(["customer_id", "month"]))
+            .select("customer_id", "month", "grade_code").distinct())
 
 
 def _with_tier(df: DataFrame, grades: DataFrame, date_col: str = "date") -> DataFrame:

@@ -79,24 +79,30 @@ def customer_flags(dets: DataFrame, credited: DataFrame) -> DataFrame:
 
 
 def _arm_counts(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-arm customer counts and amounts from flags with one row per keys, arm and customer.
+
+    Because each customer appears once per arm in ``flags``, plain
+    conditional counts are distinct counts, and the aggregation needs no
+    row expansion for several distinct aggregates.
+    """
     t = F.col("arm") == TREATED
     c = F.col("arm") == CONTROL
     buyer = F.col("amount").isNotNull()
     return flags.groupBy(*keys).agg(
-        F.count_distinct(F.when(t, F.col("customer_id"))).alias("treated"),
-        F.count_distinct(F.when(t & F.col("sent"), F.col("customer_id"))).alias("sent"),
-        F.count_distinct(F.when(t & buyer, F.col("customer_id"))).alias("treated_buyers"),
+        F.count(F.when(t, F.lit(1))).alias("treated"),
+        F.count(F.when(t & F.col("sent"), F.lit(1))).alias("sent"),
+        F.count(F.when(t & buyer, F.lit(1))).alias("treated_buyers"),
         F.sum(F.when(t, F.col("amount"))).cast("long").alias("treated_amount"),
-        F.count_distinct(F.when(c, F.col("customer_id"))).alias("controls"),
-        F.count_distinct(F.when(c & buyer, F.col("customer_id"))).alias("control_buyers"),
+        F.count(F.when(c, F.lit(1))).alias("controls"),
+        F.count(F.when(c & buyer, F.lit(1))).alias("control_buyers"),
         F.sum(F.when(c, F.col("amount"))).cast("long").alias("control_amount"))
 
 
 def campaign_funnel(dets: DataFrame, responses: DataFrame) -> DataFrame:
     """Per store, day, campaign and group: treated, delivered, buyers and credited amounts.
 
-    The flags table has one row per cell, arm and customer, so the distinct
-    counts below are plain counts per cell after Spark's map-side merge.
+    Detections and credits are first reduced to one row per cell, arm and
+    customer, so the final counts are plain counts.
     """
     flags = customer_flags(dets, attribute_purchases(dets, responses))
     return _arm_counts(flags, CELL).select(

@@ -137,8 +137,7 @@ def member_profiles(members: DataFrame, customer_month: DataFrame, month: dt.dat
     appear once.
     """
     snap = (customer_month.filter(F.col("month") == F.lit(month))
-            .select("customer_id", "sex", "age", "grade_code")
-            .dropDuplicates(["customer_id"]))
+            .select("customer_id", "sex", "age", "grade_code").distinct())
     return (members.join(snap, "customer_id", "inner")
             .select("customer_id", "sex", age_band("age").alias("age_band"),
                     ranked_tier("grade_code").alias("ranked_tier")))

@@ -100,14 +100,17 @@ def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sal
                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Rows whose customer has a snapshot for the month of ``date_col``.
 
-    A left semi-join never multiplies rows, so repeated snapshot rows are
-    harmless. Callers should reduce ``df`` to the grain they need (such as
-    customer and day) first: the join then shuffles far fewer rows, and a
-    heavy customer holds at most one row per day.
+    The snapshot's (customer_id, month) keys are made distinct and joined
+    with an inner join, so no row is multiplied. Callers reduce ``df`` to
+    the grain they need (such as customer and day) first; unlike a
+    semi-join, which Catalyst may push below that reduction, the inner join
+    stays above it, so a heavy customer (such as the house account) brings
+    at most one row per day into the join's shuffle.
     """
-    snap = snapshot_keys(customer_month, start, end).withColumnRenamed("month", "_snap_month")
+    snap = (snapshot_keys(customer_month, start, end).withColumnRenamed("month", "_snap_month")
+            .distinct())
     keyed = df.withColumn("_snap_month", month_start(date_col))
-    return keyed.join(snap, ["customer_id", "_snap_month"], "left_semi").drop("_snap_month")
+    return keyed.join(snap, ["customer_id", "_snap_month"], "inner").drop("_snap_month")
 
 
 def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str = "sale_date",
@@ -117,13 +120,12 @@ def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str =
     """Add the customer's snapshot attributes for the month of ``date_col``.
 
     Lines without a snapshot are dropped. Snapshot rows with equal
-    (customer_id, month) are copies, so one of them is kept and no line is
-    multiplied. The join shuffles on (customer_id, month); adaptive execution
+    (customer_id, month) are exact copies, so distinct rows keep one of them
+    and no line is multiplied. The join shuffles on (customer_id, month); adaptive execution
     splits the partitions of a very heavy customer.
     """
     prefix = prefix or {}
-    snap = (customer_month.select("customer_id", "month", *columns)
-            .dropDuplicates(["customer_id", "month"]))
+    snap = customer_month.select("customer_id", "month", *columns).distinct()
     for c in columns:
         if c in prefix:
             snap = snap.withColumnRenamed(c, prefix[c])

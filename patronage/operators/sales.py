@@ -20,8 +20,7 @@ def monthly_category_sales(lines: DataFrame, store_item: DataFrame) -> DataFrame
 
     Lines whose item the store's catalogue lacks are left out.
     """
-    items = store_item.select("store_id", "item_id", "division").dropDuplicates(
-        ["store_id", "item_id"])
+    items = store_item.select("store_id", "item_id", "division").distinct()
     dl = distinct_lines(lines, ["customer_id", "item_id", "amount"])
     joined = dl.join(items, ["store_id", "item_id"], "inner")
     return joined.groupBy(month_start("sale_date").alias("month"), "store_id", "division").agg(
@@ -44,13 +43,20 @@ def premium_sales_share(lines: DataFrame) -> DataFrame:
 
 
 def customer_daily_spend(lines: DataFrame) -> DataFrame:
-    """Per customer and day: lines, receipts, stores and spend over distinct lines."""
+    """Per customer and day: lines, receipts, stores and spend over distinct lines.
+
+    Rolled up receipt by receipt, then store by store, so each distinct count
+    is a plain count of the level below and no rows are expanded.
+    """
     dl = distinct_lines(lines, ["customer_id", "amount"])
-    return dl.groupBy("customer_id", "sale_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("store_id", "till_no", "receipt_no").alias("receipts"),
-        F.count_distinct("store_id").alias("stores"),
-        F.sum("amount").cast("long").alias("amount"))
+    receipts = dl.groupBy("customer_id", "sale_date", "store_id", "till_no", "receipt_no").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    stores = receipts.groupBy("customer_id", "sale_date", "store_id").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("lines").alias("lines"),
+        F.sum("amount").alias("amount"))
+    return stores.groupBy("customer_id", "sale_date").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("receipts").cast("long").alias("receipts"),
+        F.count(F.lit(1)).alias("stores"), F.sum("amount").cast("long").alias("amount"))
 
 
 def late_arrival_summary(lines: DataFrame, late_after_days: int = 1) -> DataFrame:

@@ -99,13 +99,11 @@ def tier_comparison(population: DataFrame, stats: DataFrame,
     count as spending 0 and are not buyers. ``stats`` comes from
     :func:`period_stats`.
     """
-    per_period = None
-    for name in periods:
-        part = stats.select("customer_id", F.lit(name).alias("period"),
-                            F.col(f"amount_{name}").alias("amount"),
-                            F.col(f"days_{name}").alias("days"),
-                            F.col(f"cycle_cents_{name}").alias("cycle_cents"))
-        per_period = part if per_period is None else per_period.unionByName(part)
+    per_period = stats.select("customer_id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("period"), F.col(f"amount_{name}").alias("amount"),
+                 F.col(f"days_{name}").alias("days"),
+                 F.col(f"cycle_cents_{name}").alias("cycle_cents"))
+        for name in periods])).alias("_p")).select("customer_id", "_p.*")
     joined = population.join(per_period, ["customer_id", "period"], "left")
     active = F.col("days").isNotNull()
     agg = joined.groupBy("tier", "period").agg(
@@ -126,11 +124,11 @@ def tier_comparison(population: DataFrame, stats: DataFrame,
 
 def monthly_tier_counts(customer_month: DataFrame) -> DataFrame:
     """Distinct customers, and distinct primary holders, per month and tier."""
-    snap = customer_month.select("customer_id", "month", tier_label("grade_code").alias("tier"),
-                                 F.coalesce(F.col("is_primary"), F.lit(False)).alias("_primary"))
-    return snap.groupBy("month", "tier").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct(F.when(F.col("_primary"), F.col("customer_id"))).alias("primary_customers"))
+    per = (customer_month.groupBy("month", tier_label("grade_code").alias("tier"), "customer_id")
+           .agg(F.max(F.coalesce(F.col("is_primary"), F.lit(False))).alias("_primary")))
+    return per.groupBy("month", "tier").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("_primary"), F.lit(1))).alias("primary_customers"))
 
 
 def tier_transition_matrix(customer_month: DataFrame, before: dt.date, after: dt.date) -> DataFrame:
@@ -157,8 +155,7 @@ def tier_spend_quantiles(customer_month: DataFrame, lines: DataFrame, month: dt.
     partitions, so no tier's spends are gathered in one place.
     """
     tiers = (customer_month.filter(F.col("month") == F.lit(month))
-             .select("customer_id", tier_label("grade_code").alias("tier"))
-             .dropDuplicates(["customer_id"]))
+             .select("customer_id", tier_label("grade_code").alias("tier")).distinct())
     spend = (distinct_lines(in_dates(lines, start, end), ["customer_id", "amount"])
              .groupBy("customer_id").agg(F.sum("amount").alias("spend")))
     joined = tiers.join(spend, "customer_id", "left").withColumn(

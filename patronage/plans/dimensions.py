@@ -26,8 +26,7 @@ REPORT_DATE = dt.date(2022, 12, 31)
 def tier_label(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct monthly snapshot with its tier, ranked tier and premium flag."""
     snap = (Warehouse(spark, root).customer_month
-            .select("customer_id", "month", "grade_code")
-            .dropDuplicates(["customer_id", "month"]))
+            .select("customer_id", "month", "grade_code").distinct())
     return snap.select("customer_id", "month", "grade_code", tier_of("grade_code").alias("tier"),
                        ranked_tier("grade_code").alias("ranked_tier"),
                        is_premium("grade_code").alias("is_premium"))
@@ -41,8 +40,7 @@ def allowance_grade_label(spark: SparkSession, root: str) -> DataFrame:
 
 def age_band(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct monthly snapshot's age text and decade band."""
-    snap = (Warehouse(spark, root).customer_month.select("customer_id", "month", "age")
-            .dropDuplicates(["customer_id", "month"]))
+    snap = Warehouse(spark, root).customer_month.select("customer_id", "month", "age").distinct()
     return snap.select("customer_id", "month", "age", age_band_of("age").alias("age_band"))
 
 
