@@ -1,15 +1,15 @@
 """Cohort counts maintained one month of sales at a time, with restart.
 
-State lives in two Parquet tables under a state folder, both partitioned by
-the processed month:
+State is one Parquet table under a state folder, partitioned by the
+processed month, holding two kinds of rows:
 
-* ``firsts``: customers whose first qualifying day fell in that month;
-* ``activity``: distinct (cohort, period_index, customer_id) seen that month.
+* ``first``: a customer whose first qualifying day fell in that month;
+* ``active``: a distinct (cohort, period_index, customer_id) seen that month.
 
-Processing month M replaces exactly partition M of each table, so redoing a
-month changes nothing, and the months present in ``activity`` record
-progress: a restarted run resumes after the last completed month. Months must
-arrive in order, so a customer's cohort never changes once set.
+Processing month M replaces exactly partition M in one write, so redoing a
+month changes nothing, and the partitions present record progress: a
+restarted run resumes after the last completed month. Months must arrive in
+order, so a customer's cohort never changes once set.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from patronage import presets
 from patronage.functions.dates import _add_months, yyyymm
@@ -25,6 +26,12 @@ from patronage.operators.cohorts import active_days
 from patronage.operators.lines import in_dates, line_filter, with_snapshot
 from patronage.sources.ingest import _path_exists
 
+FIRST, ACTIVE = "first", "active"
+STATE_SCHEMA = StructType([
+    StructField("kind", StringType()), StructField("customer_id", StringType()),
+    StructField("first_date", DateType()), StructField("cohort", StringType()),
+    StructField("period_index", IntegerType()), StructField("month", DateType())])
+
 
 class IncrementalCohorts:
     """Month-by-month cohort counts over in-store lines with a snapshot."""
@@ -32,46 +39,54 @@ class IncrementalCohorts:
     def __init__(self, spark: SparkSession, state_path: str, period_days: int = 30,
                  channel: str | None = presets.IN_STORE_CHANNEL):
         self.spark = spark
-        self.firsts_path = f"{state_path}/firsts"
-        self.activity_path = f"{state_path}/activity"
+        self.state_path = state_path
         self.period_days = period_days
         self.channel = channel
 
+    def _state(self) -> DataFrame | None:
+        if not _path_exists(self.spark, self.state_path):
+            return None
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
+
     def completed_months(self) -> list[dt.date]:
-        if not _path_exists(self.spark, self.activity_path):
+        state = self._state()
+        if state is None:
             return []
-        rows = self.spark.read.parquet(self.activity_path).select("month").distinct().collect()
-        return sorted(r.month for r in rows)
-
-    def _write(self, df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(path))
+        return sorted(r.month for r in state.select("month").distinct().collect())
 
     def process_month(self, lines: DataFrame, customer_month: DataFrame, month: dt.date) -> None:
         """Fold one month of sales into the state (idempotent for that month)."""
         end = _add_months(month, 1) - dt.timedelta(days=1)
         sel = in_dates(lines, month, end).filter(line_filter(channel=self.channel))
-        days = with_snapshot(active_days(sel), customer_month, start=month, end=end)
-        if _path_exists(self.spark, self.firsts_path):
-            known = (self.spark.read.parquet(self.firsts_path)
-                     .filter(F.col("month") < F.lit(month)).select("customer_id", "first_date"))
-        else:
-            known = None
-        fresh = days if known is None else days.join(known, "customer_id", "left_anti")
-        new_firsts = (fresh.groupBy("customer_id").agg(F.min("sale_date").alias("first_date"))
-                      .withColumn("month", F.lit(month)))
-        self._write(new_firsts, self.firsts_path)
-        firsts = (self.spark.read.parquet(self.firsts_path)
-                  .filter(F.col("month") <= F.lit(month)).select("customer_id", "first_date"))
+        # One month of customer-days is small and is read twice below.
+        days = with_snapshot(active_days(sel), customer_month, start=month, end=end).persist()
+        state = self._state()
+        fresh = days
+        known = None
+        if state is not None:
+            known = (state.filter((F.col("kind") == FIRST) & (F.col("month") < F.lit(month)))
+                     .select("customer_id", "first_date"))
+            fresh = days.join(known, "customer_id", "left_anti")
+        new_firsts = fresh.groupBy("customer_id").agg(F.min("sale_date").alias("first_date"))
+        firsts = new_firsts if known is None else known.unionByName(new_firsts)
         period = F.floor(F.datediff("sale_date", "first_date") / self.period_days).cast("int")
         act = (days.join(firsts, "customer_id", "inner")
                .select(yyyymm("first_date").alias("cohort"), period.alias("period_index"),
-                       "customer_id").distinct().withColumn("month", F.lit(month)))
-        self._write(act, self.activity_path)
+                       "customer_id").distinct())
+        rows = (new_firsts.select(F.lit(FIRST).alias("kind"), "customer_id", "first_date",
+                                  F.lit(None).cast("string").alias("cohort"),
+                                  F.lit(None).cast("int").alias("period_index"))
+                .unionByName(act.select(F.lit(ACTIVE).alias("kind"), "customer_id",
+                                        F.lit(None).cast("date").alias("first_date"),
+                                        "cohort", "period_index"))
+                .withColumn("month", F.lit(month)))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(self.state_path))
+        days.unpersist()
 
     def counts(self) -> DataFrame:
         """Current counts: distinct customers per cohort and period."""
-        act = self.spark.read.parquet(self.activity_path)
+        act = self._state().filter(F.col("kind") == ACTIVE)
         return (act.groupBy("cohort", "period_index")
                 .agg(F.count_distinct("customer_id").alias("customers")))
 
