@@ -73,8 +73,19 @@ def late_arrival_summary(lines: DataFrame, late_after_days: int = 1) -> DataFram
         F.count(F.when(closed, F.lit(1))).alias("after_month_close"))
 
 
-def approx_daily_buyers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per store and day, from HyperLogLog++ sketches."""
+def approx_distinct(col: str, lg_k: int = 14):
+    """Distinct-count estimate from a mergeable HyperLogLog sketch (Apache DataSketches).
+
+    Small groups are counted exactly (the sketch keeps a list of hashed
+    coupons until it grows); large groups have a relative standard error of
+    about ``1.04 / sqrt(2 ** lg_k)`` (0.8% for the default). Sketches merge
+    across partitions, so no group's values are gathered in one place.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_buyers(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per store and day."""
     return lines.groupBy("store_id", "sale_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_est"))
+        approx_distinct("customer_id", lg_k).alias("buyers_est"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from patronage import presets
 from patronage.functions.codes import age_band, clean_code, tier_label
 from patronage.operators import cohorts as co
+from patronage.operators.sales import approx_distinct
 from patronage.operators.lines import (
     attach_snapshot,
     in_category,
@@ -245,8 +246,7 @@ def luxury_member_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
-    """In-store cohort counts estimated with a HyperLogLog++ sketch per cell."""
+    """In-store cohort counts estimated with a mergeable HyperLogLog sketch per cell."""
     activity = co.cohort_activity(instore_days(Warehouse(spark, root)))
     return (activity.groupBy("cohort", "period_index")
-            .agg(F.approx_count_distinct("customer_id", 0.01).cast("double")
-                 .alias("customers_est")))
+            .agg(approx_distinct("customer_id").alias("customers_est")))

@@ -25,6 +25,12 @@ REPORTS = {
     "profile_counts": cohorts.profile_counts,
     "tier_transition": cohorts.tier_transition,
     "tier_retention": cohorts.tier_retention,
+    "cohort_retention_report": cohorts.cohort_retention_report,
+    "store_cohort_matrix": cohorts.store_cohort_matrix,
+    "category_entry_cohorts": cohorts.category_entry_cohorts,
+    "luxury_member_extract": cohorts.luxury_member_extract,
+    "member_base": cohorts.member_base,
+    "profile_marginals": cohorts.profile_marginals,
     "tier_label": dimensions.tier_label,
     "allowance_grade_label": dimensions.allowance_grade_label,
     "age_band": dimensions.age_band,
@@ -54,6 +60,7 @@ REPORTS = {
     "allowance_utilization_report": allowance.allowance_utilization_report,
     "home_store_allowance_report": allowance.home_store_allowance_report,
     "allowance_store_summary": allowance.allowance_store_summary,
+    "allowance_detail": allowance.allowance_detail,
     "match_responses": campaigns.match_responses,
     "attribute_purchases": campaigns.attribute_purchases,
     "campaign_funnel": campaigns.campaign_funnel,
@@ -94,7 +101,8 @@ def test_premium_cohort_reports_at_larger_scale(spark):
     """The drill-down cohort is empty at the smallest scales; check it where it has members."""
     root = scale_dir("sf0.1")
     con = duck(root)
-    for name in ("cohort_members", "member_profiles", "tier_transition", "tier_retention"):
+    for name in ("cohort_members", "member_profiles", "profile_counts", "profile_marginals",
+                 "tier_transition", "tier_retention", "member_base"):
         df = REPORTS[name](spark, root)
         assert_same_rows(df, con, reference_sql(name))
     assert cohorts.cohort_members(spark, root).count() > 0
