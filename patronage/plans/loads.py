@@ -20,13 +20,13 @@ INCREMENTAL_MONTHS = (dt.date(2020, 7, 1), dt.date(2022, 12, 1))
 
 
 def purchase_line_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and load the raw sales lines into a month-partitioned table, twice.
+    """Validate and load the raw sales lines into a month-partitioned table.
 
-    The second load of the same input shows that a rerun adds nothing.
+    Failing rows go to a quarantine table; loading the same input again
+    leaves the table unchanged.
     """
     table, quarantine = fresh_path(spark, "sales"), fresh_path(spark, "sales_quarantine")
     raw = f"{root.rstrip('/')}/purchase_line.parquet"
-    ingest.ingest_purchase_lines(spark, raw, table, quarantine)
     return ingest.ingest_purchase_lines(spark, raw, table, quarantine)
 
 

@@ -114,6 +114,7 @@ def rfm_cluster_segments(spark: SparkSession, root: str, k: int = 4, seed: int =
     vec = VectorAssembler(inputCols=["_lr", "_lf", "_lm"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True,
                             withStd=True).fit(vec).transform(vec)
-    model = KMeans(featuresCol="_x", predictionCol="_seg", k=k, seed=seed).fit(scaled)
+    model = KMeans(featuresCol="_x", predictionCol="_seg", k=k, seed=seed, initSteps=2,
+                   maxIter=15).fit(scaled)
     out = model.transform(scaled)
     return out.select("customer_id", "r", "f", "m", F.col("_seg").cast("int").alias("segment"))

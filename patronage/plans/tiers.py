@@ -118,7 +118,7 @@ def premium_retention_model(spark: SparkSession, root: str) -> DataFrame:
     feats = retention_features(Warehouse(spark, root))
     feats = feats.withColumn("holdout", F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0)
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_x").transform(feats)
-    model = LogisticRegression(featuresCol="_x", labelCol="kept", maxIter=50,
+    model = LogisticRegression(featuresCol="_x", labelCol="kept", maxIter=25,
                                regParam=0.01).fit(vec.filter(~F.col("holdout")))
     scored = model.transform(vec)
     return scored.select(

@@ -1,9 +1,11 @@
 """UTF-8 CSV export and import that round-trips ids, Unicode, placeholders and NULLs.
 
 The writer keeps surrounding white space (Spark trims it by default), quotes
-with RFC 4180 doubling, writes NULL as an empty field and the empty string as
-``""``; the reader reverses each choice and parses multi-line quoted fields.
-Reading always uses a declared schema, so ids with leading zeros stay text.
+with RFC 4180 doubling, writes the empty string as ``""`` and NULL as the
+marker ``\\N`` (an empty field cannot tell the two apart when read back); the
+reader reverses each choice and parses multi-line quoted fields. A text value
+that is exactly ``\\N`` therefore reads back as NULL. Reading always uses a
+declared schema, so ids with leading zeros stay text.
 """
 
 from __future__ import annotations
@@ -11,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# How NULL is written: backslash and N, the usual marker of warehouse exports.
+NULL_MARKER = "\\N"
+
 _COMMON = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
