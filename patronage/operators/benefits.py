@@ -170,6 +170,13 @@ def service_benefits(uses: DataFrame, types: DataFrame, customer_month: DataFram
                    ("serial", "store_id")).distinct()
 
 
+def benefit_cost_summary(ledger: DataFrame) -> DataFrame:
+    """Per tier and category: customers, benefit rows and total cost."""
+    return ledger.groupBy("tier", "category").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("benefits"), F.sum("cost").cast("long").alias("cost"))
+
+
 def benefit_ledger(gift: DataFrame, lounge: DataFrame, tier_gift: DataFrame, point: DataFrame,
                    discount: DataFrame, service: DataFrame) -> DataFrame:
     """All six feeds on the shared columns. Only tier gifts are deduplicated, once

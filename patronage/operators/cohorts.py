@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.codes import age_band, ranked_tier
+from patronage.functions.codes import age_band, clean_code, ranked_tier, tier_label
 from patronage.functions.dates import yyyymm
 from patronage.presets import NON_PREMIUM, TIER_ORDER
 
@@ -60,6 +60,33 @@ def entry_activity(days: DataFrame, entry_days: DataFrame, period_days: int = 30
                     _period("sale_date", "_entry", period_days).alias("period_index")))
 
 
+def cohort_spend_curve(daily: DataFrame, period_days: int = 30) -> DataFrame:
+    """Spend of each cohort by period and its running total per cohort member.
+
+    ``daily`` holds one row per customer and active day with that day's
+    ``amount``. Per cohort and period: active customers, the period's spend,
+    the cumulative spend up to that period and that total divided by the
+    cohort's size (its period-0 customers). The running window is per cohort
+    and holds one row per period.
+    """
+    first = F.min("sale_date").over(Window.partitionBy("customer_id"))
+    spend = (daily.withColumn("_first", first)
+             .select("customer_id", "amount", yyyymm("_first").alias("cohort"),
+                     _period("sale_date", "_first", period_days).alias("period_index")))
+    per = spend.groupBy("cohort", "period_index").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").cast("long").alias("spend"))
+    by_cohort = Window.partitionBy("cohort")
+    running = by_cohort.orderBy("period_index").rowsBetween(Window.unboundedPreceding,
+                                                            Window.currentRow)
+    size = F.max(F.when(F.col("period_index") == 0, F.col("customers"))).over(by_cohort)
+    return (per.withColumn("cohort_size", size)
+            .withColumn("cumulative_spend", F.sum("spend").over(running).cast("long"))
+            .withColumn("spend_per_member", F.col("cumulative_spend") / F.col("cohort_size"))
+            .select("cohort", "period_index", "customers", "cohort_size", "spend",
+                    "cumulative_spend", "spend_per_member"))
+
+
 def cohort_counts(activity: DataFrame) -> DataFrame:
     """Distinct active customers per cohort and period index.
 
@@ -192,6 +219,30 @@ def tier_transition(members: DataFrame, customer_month: DataFrame, before: dt.da
                     F.coalesce("tier_after", F.lit(none)).alias("tier_after")))
 
 
+def member_daily_detail(members: DataFrame, lines: DataFrame, customer_month: DataFrame,
+                        start: dt.date, end: dt.date) -> DataFrame:
+    """Per member and day with lines: cleaned sex, age band, tier, spend and a day count of 1.
+
+    Spend sums the day's distinct lines. Sex (placeholders and NULL become
+    ``99``), age band and tier come from the snapshot of the sale month; days
+    without a snapshot drop out. Tier labels are compared as text, so the
+    greatest label wins if a month has several.
+    """
+    member_lines = (lines.join(members, "customer_id", "left_semi")
+                    .select("customer_id", "sale_date", "store_id", "till_no", "receipt_no",
+                            "line_no", "amount").distinct())
+    daily = member_lines.groupBy("customer_id", "sale_date").agg(F.sum("amount").alias("amount"))
+    snap = (customer_month.join(members, "customer_id", "left_semi")
+            .filter(F.col("month").between(F.lit(dt.date(start.year, start.month, 1)), F.lit(end)))
+            .groupBy("customer_id", "month")
+            .agg(F.max(clean_code("sex")).alias("sex"), F.max(age_band("age")).alias("age_band"),
+                 F.max(tier_label("grade_code")).alias("tier")))
+    keyed = daily.withColumn("month", F.trunc("sale_date", "month"))
+    return (keyed.join(snap, ["customer_id", "month"], "inner")
+            .select("customer_id", "sale_date", "sex", "age_band", "tier",
+                    F.col("amount").cast("long").alias("amount"), F.lit(1).alias("days")))
+
+
 def premium_in_both(transitions: DataFrame) -> DataFrame:
     """Adds a flag: premium in both months of the transition."""
     none = f"{len(TIER_ORDER) + 1}.{NON_PREMIUM}"

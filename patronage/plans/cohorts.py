@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage import presets
-from patronage.functions.codes import age_band, clean_code, tier_label
 from patronage.operators import cohorts as co
 from patronage.operators.sales import approx_distinct
 from patronage.operators.lines import (
-    attach_snapshot,
+    distinct_lines,
     in_category,
     in_dates,
     line_filter,
@@ -86,6 +85,21 @@ def retention_rates(spark: SparkSession, root: str) -> DataFrame:
     return co.retention_rates(counts)
 
 
+def cohort_spend_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per member of each in-store cohort, accumulated over 30-day periods.
+
+    Days count as in the in-store cohorts; a day's spend sums its distinct
+    in-store lines.
+    """
+    wh = Warehouse(spark, root)
+    lines = in_dates(wh.purchase_line, INSTORE_START, INSTORE_END).filter(
+        line_filter(channel=presets.IN_STORE_CHANNEL))
+    daily = (distinct_lines(lines, ["customer_id", "amount"])
+             .groupBy("customer_id", "sale_date").agg(F.sum("amount").alias("amount")))
+    daily = with_snapshot(daily, wh.customer_month, start=INSTORE_START, end=INSTORE_END)
+    return co.cohort_spend_curve(daily)
+
+
 def _fashion_activity(wh: Warehouse) -> DataFrame:
     return co.cohort_activity(fashion_days(wh))
 
@@ -222,19 +236,7 @@ def luxury_member_detail(wh: Warehouse) -> DataFrame:
                          end=ENTRY_END)
     members = co.first_purchase(days).filter(F.col("cohort") == LUXURY_COHORT).select(
         "customer_id")
-    member_lines = (lines.join(members, "customer_id", "left_semi")
-                    .select("customer_id", "sale_date", "store_id", "till_no", "receipt_no",
-                            "line_no", "amount").distinct())
-    daily = member_lines.groupBy("customer_id", "sale_date").agg(
-        F.sum("amount").alias("amount"))
-    snap = (wh.customer_month.join(members, "customer_id", "left_semi")
-            .filter(F.col("month").between(F.lit(ENTRY_START), F.lit(ENTRY_END)))
-            .groupBy("customer_id", "month")
-            .agg(F.max(clean_code("sex")).alias("sex"), F.max(age_band("age")).alias("age_band"),
-                 F.max(tier_label("grade_code")).alias("tier")))
-    return (attach_snapshot(daily, snap, columns=("sex", "age_band", "tier"))
-            .select("customer_id", "sale_date", "sex", "age_band", "tier", "amount",
-                    F.lit(1).alias("days")))
+    return co.member_daily_detail(members, lines, wh.customer_month, ENTRY_START, ENTRY_END)
 
 
 def luxury_member_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,3 +56,35 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """Lift a small local table (such as a rule or code table) into Spark."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a result so later SQL can read it; returns ``df`` for chaining."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+@contextmanager
+def reused(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep ``df`` cached while several reports read it, and release it after."""
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def sql_report(spark: SparkSession, query: str, **params) -> DataFrame:
+    """Run SQL text with named, typed parameters (``:name`` markers) instead of
+    pasting values into the text."""
+    return spark.sql(query, args=params)
+
+
+def preview(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """The first ``n`` rows in the given order; a limit is only for looking at results."""
+    return df.orderBy(*order).limit(n)
