@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import is_premium, tier_label
 from patronage.functions.dates import month_start, yyyymm
-from patronage.operators.lines import in_dates
+from patronage import presets
+from patronage.operators.lines import in_dates, split_hot_join
 
 LEDGER_COLUMNS: tuple[str, ...] = ("customer_id", "tier", "date", "month", "category", "cost",
                                    "note")
@@ -58,9 +59,10 @@ def snapshot_grades(customer_month: DataFrame, start: dt.date, end: dt.date) ->
 
 
 def _with_tier(df: DataFrame, grades: DataFrame, date_col: str = "date") -> DataFrame:
+    """Attach the snapshot grade of the benefit's month; heavy customers are split off."""
     keyed = df.withColumn("_m", month_start(date_col))
     g = grades.withColumnRenamed("month", "_m")
-    return keyed.join(g, ["customer_id", "_m"], "inner").drop("_m")
+    return split_hot_join(keyed, g, ["customer_id", "_m"], (presets.HOUSE_ACCOUNT,)).drop("_m")
 
 
 def _ledger(df: DataFrame, category: Column, cost: Column, note: Column,

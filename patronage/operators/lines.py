@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage import presets
 from patronage.functions.codes import is_premium
 from patronage.functions.dates import month_start, month_window_bounds
 from patronage.presets import CategoryTriple
@@ -113,16 +114,36 @@ def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sal
     return keyed.join(snap, ["customer_id", "_snap_month"], "inner").drop("_snap_month")
 
 
+def split_hot_join(df: DataFrame, other: DataFrame, keys: Sequence[str],
+                   hot_customers: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` (which include ``customer_id``), with heavy customers split off.
+
+    Rows of ``hot_customers`` join a broadcast copy of just their rows of
+    ``other``, whose size is bounded by the number of hot customers times
+    the keys per customer (months, for a snapshot); all other rows use the
+    ordinary shuffle join. A customer holding a third of all lines then never
+    lands in a single shuffle partition.
+    """
+    if not hot_customers:
+        return df.join(other, list(keys), "inner")
+    hot = F.col("customer_id").isin(list(hot_customers))
+    cold_part = df.filter(~hot).join(other.filter(~hot), list(keys), "inner")
+    hot_part = df.filter(hot).join(F.broadcast(other.filter(hot)), list(keys), "inner")
+    return cold_part.unionByName(hot_part)
+
+
 def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str = "sale_date",
                     columns: Sequence[str] = ("grade_code", "is_primary", "sex", "age",
                                               "home_store_id"),
-                    prefix: dict[str, str] | None = None) -> DataFrame:
+                    prefix: dict[str, str] | None = None,
+                    hot_customers: Sequence[str] = (presets.HOUSE_ACCOUNT,)) -> DataFrame:
     """Add the customer's snapshot attributes for the month of ``date_col``.
 
     Lines without a snapshot are dropped. Snapshot rows with equal
     (customer_id, month) are exact copies, so distinct rows keep one of them
-    and no line is multiplied. The join shuffles on (customer_id, month); adaptive execution
-    splits the partitions of a very heavy customer.
+    and no line is multiplied. The join shuffles on (customer_id, month);
+    lines of ``hot_customers`` are joined against a broadcast of their own
+    snapshot rows instead (see :func:`split_hot_join`).
     """
     prefix = prefix or {}
     snap = customer_month.select("customer_id", "month", *columns).distinct()
@@ -130,7 +151,7 @@ def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str =
         if c in prefix:
             snap = snap.withColumnRenamed(c, prefix[c])
     keyed = lines.withColumn("month", month_start(date_col))
-    return keyed.join(snap, ["customer_id", "month"], "inner")
+    return split_hot_join(keyed, snap, ["customer_id", "month"], hot_customers)
 
 
 def distinct_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

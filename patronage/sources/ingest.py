@@ -49,13 +49,16 @@ def line_check_failures(df: DataFrame, not_null: Sequence[str] = LINE_NOT_NULL,
 
 
 def merge_into_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
-                          key: Sequence[str] | None, partition_col: str = "month") -> None:
+                          key: Sequence[str] | None, partition_col: str = "month",
+                          files_per_partition: int = 4) -> None:
     """Merge ``updates`` into a partitioned Parquet table.
 
     Within each partition that ``updates`` touches, existing rows whose key
     appears in ``updates`` are replaced (all existing rows are kept when
     ``key`` is None, and exact copies collapse). Untouched partitions are not
-    rewritten.
+    rewritten. Rows are spread over ``files_per_partition`` writers per
+    partition by a hash of the row, so one month never funnels through a
+    single task.
     """
     merged = updates
     if _path_exists(spark, table_path):
@@ -67,7 +70,9 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, table_path: s
         merged = existing.unionByName(updates)
     merged = merged.distinct() if key is None else merged
     staging = fresh_path(spark, "staging")
-    merged.repartition(partition_col).write.partitionBy(partition_col).parquet(staging)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns]), F.lit(files_per_partition))
+    (merged.repartition(F.col(partition_col), spread)
+     .write.partitionBy(partition_col).parquet(staging))
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
     _remove_own(spark, staging)

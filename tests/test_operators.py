@@ -248,3 +248,19 @@ def test_repeated_detection_credits_a_purchase_once(spark):
     dets, resp = _campaign(spark, repeat_t1=True)
     row = ca.campaign_funnel(dets, resp).collect()[0]
     assert row.treated_amount == 150 and row.treated == 3
+
+
+def test_hot_customers_join_like_everyone_else(spark):
+    from patronage.operators.lines import attach_snapshot
+    lines = spark.createDataFrame(
+        [("0000000000", D(2022, 1, 5), 1), ("0000000000", D(2022, 1, 6), 2),
+         ("0000000000", D(2022, 2, 5), 3), ("a", D(2022, 1, 5), 4), ("b", D(2022, 1, 5), 5)],
+        "customer_id string, sale_date date, amount long")
+    cm = spark.createDataFrame(
+        [("0000000000", D(2022, 1, 1), "155101"), ("0000000000", D(2022, 1, 1), "155101"),
+         ("a", D(2022, 1, 1), "111101")], "customer_id string, month date, grade_code string")
+    split = attach_snapshot(lines, cm, columns=("grade_code",))
+    plain = attach_snapshot(lines, cm, columns=("grade_code",), hot_customers=())
+    assert rows(split, "customer_id", "amount", "grade_code") == rows(
+        plain, "customer_id", "amount", "grade_code") == [
+        ("0000000000", 1, "155101"), ("0000000000", 2, "155101"), ("a", 4, "111101")]
