@@ -24,6 +24,12 @@ CELL: tuple[str, ...] = ("store_id", "day", "campaign_id", "group_id")
 TREATED, CONTROL = "T", "C"
 
 
+def _wall_clock(day: dt.date):
+    """Midnight of ``day`` as a time-zone-free timestamp literal, comparable with
+    ``detected_at`` in any session time zone and still pushed to the scan."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def detections(targets: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                months: Sequence[str] | None = None,
                exclude_stores: Sequence[str] = (presets.HEAD_OFFICE,)) -> DataFrame:
@@ -34,10 +40,9 @@ def detections(targets: DataFrame, start: dt.date | None = None, end: dt.date |
     if exclude_stores:
         cond = cond & ~F.col("store_id").isin(list(exclude_stores))
     if start is not None:
-        cond = cond & (F.col("detected_at") >= F.lit(dt.datetime.combine(start, dt.time())))
+        cond = cond & (F.col("detected_at") >= _wall_clock(start))
     if end is not None:
-        cond = cond & (F.col("detected_at") < F.lit(
-            dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+        cond = cond & (F.col("detected_at") < _wall_clock(end + dt.timedelta(days=1)))
     return targets.filter(cond).withColumn("day", F.to_date("detected_at"))
 
 
