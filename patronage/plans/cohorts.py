@@ -163,7 +163,7 @@ def premium_cohort_drilldown(spark: SparkSession, root: str) -> DataFrame:
     premium-in-both flag.
     """
     wh = Warehouse(spark, root)
-    activity = _fashion_activity(wh).persist()
+    activity = _fashion_activity(wh)
     members = co.cohort_members(activity, FASHION_COHORT, FASHION_PERIOD)
     rates = (co.retention_rates(co.cohort_counts(activity.filter(F.col("cohort") == FASHION_COHORT)),
                                 with_size=True)
