@@ -131,13 +131,17 @@ def skip_earliest_cohorts(df: DataFrame, skip: int) -> DataFrame:
     return df.join(F.broadcast(keep), "cohort", "left_semi")
 
 
-def retention_matrix(rates: DataFrame, periods: Sequence[int], skip_cohorts: int = 0,
+def retention_matrix(rates: DataFrame, periods: Sequence[int] | None, skip_cohorts: int = 0,
                      prefix: str = "r") -> DataFrame:
     """One row per cohort: its size and one rate column per listed period.
 
     Cells with no active customers stay NULL. Listing the periods lets the
-    pivot run without a pass to discover them.
+    pivot run without a pass to discover them; with ``periods=None`` every
+    period present becomes a column (at most one per 30 days of the window).
     """
+    if periods is None:
+        found = rates.select("period_index").distinct().collect()
+        periods = sorted(r.period_index for r in found)
     sized = rates.withColumn("cohort_size", F.max(
         F.when(F.col("period_index") == 0, F.col("customers"))).over(Window.partitionBy("cohort")))
     wide = (sized.groupBy("cohort", "cohort_size")

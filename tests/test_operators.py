@@ -264,3 +264,13 @@ def test_hot_customers_join_like_everyone_else(spark):
     assert rows(split, "customer_id", "amount", "grade_code") == rows(
         plain, "customer_id", "amount", "grade_code") == [
         ("0000000000", 1, "155101"), ("0000000000", 2, "155101"), ("a", 4, "111101")]
+
+
+def test_retention_matrix_with_all_periods(spark):
+    days = _days(spark, [("a", (2022, 1, 10)), ("a", (2022, 2, 9)), ("b", (2022, 1, 31)),
+                         ("b", (2022, 4, 1)), ("c", (2022, 2, 1))])
+    rates = co.retention_rates(co.cohort_counts(co.cohort_activity(days)))
+    wide = co.retention_matrix(rates, None)
+    assert wide.columns == ["cohort", "cohort_size", "r0", "r1", "r2"]
+    got = {r.cohort: (r.cohort_size, r.r0, r.r1, r.r2) for r in wide.collect()}
+    assert got == {"202201": (2, 1.0, 0.5, 0.5), "202202": (1, 1.0, None, None)}
