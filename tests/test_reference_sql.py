@@ -107,3 +107,19 @@ def test_premium_cohort_reports_at_larger_scale(spark):
         df = REPORTS[name](spark, root)
         assert_same_rows(df, con, reference_sql(name))
     assert cohorts.cohort_members(spark, root).count() > 0
+
+
+def test_drilldown_agrees_with_its_parts(spark):
+    """The drill-down joins the tested member reports; check it against them directly."""
+    root = scale_dir("sf0.1")
+    dd = {r.customer_id: r for r in cohorts.premium_cohort_drilldown(spark, root).collect()}
+    members = {r.customer_id for r in cohorts.cohort_members(spark, root).collect()}
+    assert set(dd) == members and members
+    profiles = {r.customer_id: r for r in cohorts.member_profiles(spark, root).collect()}
+    trans = {r.customer_id: r for r in cohorts.tier_transition(spark, root).collect()}
+    for cid, row in dd.items():
+        assert (row.tier_before, row.tier_after) == (trans[cid].tier_before, trans[cid].tier_after)
+        p = profiles.get(cid)
+        assert (row.sex, row.age_band, row.ranked_tier) == (
+            (p.sex, p.age_band, p.ranked_tier) if p else (None, None, None))
+        assert row.period_rate == len(members) / row.cohort_size
