@@ -1,11 +1,13 @@
 """Exact ranks and order statistics without a single-partition window.
 
 A global ``Window.orderBy`` moves every row into one task. Instead, values are
-counted, split into order-preserving buckets (bit length of the value plus
-its next nine bits, so at most about 66,000 buckets), and the bucket counts
-give each bucket's offset. Only the buckets that hold a requested position are
-opened, each by its own window. The bucket table and the requested positions
-are the only things broadcast, and both have fixed bounds.
+counted and split into order-preserving buckets (bit length of the value plus
+its next nine bits, so at most about 66,000 buckets). One window partitioned
+by bucket gives running counts inside each bucket and the bucket totals; the
+small bucket table gives each bucket's offset, and the requested positions
+are looked up in the buckets that hold them. Only the requested positions
+are broadcast, a table with a fixed bound. The values are read once: the
+bucket table and the lookup share the same shuffle.
 """
 
 from __future__ import annotations
@@ -43,7 +45,13 @@ def values_at_positions(value_counts: DataFrame, value_col: str, count_col: str
     cnt = F.col(count_col) if count_col else F.lit(1)
     vc = value_counts.select(key.cast("long").alias("_key"), cnt.cast("long").alias("_cnt"))
     vc = vc.withColumn("_b", order_bucket(F.col("_key")))
-    buckets = vc.groupBy("_b").agg(F.sum("_cnt").alias("_bcnt"))
+    # One pass over the values: running counts inside each bucket (a bucket
+    # holds at most 2^(bits-9) distinct values) and each bucket's total.
+    within = Window.partitionBy("_b").orderBy("_key").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (vc.withColumn("_cum", F.sum("_cnt").over(within))
+              .withColumn("_bcnt", F.sum("_cnt").over(Window.partitionBy("_b"))))
+    buckets = ranked.select("_b", "_bcnt").distinct()
     # The bucket table is bounded by its construction, so one ordered task is fine.
     ordered = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (buckets.withColumn("_end", F.sum("_bcnt").over(ordered))
@@ -56,12 +64,9 @@ def values_at_positions(value_counts: DataFrame, value_col: str, count_col: str
         .select("_b", "_start", "_t.label", "_t.position")
         .filter((F.col("position") > F.col("_start")) & (F.col("position") <= F.col("_end")))
         .withColumn("_local", F.col("position") - F.col("_start")))
-    within = Window.partitionBy("label").orderBy("_key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cand = (vc.join(F.broadcast(targets.select("_b", "label", "position", "_local")), "_b")
-            .withColumn("_cum", F.sum("_cnt").over(within)))
-    hit = cand.filter((F.col("_cum") - F.col("_cnt") < F.col("_local"))
-                      & (F.col("_local") <= F.col("_cum")))
+    hit = (ranked.join(F.broadcast(targets.select("_b", "label", "position", "_local")), "_b")
+           .filter((F.col("_cum") - F.col("_cnt") < F.col("_local"))
+                   & (F.col("_local") <= F.col("_cum"))))
     value = -F.col("_key") if descending else F.col("_key")
     return hit.select("label", "position", value.alias("value"))
 
