@@ -85,10 +85,13 @@ def retention_features(wh: Warehouse, before: dt.date = REGRADE_BEFORE,
                                                                          "left_semi")
     daily = lines.groupBy("customer_id", "sale_date", "store_id").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+    # Days, months and stores of one customer in one year are bounded sets, so
+    # their sizes come from mergeable sets in one pass.
     per = daily.groupBy("customer_id").agg(
         F.sum("amount").alias("spend"), F.sum("lines").alias("lines"),
-        F.count_distinct("sale_date").alias("days"), F.count_distinct("store_id").alias("stores"),
-        F.count_distinct(F.trunc("sale_date", "month")).alias("months"),
+        F.size(F.collect_set("sale_date")).alias("days"),
+        F.size(F.collect_set("store_id")).alias("stores"),
+        F.size(F.collect_set(F.trunc("sale_date", "month"))).alias("months"),
         F.max("sale_date").alias("last_day"))
     feats = (was.join(per, "customer_id", "left").join(kept, "customer_id", "left")
              .select("customer_id",
