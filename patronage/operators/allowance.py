@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage import presets
@@ -165,6 +165,31 @@ def store_summary(totals: DataFrame, usage: DataFrame, stores: DataFrame) -> Dat
         "home_store_id", "store_name", "holders", "total", "used", pct.alias("used_pct"))
 
 
+def monthly_burn(totals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per home store and month: the holders' net allowance use, its running total,
+    the granted total and the share used so far (2 places, half up; 0 when the
+    total is 0).
+
+    A holder's use counts at each home store where they hold a grant. Use is
+    reduced to one row per customer and month before the join, and the running
+    window per store holds one row per month.
+    """
+    use = ledger.groupBy("customer_id", F.trunc("use_date", "month").alias("month")).agg(
+        F.sum("allowance").alias("a"))
+    holders = totals.select("customer_id", "home_store_id").distinct()
+    per = (holders.join(use, "customer_id", "inner")
+           .groupBy("home_store_id", "month").agg(F.sum("a").cast("long").alias("used")))
+    granted = totals.groupBy("home_store_id").agg(F.sum("total").cast("long").alias("total"))
+    running = Window.partitionBy("home_store_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = (per.withColumn("cumulative_used", F.sum("used").over(running).cast("long"))
+           .join(granted, "home_store_id", "inner"))
+    pct = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
+        ratio_half_up("cumulative_used", "total", 2, multiplier=100))
+    return out.select("home_store_id", "month", "used", "cumulative_used", "total",
+                      pct.alias("cumulative_pct"))
+
+
 def allowance_detail(grant_rows: DataFrame, ledger: DataFrame, pad: int = 4) -> DataFrame:
     """Each grant with its grade label and every ledger row of its holder.
 

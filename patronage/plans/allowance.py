@@ -68,6 +68,13 @@ def allowance_store_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.store_summary(totals, usage, wh.store)
 
 
+def allowance_monthly_burn(spark: SparkSession, root: str) -> DataFrame:
+    """Per home store and month of 2022: holders' net use, running total and share used."""
+    wh = Warehouse(spark, root)
+    totals = ops.grant_totals(ops.grants(wh.allowance_limit, YEAR_START, YEAR_END))
+    return ops.monthly_burn(totals, _ledger(wh, with_kind=False))
+
+
 def allowance_detail(spark: SparkSession, root: str) -> DataFrame:
     """Each grant starting in 2022 with its grade label and all its holder's 2022 ledger rows.
 

@@ -62,6 +62,7 @@ REPORTS = {
     "home_store_allowance_report": allowance.home_store_allowance_report,
     "allowance_store_summary": allowance.allowance_store_summary,
     "allowance_detail": allowance.allowance_detail,
+    "allowance_monthly_burn": allowance.allowance_monthly_burn,
     "match_responses": campaigns.match_responses,
     "attribute_purchases": campaigns.attribute_purchases,
     "campaign_funnel": campaigns.campaign_funnel,
