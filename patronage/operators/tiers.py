@@ -17,11 +17,12 @@ Window = tuple[dt.date, dt.date]
 
 
 def tier_population(customer_month: DataFrame, snapshots: Mapping[str, dt.date],
-                    primary_only: bool = True) -> DataFrame:
+                    primary_only: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Premium customers at each named snapshot month, tagged by period, with their tier.
 
     One scan of the snapshot serves every period. NULL grade or primary flag
-    excludes a row; repeated snapshot rows give one row.
+    excludes a row; repeated snapshot rows give one row. ``extra`` snapshot
+    columns (such as ``home_store_id``) are carried along.
     """
     months = list(snapshots.values())
     period = None
@@ -32,7 +33,7 @@ def tier_population(customer_month: DataFrame, snapshots: Mapping[str, dt.date],
     if primary_only:
         rows = rows.filter(F.col("is_primary"))
     return (rows.select("customer_id", period.alias("period"),
-                        tier_label("grade_code").alias("tier")).distinct())
+                        tier_label("grade_code").alias("tier"), *extra).distinct())
 
 
 def purchase_days(lines: DataFrame, customer_month: DataFrame, start: dt.date, end: dt.date,
@@ -90,7 +91,7 @@ def purchase_cycle(days: DataFrame, windows: Mapping[str, Window], min_days: int
 
 
 def tier_comparison(population: DataFrame, stats: DataFrame,
-                    periods: tuple[str, ...]) -> DataFrame:
+                    periods: tuple[str, ...], keys: tuple[str, ...] = ("tier", "period")) -> DataFrame:
     """Per tier and period: customers, buyers (spend above 0), buyer percentage,
     spend, spend per buyer, mean purchase cycle and mean purchase days.
 
@@ -106,7 +107,7 @@ def tier_comparison(population: DataFrame, stats: DataFrame,
         for name in periods])).alias("_p")).select("customer_id", "_p.*")
     joined = population.join(per_period, ["customer_id", "period"], "left")
     active = F.col("days").isNotNull()
-    agg = joined.groupBy("tier", "period").agg(
+    agg = joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(F.col("amount") > 0, F.lit(1))).alias("buyers"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount"),
@@ -114,7 +115,7 @@ def tier_comparison(population: DataFrame, stats: DataFrame,
         F.sum(F.when(active, F.col("days"))).alias("_days"),
         F.count(F.when(active, F.lit(1))).alias("_active"))
     return agg.select(
-        "tier", "period", F.col("customers").cast("long"), F.col("buyers").cast("long"),
+        *keys, F.col("customers").cast("long"), F.col("buyers").cast("long"),
         ratio_half_up("buyers", "customers", 2, multiplier=100).alias("buyer_pct"),
         "amount",
         truncate_div(round_half_up_int("amount", "buyers", 2), 100).alias("amount_per_buyer"),

@@ -53,6 +53,14 @@ def tier_comparison_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.tier_comparison(population, ops.period_stats(_days(wh), WINDOWS), tuple(WINDOWS))
 
 
+def store_tier_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The tier comparison split by the home store on each period's snapshot."""
+    wh = Warehouse(spark, root)
+    population = ops.tier_population(wh.customer_month, SNAPSHOTS, extra=("home_store_id",))
+    return ops.tier_comparison(population, ops.period_stats(_days(wh), WINDOWS), tuple(WINDOWS),
+                               keys=("home_store_id", "tier", "period"))
+
+
 def monthly_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     """Customers and primary holders per month and tier."""
     return ops.monthly_tier_counts(Warehouse(spark, root).customer_month)

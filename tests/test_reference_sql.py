@@ -53,6 +53,7 @@ REPORTS = {
     "period_purchases": tiers.period_purchases,
     "purchase_cycle": tiers.purchase_cycle,
     "tier_comparison_report": tiers.tier_comparison_report,
+    "store_tier_comparison": tiers.store_tier_comparison,
     "monthly_tier_counts": tiers.monthly_tier_counts,
     "tier_transition_matrix": tiers.tier_transition_matrix,
     "allowance_entitlements": allowance.allowance_entitlements,
