@@ -34,3 +34,10 @@ def test_retention_model_beats_guessing_on_held_out_customers(spark):
     majority = max(sum(r.kept for r in held), sum(1 - r.kept for r in held)) / len(held)
     assert accuracy >= majority - 0.02
     assert out.select("customer_id").distinct().count() == out.count()
+
+
+def test_predictions_follow_the_probabilities(spark):
+    out = tiers.premium_retention_model(spark, scale_dir("sf0.1")).collect()
+    assert all(0.0 <= r.p_keep <= 1.0 for r in out)
+    assert all(r.predicted == (1 if r.p_keep > 0.5 else 0) for r in out if abs(r.p_keep - 0.5) > 1e-9)
+    assert {r.kept for r in out} <= {0, 1}
