@@ -76,7 +76,7 @@ def attribute_purchases(dets: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def customer_flags(dets: DataFrame, credited: DataFrame) -> DataFrame:
-    """Per cell, arm and customer: detected, any delivery, and the credited amount (NULL if none)."""
+    """Per cell, arm and customer: any delivery, and the credited amount (NULL if none)."""
     seen = dets.groupBy(*CELL, "arm", "customer_id").agg(
         F.max(F.coalesce(F.col("sent"), F.lit(False))).alias("sent"))
     bought = credited.groupBy(*CELL, "arm", "customer_id").agg(F.sum("amount").alias("amount"))

@@ -113,7 +113,7 @@ def retention_rates(counts: DataFrame, with_size: bool = False) -> DataFrame:
         Window.partitionBy("cohort"))
     out = counts.withColumn("cohort_size", size).withColumn(
         "rate", F.col("customers") / F.col("cohort_size"))
-    cols = ["cohort", "period_index", "customers"] + (["cohort_size"] if with_size else []) + ["rate"]
+    cols = ["cohort", "period_index", "customers", *(["cohort_size"] if with_size else []), "rate"]
     return out.select(*cols)
 
 

@@ -126,7 +126,8 @@ def rfm_auto(base: DataFrame) -> DataFrame:
     """
     th = data_thresholds(base)
     b1, b2, b3 = th.recency
-    rec = F.when(F.col("r") <= b1, 4).when(F.col("r") <= b2, 3).when(F.col("r") <= b3, 2).otherwise(1)
+    r = F.col("r")
+    rec = F.when(r <= b1, 4).when(r <= b2, 3).when(r <= b3, 2).otherwise(1)
     scored = base.withColumns({
         "recency": rec.cast("int"),
         "frequency": at_least_score(F.col("f"), th.frequency).cast("int"),

@@ -55,7 +55,8 @@ def customer_daily_spend(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("receipts"), F.sum("lines").alias("lines"),
         F.sum("amount").alias("amount"))
     return stores.groupBy("customer_id", "sale_date").agg(
-        F.sum("lines").cast("long").alias("lines"), F.sum("receipts").cast("long").alias("receipts"),
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("receipts").cast("long").alias("receipts"),
         F.count(F.lit(1)).alias("stores"), F.sum("amount").cast("long").alias("amount"))
 
 

@@ -70,7 +70,8 @@ def period_stats(days: DataFrame, windows: Mapping[str, Window], min_days: int =
         n = F.col(f"_n_{name}")
         span = F.datediff(F.col(f"_last_{name}"), F.col(f"_first_{name}"))
         cents = F.when(n >= min_days, round_half_up_int(span, n - 1, 2)).otherwise(F.lit(0))
-        cols += [F.coalesce(F.col(f"_amount_{name}"), F.lit(0)).cast("long").alias(f"amount_{name}"),
+        amount = F.coalesce(F.col(f"_amount_{name}"), F.lit(0)).cast("long")
+        cols += [amount.alias(f"amount_{name}"),
                  n.cast("long").alias(f"days_{name}"),
                  (cents / F.lit(100.0)).alias(f"cycle_{name}"),
                  cents.cast("long").alias(f"cycle_cents_{name}")]
@@ -91,7 +92,8 @@ def purchase_cycle(days: DataFrame, windows: Mapping[str, Window], min_days: int
 
 
 def tier_comparison(population: DataFrame, stats: DataFrame,
-                    periods: tuple[str, ...], keys: tuple[str, ...] = ("tier", "period")) -> DataFrame:
+                    periods: tuple[str, ...],
+                    keys: tuple[str, ...] = ("tier", "period")) -> DataFrame:
     """Per tier and period: customers, buyers (spend above 0), buyer percentage,
     spend, spend per buyer, mean purchase cycle and mean purchase days.
 

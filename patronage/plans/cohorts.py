@@ -148,7 +148,8 @@ def tier_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_base(spark: SparkSession, root: str) -> DataFrame:
-    """Members with both tiers, the premium-in-both flag, and sex and age band over all snapshots."""
+    """Members with both tiers, the premium-in-both flag, and sex and age band
+    over all their snapshots."""
     wh = Warehouse(spark, root)
     transitions = co.tier_transition(_fashion_members(wh), wh.customer_month, FASHION_PREVIOUS,
                                      FASHION_MONTH)
@@ -165,8 +166,8 @@ def premium_cohort_drilldown(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     activity = _fashion_activity(wh)
     members = co.cohort_members(activity, FASHION_COHORT, FASHION_PERIOD)
-    rates = (co.retention_rates(co.cohort_counts(activity.filter(F.col("cohort") == FASHION_COHORT)),
-                                with_size=True)
+    one_cohort = activity.filter(F.col("cohort") == FASHION_COHORT)
+    rates = (co.retention_rates(co.cohort_counts(one_cohort), with_size=True)
              .filter(F.col("period_index") == FASHION_PERIOD)
              .select("cohort", "cohort_size", F.col("rate").alias("period_rate")))
     profiles = co.member_profiles(members, wh.customer_month, FASHION_MONTH)

@@ -35,7 +35,8 @@ def tier_label(spark: SparkSession, root: str) -> DataFrame:
 def allowance_grade_label(spark: SparkSession, root: str) -> DataFrame:
     """Every allowance grant with the name of its allowance grade."""
     return Warehouse(spark, root).allowance_limit.select(
-        "customer_id", "start_date", "grade_code", grade_label_of("grade_code").alias("grade_label"))
+        "customer_id", "start_date", "grade_code",
+        grade_label_of("grade_code").alias("grade_label"))
 
 
 def age_band(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,8 @@ def line_check_failures(df: DataFrame, not_null: Sequence[str] = LINE_NOT_NULL,
     expr = None
     for c in not_null:
         cond = F.col(c).isNull()
-        expr = F.when(cond, F.lit(f"null {c}")) if expr is None else expr.when(cond, F.lit(f"null {c}"))
+        reason = F.lit(f"null {c}")
+        expr = F.when(cond, reason) if expr is None else expr.when(cond, reason)
     bad_channel = ~F.coalesce(F.col("channel").isin(list(channels)), F.lit(False))
     return expr.when(bad_channel, F.lit("bad channel"))
 

@@ -23,7 +23,8 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-S, D, I, L, B, TS = StringType(), DateType(), IntegerType(), LongType(), BooleanType(), TimestampNTZType()
+S, D, I, L = StringType(), DateType(), IntegerType(), LongType()
+B, TS = BooleanType(), TimestampNTZType()
 
 PURCHASE_LINE = _schema(
     ("customer_id", S), ("sale_date", D), ("sold_at", TS), ("store_id", S), ("till_no", I),
@@ -89,7 +90,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "customer_month": ("customer_id", "month", "home_store_id"),
     "store_item": ("store_id", "item_id", "division", "team", "section", "item_name"),
     "store": ("store_id", "store_name", "store_kind", "opened_on"),
-    "campaign": ("campaign_id", "group_id", "campaign_name", "group_name", "start_date", "end_date"),
+    "campaign": ("campaign_id", "group_id", "campaign_name", "group_name", "start_date",
+                 "end_date"),
     "campaign_target": ("campaign_id", "group_id", "arm", "customer_id", "store_id", "month",
                         "detected_at"),
     "campaign_response": ("campaign_id", "group_id", "arm", "customer_id", "store_id", "sold_at",

@@ -44,6 +44,10 @@ def ingest_sales_stream(stream: DataFrame, table_path: str, checkpoint: str,
     return writer.start(table_path)
 
 
+def _signed_sum(cond):
+    return F.coalesce(F.sum(F.when(cond, F.col("_a"))), F.lit(0)).cast("long")
+
+
 def daily_store_sales(stream: DataFrame, span: str = ARRIVAL_SPAN) -> DataFrame:
     """Running totals per store and sale day: distinct lines, distinct customers,
     gross (positive amounts), returns (negative amounts, or 0) and net.
@@ -62,8 +66,8 @@ def daily_store_sales(stream: DataFrame, span: str = ARRIVAL_SPAN) -> DataFrame:
                      F.lit(None).cast("long").alias("_a")))
     agg = lines.unionByName(custs).groupBy("sale_date", "store_id").agg(
         F.sum("_l").cast("long").alias("lines"), F.sum("_c").cast("long").alias("customers"),
-        F.coalesce(F.sum(F.when(F.col("_a") > 0, F.col("_a"))), F.lit(0)).cast("long").alias("gross"),
-        F.coalesce(F.sum(F.when(F.col("_a") < 0, F.col("_a"))), F.lit(0)).cast("long").alias("returns"))
+        _signed_sum(F.col("_a") > 0).alias("gross"),
+        _signed_sum(F.col("_a") < 0).alias("returns"))
     return agg.withColumn("net", F.col("gross") + F.col("returns"))
 
 
