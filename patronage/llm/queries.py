@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import quality_rules, sharding
+from patronage.llm import quality_rules, sharding, source_mixing
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,3 +30,9 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.shard_directory(_table(spark, root, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources, weighing 1, 2 and 3 in turn, takes of each document."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "source")
+    return source_mixing.draw_mix(docs).select("doc_id", "mix.*")
