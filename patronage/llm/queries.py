@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import quality_rules, sharding, source_mixing
+from patronage.llm import near_duplicates, quality_rules, sharding, source_mixing
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +36,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources, weighing 1, 2 and 3 in turn, takes of each document."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "source")
     return source_mixing.draw_mix(docs).select("doc_id", "mix.*")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, by two-word shingles that overlap by 80%."""
+    docs = _table(spark, root, "documents")
+    return near_duplicates.near_duplicates(docs, shingle_words=2, percent=80).drop("text_key")
