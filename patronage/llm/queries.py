@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import near_duplicates, quality_rules, sharding, source_mixing
+from patronage.llm import (decontamination, near_duplicates, quality_rules, repeated_passages,
+                           sharding, source_mixing)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +43,21 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, by two-word shingles that overlap by 80%."""
     docs = _table(spark, root, "documents")
     return near_duplicates.near_duplicates(docs, shingle_words=2, percent=80).drop("text_key")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, with the share of its shingles found."""
+    leaks = decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return leaks.drop("text_key").withColumn("containment", F.col("n_found") / F.col("n_shingles"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that earlier documents have."""
+    marked, trimmed = repeated_passages.repeated_passages(_table(spark, root, "documents"))
+    cut = trimmed.select("row", "n_removed", F.sha2("kept_text", 256).alias("kept_digest"))
+    rows = marked.join(cut, "row", "left")
+    return rows.select(
+        "doc_id", "n_words",
+        F.when(F.col("copied"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(F.col("copied"), F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_digest", "digest"))
+        .alias("kept_sha256"))

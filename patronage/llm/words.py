@@ -121,13 +121,13 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES
         first = last
 
 
-def pair_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every two neighbouring words, and the bounds of each text's pairs.
-
-    A text of one word has that word alone as its only entry; a text without
-    words has none.
-    """
-    return shingle_hashes(words, 2)
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every run of ``length`` neighbouring words, whatever text they are in."""
+    n = len(hashes)
+    up, down = _power_tables(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[:n], out=sums[1:])
+    return mix((sums[length:] - sums[:n - length + 1]) * down[:n - length + 1])
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
