@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -72,7 +73,7 @@ class ItemIndex:
 def _item_sets(size: int):
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], size))
+            sets = list(shingle_sets(pc.utf8_lower(batch["text"]), size))
             yield pa.RecordBatch.from_arrays(
                 [batch["item_id"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([s.tobytes() for s in sets], pa.binary())],
@@ -85,8 +86,8 @@ def _search(index, size: int):
         items = index.value
         for batch in batches:
             rows, ids, totals, founds = [], [], [], []
-            for first, _, data, offsets in text_blocks(batch["text"]):
-                hashes, bounds = shingle_hashes(find_words(data, offsets, lower=True), size)
+            for first, _, data, offsets in text_blocks(pc.utf8_lower(batch["text"])):
+                hashes, bounds = shingle_hashes(find_words(data, offsets), size)
                 for text, item, found in items.search(hashes, bounds):
                     rows.append(first + text)
                     ids.append(items.items[item][0])
@@ -103,8 +104,8 @@ def _search(index, size: int):
 def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Pairs of a document (doc_id, text) and an item (item_id, text) that it contains.
 
-    A document contains an item when it holds at least ``percent`` of the item's distinct shingles; A-Z counts as
-    a-z. Returns doc_id, text_key, item_id, n_shingles (of the item) and n_found, a row per
+    A document contains an item when it holds at least ``percent`` of the item's distinct shingles, in upper or
+    lower case. Returns doc_id, text_key, item_id, n_shingles (of the item) and n_found, a row per
     pair, also for repeated rows. NULL, empty and blank texts contain nothing and are in nothing. An item shorter than a shingle is
     found only where it is a document's whole text.
 

@@ -154,3 +154,15 @@ def rate_texts(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str
         *[counts[c].alias(c) for c in COUNTS], failed.alias("base_failed"),
         broken.alias("failed_rules"), (~failed & (F.size(broken) == 0)).alias("kept"))
     return df.select(*[F.col(f"`{c}`") for c in docs.columns if c != into], verdict.alias(into))
+
+
+def keep_good_texts(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with the same columns.
+
+    The filter also reads a row number. Without it, Spark would copy every step of the
+    verdict into the filter as often as a later step uses it.
+    """
+    verdict, row = f"_verdict_{uuid.uuid4().hex[:8]}", f"_row_{uuid.uuid4().hex[:8]}"
+    rated = rate_texts(docs, into=verdict, **options)
+    numbered = rated.withColumn(verdict, F.col(f"{verdict}.kept")).withColumn(row, F.monotonically_increasing_id())
+    return numbered.where(F.col(verdict) & (F.col(row) >= 0)).drop(verdict, row)

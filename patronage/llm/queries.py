@@ -6,11 +6,15 @@ returns one result table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import (decontamination, near_duplicates, quality_rules, repeated_passages,
-                           sharding, source_mixing)
+from patronage.llm import (decontamination, near_duplicates, page_text, quality_model,
+                           quality_rules, repeated_passages, secret_scan, sharding, source_mixing,
+                           training_order)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +65,33 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("copied"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(F.col("copied"), F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_digest", "digest"))
         .alias("kept_sha256"))
+
+
+def credential_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, digest and places of the credentials in every document."""
+    found = secret_scan.scan_secrets(_table(spark, root, "documents"))
+    orders = F.transform("base", lambda s: s["order"])
+    count = [F.size(F.filter(orders, lambda x: x == secret_scan.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+             for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *count, F.sha2(secret_scan.spans_text(F.col("base")), 256)
+                        .alias("base_sha256"), secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A learned quality score for every document."""
+    return quality_model.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token sequences in training order.
+
+    The vocabulary is the file ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR.
+    """
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    return training_order.training_shards(_table(spark, root, "documents"), ranks, end=50_256)
+
+
+def main_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.extract_text(_table(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
