@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import decontamination, near_duplicates, quality_rules, sharding, source_mixing
-from patronage.llm.staging import staged, text_key
+from patronage.llm.staging import split_rows, staged, text_key
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents that ``rejected`` (doc_id, text_key) doesn't name."""
-    gone = rejected.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
-    return docs.join(gone, docs.doc_id.eqNullSafe(gone.gone_id) & (text_key(docs.text) == gone.gone_key), "left_anti")
+    keyed = docs.withColumn("_text_key", text_key(docs.text))
+    gone = rejected.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("_text_key")).distinct()
+    near, rest = split_rows(keyed, gone, "_text_key")
+    left = near.join(gone, near.doc_id.eqNullSafe(gone.gone_id) & (near._text_key == gone._text_key), "left_anti")
+    return rest.unionByName(left).drop("_text_key")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of repeated rows one stays. Rows without an id stay, as no group can name them.
     """
-    groups = near_duplicates.near_duplicates(docs)
+    groups = staged(near_duplicates.near_duplicates(docs), "groups")
     rest = _without(docs, groups.where("not kept and doc_id is not null"))
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id is null"))
+    repeated = staged(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    near, others = split_rows(rest, repeated, "doc_id")
+    return others.unionByName(near.where("doc_id is not null").dropDuplicates(["doc_id"])).unionByName(
+        near.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,3 +31,22 @@ def text_key(text: Column | str = "text") -> Column:
 def only(df: DataFrame, *columns: str) -> DataFrame:
     """The named columns alone, so that others can't clash with columns made here."""
     return df.select(*[F.col(f"`{c}`") for c in columns])
+
+
+BUCKETS = 2**20
+
+
+def split_rows(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those that may have a key ``on`` of ``keys``, and those that have none.
+
+    Keys are hashed to at most ``BUCKETS`` buckets, and only the numbers of used buckets are
+    broadcast, so their size is bounded. While keys are few, most rows thus escape the shuffle of a
+    later join.
+    """
+    def bucket() -> Column:
+        return F.pmod(F.xxhash64(on), F.lit(BUCKETS))
+
+    used = keys.select(bucket().alias("_bucket")).distinct()
+    met = rows.withColumn("_bucket", bucket())
+    return (met.join(F.broadcast(used), "_bucket", "left_semi").drop("_bucket"),
+            met.join(F.broadcast(used), "_bucket", "left_anti").drop("_bucket"))

@@ -139,12 +139,14 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.bounds)
     entries = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(entries)])
+    if not bounds[-1]:
+        return np.empty(0, dtype=np.uint64), bounds
     firsts = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], entries)
     limits = np.repeat(words.bounds[1:], entries)
     out = np.zeros(len(firsts), dtype=np.uint64)
     for k in range(size):
         at = firsts + k
         there = at < limits
-        word = words.hashes[np.minimum(at, max(len(words.hashes) - 1, 0))] if len(words.hashes) else at
+        word = words.hashes[np.minimum(at, len(words.hashes) - 1)]
         out = np.where(there, mix(out + word + np.uint64(k + 1)), out)
     return out, bounds
