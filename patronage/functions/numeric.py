@@ -18,7 +18,11 @@ def _col(c: Column | str | int) -> Column:
 
 
 def _floor_div(a: Column, b: Column) -> Column:
-    """``a div b`` for ``a >= 0`` and ``b > 0``, exact in long arithmetic."""
+    """``a div b`` for ``a >= 0`` and ``b > 0``, exact in decimal arithmetic.
+
+    Longs would be divided as doubles, which lose the last digits of large totals.
+    """
+    a, b = a.cast("decimal(32,0)"), b.cast("decimal(22,0)")
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
@@ -30,9 +34,9 @@ def round_half_up_int(num: Column | str, den: Column | str, places: int) -> Colu
     n = _col(num).cast("long")
     d = _col(den).cast("long")
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    an, ad = F.abs(n), F.abs(d)
-    scale = 10 ** places
-    q = _floor_div(F.lit(2) * an * F.lit(scale) + ad, F.lit(2) * ad)
+    an, ad = (F.abs(x).cast("decimal(20,0)") for x in (n, d))
+    twice = F.lit(2 * 10 ** places).cast("decimal(10,0)")
+    q = _floor_div(an * twice + ad, ad + ad)
     return F.when(d != 0, sign * q)
 
 

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from patronage.sources.schemas import SCHEMAS
 
 
+# Formats whose files name their own columns.
+SELF_DESCRIBING = ("parquet", "orc")
+
+
 class MissingColumnsError(ValueError):
     """An operator's input lacks columns it needs."""
 
@@ -30,16 +34,17 @@ def read_table(spark: SparkSession, root: str, name: str,
     """Read table ``name`` stored as ``{root}/{name}.{fmt}`` with its declared schema.
 
     A declared schema avoids inference and keeps ids as text. Filters and
-    column choices applied later are pushed into the Parquet scan.
+    column choices applied later are pushed into the Parquet scan. Formats that store
+    their own columns are checked first, since Spark would read a missing
+    column as NULL.
     """
     schema = schema or SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
-    if schema is not None:
-        require_columns(df, schema.fieldNames(), name)
-    return df
+    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    if schema is None:
+        return spark.read.format(fmt).load(path)
+    if fmt in SELF_DESCRIBING:
+        require_columns(spark.read.format(fmt).load(path), schema.fieldNames(), name)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 class Warehouse:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from patronage.sources import tables
 from patronage.sources.tables import (
     MissingColumnsError,
     Warehouse,
@@ -45,3 +46,10 @@ def test_views_parameters_and_preview(spark):
     since = sql_report(spark, "SELECT count(*) AS n FROM lines WHERE sale_date >= :d",
                        d=dt.date(2022, 12, 1)).first().n
     assert since == lines.filter(lines.sale_date >= dt.date(2022, 12, 1)).count()
+
+
+def test_read_table_rejects_a_file_without_a_declared_column(spark, tmp_path):
+    spark.range(3).selectExpr("cast(id as string) as store_id").write.parquet(
+        str(tmp_path / "store.parquet"))
+    with pytest.raises(MissingColumnsError):
+        tables.read_table(spark, str(tmp_path), "store")
