@@ -148,7 +148,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sa
     open_ = features.where(~held_out(F.col("doc_id")))
 
     def sample(df: DataFrame) -> np.ndarray:
-        rows = df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("features").collect()
+        # Twice the share wanted passes the filter, so that tasks don't each send a full sample to be sorted.
+        share = min(1.0, (2 * sample_rows + 100) / max(df.count(), 1))
+        few = df.where(F.xxhash64("doc_id") <= F.lit(min(2**63 - 1, int(-2**63 + share * 2**64))))
+        rows = few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("features").collect()
         return np.array([r["features"] for r in rows], np.float32).reshape(-1, FEATURES)
 
     good = sample(open_.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi"))
