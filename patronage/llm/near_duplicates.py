@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.components import connected_components
-from patronage.llm.staging import only, staged, text_key
+from patronage.llm.staging import only, split_rows, staged, text_key
 from patronage.llm.words import find_words, mix, shingle_hashes, text_blocks
 
 CHUNKS = 12
@@ -247,8 +247,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                                  .distinct()).withColumnRenamed("label", "cell")
     found = staged(nodes.drop("signature", "shape").join(cells, "node"), "candidates")
     chosen = found.select("cell", "node", F.col("text_key").alias("key"), F.col("doc_id").alias("id"))
+    near, _ = split_rows(texts, found, "text_key")
     members = staged(
-        texts.join(chosen, (texts.text_key == chosen.key) & texts.doc_id.eqNullSafe(chosen.id))
+        near.join(chosen, (near.text_key == chosen.key) & near.doc_id.eqNullSafe(chosen.id))
         .select("cell", "node", "text").mapInArrow(_load_sets(shingle_words), "cell long, node long, shingles binary")
         .dropDuplicates(["node"]), "members")
     labels = connected_components(_links_in_cells(members, percent))

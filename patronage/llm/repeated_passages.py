@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.staging import NO_ID, only, staged, text_key
+from patronage.llm.staging import NO_ID, only, split_rows, staged, text_key
 from patronage.llm.words import Words, find_words, mix, run_hashes, text_blocks
 
 SEED_WORDS = 10
@@ -135,9 +135,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> tuple[DataFrame
     shared = seeds.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where(
         "low < high").select("anchor")
     joined = seeds.join(shared, "anchor").groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
-    wanted = joined.join(marked.select("row", "rank", "doc_id", "text_key"), "row").select(
-        "row", "rank", "anchors", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-    candidates = staged(texts.join(wanted, (texts.text_key == wanted.key) & texts.doc_id.eqNullSafe(wanted.id))
+    wanted = staged(joined.join(marked.select("row", "rank", "doc_id", "text_key"), "row").select(
+        "row", "rank", "anchors", F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "wanted")
+    near, _ = split_rows(texts, wanted.select(F.col("key").alias("text_key")), "text_key")
+    candidates = staged(near.join(wanted, (near.text_key == wanted.key) & near.doc_id.eqNullSafe(wanted.id))
                         .select("row", "rank", "text", "anchors").dropDuplicates(["row"]), "candidates")
     extended = staged(candidates.select("row", "text", "anchors").mapInArrow(
         _extend(least_words), "row long, hashes array<long>, starts array<int>")
