@@ -1,12 +1,13 @@
 """Cohort counts maintained one month of sales at a time, with restart.
 
-State is one Parquet table under a state folder, partitioned by the
-processed month, holding two kinds of rows:
+State is one Parquet table under a state folder, partitioned by the kind of
+row and the processed month, so that looking up first purchases opens no
+activity files. It holds two kinds of rows:
 
 * ``first``: a customer whose first qualifying day fell in that month;
 * ``active``: a distinct (cohort, period_index, customer_id) seen that month.
 
-Processing month M replaces exactly partition M in one write, so redoing a
+Processing month M replaces exactly the partitions of M in one write, so redoing a
 month changes nothing, and the partitions present record progress: a
 restarted run resumes after the last completed month. Months must arrive in
 order, so a customer's cohort never changes once set.
@@ -24,7 +25,7 @@ from patronage import presets
 from patronage.functions.dates import _add_months, yyyymm
 from patronage.operators.cohorts import active_days
 from patronage.operators.lines import in_dates, line_filter, with_snapshot
-from patronage.sources.ingest import _path_exists
+from patronage.sources.ingest import path_exists
 
 FIRST, ACTIVE = "first", "active"
 STATE_SCHEMA = StructType([
@@ -44,7 +45,7 @@ class IncrementalCohorts:
         self.channel = channel
 
     def _state(self) -> DataFrame | None:
-        if not _path_exists(self.spark, self.state_path):
+        if not path_exists(self.spark, self.state_path):
             return None
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
 
@@ -81,7 +82,7 @@ class IncrementalCohorts:
                                         "cohort", "period_index"))
                 .withColumn("month", F.lit(month)))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.state_path))
+         .partitionBy("kind", "month").parquet(self.state_path))
         days.unpersist()
 
     def counts(self) -> DataFrame:

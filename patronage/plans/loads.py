@@ -17,27 +17,28 @@ from patronage.sources.tables import Warehouse
 
 EXPORT_MONTH = dt.date(2022, 12, 1)
 INCREMENTAL_MONTHS = (dt.date(2020, 7, 1), dt.date(2022, 12, 1))
+INCREMENTAL_STOP = dt.date(2021, 12, 1)
 
 
 def purchase_line_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and load the raw sales lines into a month-partitioned table.
+    """Validate and load the raw sales lines into a month-partitioned table, then load them again.
 
-    Failing rows go to a quarantine table; loading the same input again
-    leaves the table unchanged.
+    Failing rows go to a quarantine table. The second load, as after a rerun of
+    the job, leaves both tables unchanged.
     """
     table, quarantine = fresh_path(spark, "sales"), fresh_path(spark, "sales_quarantine")
     raw = f"{root.rstrip('/')}/purchase_line.parquet"
+    ingest.ingest_purchase_lines(spark, raw, table, quarantine)
     return ingest.ingest_purchase_lines(spark, raw, table, quarantine)
 
 
 def customer_month_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every month of the snapshot feed into an empty snapshot table.
-
-    Months land in separate partitions and each is merged by key, so one
-    merge of all months equals applying them one by one in month order.
-    """
+    """Upsert the snapshot feed month by month into an empty table, then reload its last month."""
     table = fresh_path(spark, "customer_month")
-    ingest.upsert_snapshots(spark, Warehouse(spark, root).customer_month, table)
+    feed = Warehouse(spark, root).customer_month
+    months = sorted(ingest.partition_values(feed))
+    for month in months + months[-1:]:
+        ingest.upsert_snapshots(spark, feed.filter(F.col("month") == F.lit(month)), table)
     return spark.read.parquet(table).select(*CUSTOMER_MONTH.fieldNames())
 
 
@@ -51,7 +52,11 @@ def export_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_counts_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """In-store cohort counts kept current one month of sales at a time."""
-    wh = Warehouse(spark, root)
-    job = IncrementalCohorts(spark, fresh_path(spark, "cohort_state"))
-    return job.run(wh.purchase_line, wh.customer_month, *INCREMENTAL_MONTHS)
+    """In-store cohort counts kept current one month of sales at a time.
+
+    The job stops at the end of 2021; a new one resumes after its last completed month.
+    """
+    wh, state = Warehouse(spark, root), fresh_path(spark, "cohort_state")
+    first, last = INCREMENTAL_MONTHS
+    IncrementalCohorts(spark, state).run(wh.purchase_line, wh.customer_month, first, INCREMENTAL_STOP)
+    return IncrementalCohorts(spark, state).run(wh.purchase_line, wh.customer_month, first, last)

@@ -4,14 +4,16 @@ The writer keeps surrounding white space (Spark trims it by default), quotes
 with RFC 4180 doubling, writes the empty string as ``""`` and NULL as the
 marker ``\\N`` (an empty field cannot tell the two apart when read back); the
 reader reverses each choice and parses multi-line quoted fields. A text value
-that is exactly ``\\N`` therefore reads back as NULL. Reading always uses a
-declared schema, so ids with leading zeros stay text.
+that looks like the marker gets one more backslash in the file, which the reader
+takes off again. Reading always uses a declared schema, so ids with leading zeros
+stay text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # How NULL is written: backslash and N, the usual marker of warehouse exports.
 NULL_MARKER = "\\N"
@@ -30,6 +32,13 @@ _COMMON = {
 }
 
 
+def _replace_in_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Apply a regular expression to every text column."""
+    return df.withColumns({
+        f.name: F.regexp_replace(F.col(f"`{f.name}`"), pattern, replacement)
+        for f in df.schema.fields if isinstance(f.dataType, StringType)})
+
+
 def export_csv(df: DataFrame, path: str, overwrite: bool = False,
                single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header under the folder ``path``.
@@ -39,7 +48,8 @@ def export_csv(df: DataFrame, path: str, overwrite: bool = False,
     to give one part file, which only suits small reports; by default every
     partition writes its own part in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    out = _replace_in_texts(df, r"^(\\+N)\z", r"\\$1")
+    out = out.coalesce(1) if single_file else out
     writer = out.write.mode("overwrite" if overwrite else "errorifexists")
     for key, value in _COMMON.items():
         writer = writer.option(key, value)
@@ -53,4 +63,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if key == "emptyValue":
             value = ""
         reader = reader.option(key, value)
-    return reader.csv(path)
+    return _replace_in_texts(reader.csv(path), r"^\\(\\+N)\z", "$1")

@@ -1,9 +1,10 @@
 """Loading raw feeds into clean, month-partitioned tables, and merging by key.
 
-Writes go through a staging folder in the session's work root and then
-replace only the affected month partitions (dynamic partition overwrite), so
-a rerun of the same input leaves the table as it was and other months are
-never touched. Only the staging folder made in the same call is removed.
+Writes replace only the affected month partitions (dynamic partition
+overwrite), so a rerun of the same input leaves the table as it was and other
+months are never touched. Spark writes the new files to a staging folder of
+its own and swaps them in at the end, so a merge may read the very partitions
+that it replaces.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.functions.dates import month_start
-from patronage.session import fresh_path
 from patronage.sources.schemas import PURCHASE_LINE, REQUIRED
 
 # Columns a receipt line cannot do without, and the channel codes it may carry.
@@ -23,20 +24,13 @@ LINE_NOT_NULL: tuple[str, ...] = ("customer_id", "sale_date", "store_id", "till_
 CHANNELS: tuple[str, ...] = ("1", "2")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def line_check_failures(df: DataFrame, not_null: Sequence[str] = LINE_NOT_NULL,
                         channels: Sequence[str] = CHANNELS) -> Column:
     """Text naming the first failed check of a line, or NULL when it passes."""
@@ -49,34 +43,48 @@ def line_check_failures(df: DataFrame, not_null: Sequence[str] = LINE_NOT_NULL,
     return expr.when(bad_channel, F.lit("bad channel"))
 
 
+def partition_values(df: DataFrame, partition_col: str = "month") -> list:
+    """The partitions that ``df`` has rows for; as many as there are months in it."""
+    return [row[0] for row in df.select(partition_col).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, table_path: str, schema: StructType, values: Sequence,
+                    partition_col: str = "month") -> DataFrame:
+    """Rows of the given partitions of a table; other partitions are not read."""
+    wanted = F.col(partition_col).isin([v for v in values if v is not None])
+    if None in values:
+        wanted = wanted | F.col(partition_col).isNull()
+    return spark.read.schema(schema).parquet(table_path).filter(wanted)
+
+
+def replace_partitions(df: DataFrame, table_path: str, partition_col: str = "month") -> None:
+    """Write ``df`` over the partitions that it has rows for.
+
+    Rows are rebalanced by partition: Spark splits a large month over as many
+    tasks as its size needs and puts small ones together.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
+
+
 def merge_into_partitions(spark: SparkSession, updates: DataFrame, table_path: str,
-                          key: Sequence[str] | None, partition_col: str = "month",
-                          files_per_partition: int = 4) -> None:
+                          key: Sequence[str] | None, partition_col: str = "month") -> None:
     """Merge ``updates`` into a partitioned Parquet table.
 
     Within each partition that ``updates`` touches, existing rows whose key
-    appears in ``updates`` are replaced (all existing rows are kept when
-    ``key`` is None, and exact copies collapse). Untouched partitions are not
-    rewritten. Rows are spread over ``files_per_partition`` writers per
-    partition by a hash of the row, so one month never funnels through a
-    single task.
+    appears in ``updates`` are replaced, and rows of ``updates`` with equal keys
+    count once. When ``key`` is None, all existing rows are kept and exact copies
+    collapse. Other partitions are neither read nor rewritten.
     """
     merged = updates
-    if _path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        touched = updates.select(partition_col).distinct()
-        existing = existing.join(touched, partition_col, "left_semi")
+    if path_exists(spark, table_path):
+        existing = read_partitions(spark, table_path, updates.schema,
+                                   partition_values(updates, partition_col), partition_col)
         if key is not None:
-            existing = existing.join(updates.select(*key).distinct(), list(key), "left_anti")
+            existing = existing.join(updates.select(*key), list(key), "left_anti")
         merged = existing.unionByName(updates)
-    merged = merged.distinct() if key is None else merged
-    staging = fresh_path(spark, "staging")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in merged.columns]), F.lit(files_per_partition))
-    (merged.repartition(F.col(partition_col), spread)
-     .write.partitionBy(partition_col).parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-    _remove_own(spark, staging)
+    merged = merged.distinct() if key is None else merged.dropDuplicates(list(key))
+    replace_partitions(merged, table_path, partition_col)
 
 
 def ingest_purchase_lines(spark: SparkSession, raw_path: str, table_path: str,
@@ -84,18 +92,17 @@ def ingest_purchase_lines(spark: SparkSession, raw_path: str, table_path: str,
     """Load raw receipt lines into a clean table partitioned by sale month.
 
     Reads with the declared schema; rows failing a check go to the
-    quarantine table with the reason; passing rows are kept once each and
-    merged into the table by month, so loading the same input again changes
-    nothing. Returns the clean table.
+    quarantine table with the reason, the others to the clean table. Both keep
+    every row once and are merged by month, so loading the same input again
+    changes neither. Returns the clean table.
     """
     raw = spark.read.schema(PURCHASE_LINE).parquet(raw_path)
-    checked = raw.withColumn("_failure", line_check_failures(raw))
-    bad = checked.filter(F.col("_failure").isNotNull()).withColumnRenamed("_failure", "failure")
-    good = (checked.filter(F.col("_failure").isNull()).drop("_failure").distinct()
-            .withColumn("month", month_start("sale_date")))
-    bad.withColumn("month", month_start("sale_date")).write.mode("append").parquet(quarantine_path)
+    checked = (raw.withColumn("failure", line_check_failures(raw))
+               .withColumn("month", month_start("sale_date")))
+    merge_into_partitions(spark, checked.filter(F.col("failure").isNotNull()), quarantine_path, key=None)
+    good = checked.filter(F.col("failure").isNull()).drop("failure")
     merge_into_partitions(spark, good, table_path, key=None)
-    return spark.read.parquet(table_path).select(*PURCHASE_LINE.fieldNames(), "month")
+    return spark.read.schema(good.schema).parquet(table_path)
 
 
 def upsert_snapshots(spark: SparkSession, updates: DataFrame, table_path: str,
@@ -108,4 +115,4 @@ def upsert_snapshots(spark: SparkSession, updates: DataFrame, table_path: str,
     missing = [c for c in REQUIRED["customer_month"] if c not in updates.columns]
     if missing:
         raise ValueError(f"snapshot updates lack {missing}")
-    merge_into_partitions(spark, updates.dropDuplicates(list(key)), table_path, key=key)
+    merge_into_partitions(spark, updates, table_path, key=key)
