@@ -1,85 +1,46 @@
 """Campaign funnel kept current from two streams: detections and purchases.
 
-Purchases are joined to eligible detections (controls, or treated with a
-delivered message) with a stream-stream join on campaign, group, arm,
-customer, store and day, where the purchase is strictly later and within a
-day of the detection. The time bound and the watermarks let Spark drop join
-state once a day can no longer match. The join emits one pair per purchase
-and earlier eligible detection; :func:`funnel_from_tables` keeps, for each
-purchase, only the pair with the earliest detection, so a purchase counts
-once however many times its customer was detected that day.
+A purchase and the detection that earns its credit may arrive in any order and
+any time apart. So both streams feed one query that stores their rows by
+month, and every batch joins the stored detections and purchases of the months
+that it touches anew. No row is ever too late, no join state is held in memory,
+and the result is that of the batch report over the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage import presets
+from patronage.functions.dates import month_start
 from patronage.operators import campaigns as ops
+from patronage.sources.ingest import partition_values, read_partitions, replace_partitions
+from patronage.streaming.sales import start_batches
 
-KEYS = list(ops.KEYS)
-LATENESS = "2 days"
 
+def campaign_events(targets: DataFrame, responses: DataFrame) -> DataFrame:
+    """Detections (with detected_at) and positive purchases (with sold_at) in one stream."""
+    detected = ops.detections(targets).select(*ops.KEYS, "day", "detected_at", "sent")
+    bought = responses.filter(F.col("amount") > 0).select(
+        *ops.KEYS, F.to_date("sold_at").alias("day"), "sold_at", "amount")
+    return detected.unionByName(bought, allowMissingColumns=True).withColumn("month", month_start("day"))
 
-def stream_detections(targets: DataFrame) -> DataFrame:
-    """Treated and control detections outside head office, with their day."""
-    return (targets.filter(F.col("arm").isin(ops.TREATED, ops.CONTROL)
-                           & (F.col("store_id") != presets.HEAD_OFFICE))
-            .withColumn("day", F.to_date("detected_at")))
 
+def run_campaign_funnel(targets: DataFrame, responses: DataFrame, events_path: str, funnel_path: str,
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the table of :func:`~patronage.operators.campaigns.campaign_funnel` current.
 
-def credited_pairs(targets: DataFrame, responses: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Stream of (purchase, earlier eligible detection) pairs from two streams."""
-    eligible = (stream_detections(targets)
-                .filter((F.col("arm") == ops.CONTROL) | F.coalesce(F.col("sent"), F.lit(False)))
-                .withColumn("_det_ts", F.col("detected_at").cast("timestamp"))
-                .withWatermark("_det_ts", lateness)
-                .dropDuplicatesWithinWatermark([*KEYS, "detected_at"])
-                .select(*[F.col(k).alias(f"d_{k}") for k in KEYS], F.col("day").alias("d_day"),
-                        "detected_at", "_det_ts"))
-    buys = (responses.filter(F.col("amount") > 0)
-            .withColumn("day", F.to_date("sold_at"))
-            .withColumn("_sold_ts", F.col("sold_at").cast("timestamp"))
-            .withWatermark("_sold_ts", lateness))
-    cond = [buys[k] == eligible[f"d_{k}"] for k in KEYS] + [
-        buys["day"] == eligible["d_day"],
-        buys["_sold_ts"] > eligible["_det_ts"],
-        buys["_sold_ts"] <= eligible["_det_ts"] + F.expr("INTERVAL 1 DAY")]
-    return buys.join(eligible, cond, "inner").select(*KEYS, "day", "sold_at", "amount",
-                                                     "detected_at")
-
-
-def start_funnel_streams(targets: DataFrame, responses: DataFrame, detections_path: str,
-                         pairs_path: str, checkpoint: str, available_now: bool = True,
-                         lateness: str = LATENESS) -> list[StreamingQuery]:
-    """Start the two exactly-once file sinks: detections and credited pairs."""
-    def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        w = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{checkpoint}/{name}"))
-        if available_now:
-            w = w.trigger(availableNow=True)
-        return w.start(path)
-
-    return [start(stream_detections(targets), detections_path, "detections"),
-            start(credited_pairs(targets, responses, lateness), pairs_path, "pairs")]
-
-
-def funnel_from_tables(spark: SparkSession, detections_path: str, pairs_path: str) -> DataFrame:
-    """The funnel over everything the streams have delivered so far.
-
-    Identical purchases each pair with the same detections, so the number of
-    identical purchases is the number of pairs at their earliest detection.
+    Equal purchases count separately, so stored rows carry the number of their batch: one
+    repeated after a failure replaces what it wrote before.
     """
-    dets = spark.read.parquet(detections_path)
-    pairs = spark.read.parquet(pairs_path)
-    purchase = [*KEYS, "day", "sold_at", "amount"]
-    first = pairs.groupBy(*purchase).agg(F.min("detected_at").alias("detected_at"))
-    credited = (pairs.join(first, [*purchase, "detected_at"], "inner")
-                .groupBy(*purchase).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("amount", F.col("amount") * F.col("_copies")))
-    flags = ops.customer_flags(dets, credited)
-    return ops._arm_counts(flags, ops.CELL).select(
-        *ops.CELL, "treated", "sent", "treated_buyers", "treated_amount", "controls",
-        "control_buyers", "control_amount")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        events = batch.withColumn("batch", F.lit(batch_id))
+        (events.hint("rebalance", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch").parquet(events_path))
+        stored = read_partitions(batch.sparkSession, events_path, events.schema, partition_values(batch))
+        funnel = ops.campaign_funnel(stored.filter(F.col("detected_at").isNotNull()),
+                                     stored.filter(F.col("sold_at").isNotNull()))
+        replace_partitions(funnel.withColumn("month", month_start("day")), funnel_path)
+
+    return start_batches(campaign_events(targets, responses), update, checkpoint, available_now)

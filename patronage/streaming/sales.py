@@ -1,103 +1,104 @@
 """Streaming sales: deduplicated ingest and running daily store totals.
 
-Both jobs key their state by arrival time (``loaded_at``): a line may arrive
-up to 75 days after its sale, but never long after the other rows loaded at
-the same time, so a watermark on ``loaded_at`` bounds the deduplication state
-without ever discarding a late *sale*. Each query keeps its progress in a
+Lines may arrive in any order and at any time after their sale, backfills of
+old months included. So nothing is remembered between batches but the sales
+table itself: each batch is checked against the lines already stored in the
+months that it touches. Other months are not read, no state grows with the
+history, and no line is ever too late. Each query keeps its progress in a
 checkpoint folder; restarting with the same folder resumes where it stopped.
+A batch repeated after a failure finds its own lines stored and adds nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.session import work_root
-from patronage.sources.ingest import _path_exists
+from patronage.functions.dates import month_start
+from patronage.sources.ingest import (
+    partition_values,
+    path_exists,
+    read_partitions,
+    replace_partitions,
+)
 from patronage.sources.schemas import LINE_KEY
 
-# Copies of a line, and a customer's lines of one store and day, all arrive
-# within this span of the first arrival (lines are at most 75 days late).
-ARRIVAL_SPAN = "76 days"
 
+def append_new_lines(batch: DataFrame, table_path: str) -> DataFrame:
+    """Append the lines of ``batch`` that the table lacks, by line key.
+
+    The table is partitioned by sale month. Returns all stored lines of the months in ``batch``.
+    """
+    spark = batch.sparkSession
+    lines = batch.withColumn("month", month_start("sale_date"))
+    months = partition_values(lines)
+    new = lines.dropDuplicates(list(LINE_KEY))
+    if path_exists(spark, table_path):
+        stored = read_partitions(spark, table_path, lines.schema, months).select(
+            *[F.col(k).alias(f"stored_{k}") for k in LINE_KEY])
+        new = new.join(stored, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in LINE_KEY], "left_anti")
+    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table_path)
+    return read_partitions(spark, table_path, lines.schema, months)
+
+
+def daily_store_sales(lines: DataFrame) -> DataFrame:
+    """Totals per store and sale day of distinct ``lines``: lines, distinct customers,
+    gross (positive amounts), returns (negative amounts, or 0) and net.
 
-def _arrival(stream: DataFrame, span: str) -> DataFrame:
-    """Watermark on arrival time (watermarks need a session-zone timestamp)."""
-    return (stream.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_arrived", span))
+    Lines are first added up per customer, so each customer is one row to count.
+    """
+    def total(cond):
+        return F.sum(F.when(cond, F.col("amount")).otherwise(0))
 
+    customers = lines.groupBy("sale_date", "store_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), total(F.col("amount") > 0).alias("gross"),
+        total(F.col("amount") < 0).alias("returns"))
+    return customers.groupBy("sale_date", "store_id").agg(
+        F.sum("lines").alias("lines"), F.count("customer_id").alias("customers"),
+        F.sum("gross").alias("gross"), F.sum("returns").alias("returns")).withColumn(
+        "net", F.col("gross") + F.col("returns"))
 
-def dedupe_lines(stream: DataFrame, span: str = ARRIVAL_SPAN) -> DataFrame:
-    """Drop repeats of a line (same line key) that arrive within ``span`` of the first."""
-    cols = stream.columns
-    return _arrival(stream, span).dropDuplicatesWithinWatermark(list(LINE_KEY)).select(*cols)
 
+def start_batches(stream: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Call ``update`` with each batch of ``stream``, which is read once and kept for the call.
 
-def ingest_sales_stream(stream: DataFrame, table_path: str, checkpoint: str,
-                        available_now: bool = True, span: str = ARRIVAL_SPAN) -> StreamingQuery:
-    """Append each new distinct line to a Parquet table, exactly once across restarts."""
-    writer = (dedupe_lines(stream, span).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    With ``available_now`` the query ends when all that has arrived is processed.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            update(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
+    return writer.start()
 
 
-def _signed_sum(cond):
-    return F.coalesce(F.sum(F.when(cond, F.col("_a"))), F.lit(0)).cast("long")
+def ingest_sales_stream(stream: DataFrame, table_path: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Append each new distinct line to a table partitioned by month, once whatever the restarts."""
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_new_lines(batch, table_path)
 
+    return start_batches(stream, update, checkpoint, available_now)
 
-def daily_store_sales(stream: DataFrame, span: str = ARRIVAL_SPAN) -> DataFrame:
-    """Running totals per store and sale day: distinct lines, distinct customers,
-    gross (positive amounts), returns (negative amounts, or 0) and net.
 
-    Two watermark-bounded deduplications, one by line and one by store, day
-    and customer, feed one aggregation, so each distinct line adds its amount
-    once and each customer counts once per store and day. Late lines update
-    their own day's row.
-    """
-    wm = _arrival(stream, span)
-    lines = (wm.dropDuplicatesWithinWatermark(list(LINE_KEY))
-             .select("store_id", "sale_date", F.lit(1).alias("_l"), F.lit(0).alias("_c"),
-                     F.col("amount").alias("_a")))
-    custs = (wm.dropDuplicatesWithinWatermark(["store_id", "sale_date", "customer_id"])
-             .select("store_id", "sale_date", F.lit(0).alias("_l"), F.lit(1).alias("_c"),
-                     F.lit(None).cast("long").alias("_a")))
-    agg = lines.unionByName(custs).groupBy("sale_date", "store_id").agg(
-        F.sum("_l").cast("long").alias("lines"), F.sum("_c").cast("long").alias("customers"),
-        _signed_sum(F.col("_a") > 0).alias("gross"),
-        _signed_sum(F.col("_a") < 0).alias("returns"))
-    return agg.withColumn("net", F.col("gross") + F.col("returns"))
-
-
-def run_daily_store_sales(stream: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True, span: str = ARRIVAL_SPAN) -> StreamingQuery:
-    """Keep a table of :func:`daily_store_sales` current.
-
-    Each micro-batch emits the rows of the days it changed; they are merged
-    into the table by (sale_date, store_id), replacing the old rows of those
-    days. A batch replayed after a failure produces the same rows again.
+def run_daily_store_sales(stream: DataFrame, lines_path: str, totals_path: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep the tables of distinct lines and of their :func:`daily_store_sales` current.
+
+    Each batch adds its lines and computes the totals of the months that it touches anew, so late
+    lines update their own day.
     """
-    spark = stream.sparkSession
-    work_root(spark)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("month", F.trunc("sale_date", "month"))
-        if _path_exists(spark, table_path):
-            old = spark.read.parquet(table_path)
-            kept = (old.join(changed.select("month").distinct(), "month", "left_semi")
-                    .join(changed.select("sale_date", "store_id"), ["sale_date", "store_id"],
-                          "left_anti"))
-            changed = kept.unionByName(changed)
-        # The rows read from the table must be materialised before that table
-        # is overwritten; a reliable checkpoint in the work folder does that.
-        changed = changed.checkpoint(eager=True)
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(table_path))
-
-    writer = (daily_store_sales(stream, span).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(merge))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        totals = daily_store_sales(append_new_lines(batch, lines_path))
+        replace_partitions(totals.withColumn("month", month_start("sale_date")), totals_path)
+
+    return start_batches(stream, update, checkpoint, available_now)
