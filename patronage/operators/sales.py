@@ -42,6 +42,32 @@ def premium_sales_share(lines: DataFrame) -> DataFrame:
                       "premium_customers")
 
 
+def category_affinity(lines: DataFrame, store_item: DataFrame) -> DataFrame:
+    """How often two categories (division and team) are bought on one receipt, against chance.
+
+    Per pair: receipts with both, with each, and the lift, which is 1 when the two are
+    independent. Receipts with the same categories are counted together first, so pairs
+    are made per combination of categories and not per receipt.
+    """
+    items = store_item.select("store_id", "item_id",
+                              F.concat_ws("-", "division", "team").alias("category")).distinct()
+    receipts = (lines.filter(F.col("amount") > 0).join(items, ["store_id", "item_id"])
+                .groupBy("sale_date", "store_id", "till_no", "receipt_no")
+                .agg(F.sort_array(F.collect_set("category")).alias("basket")))
+    baskets = receipts.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    single = baskets.select(F.explode("basket").alias("category"), "n").groupBy("category").agg(
+        F.sum("n").alias("n"))
+    pairs = (baskets.select("basket", "n", F.explode("basket").alias("category_a"))
+             .select("category_a", F.explode("basket").alias("category_b"), "n")
+             .filter(F.col("category_a") < F.col("category_b"))
+             .groupBy("category_a", "category_b").agg(F.sum("n").alias("receipts")))
+    lift = (F.col("receipts") * baskets.agg(F.sum("n")).scalar()
+            / (F.col("receipts_a").cast("double") * F.col("receipts_b")))
+    return (pairs.join(single.toDF("category_a", "receipts_a"), "category_a")
+            .join(single.toDF("category_b", "receipts_b"), "category_b")
+            .select("category_a", "category_b", "receipts", "receipts_a", "receipts_b", lift.alias("lift")))
+
+
 def customer_daily_spend(lines: DataFrame) -> DataFrame:
     """Per customer and day: lines, receipts, stores and spend over distinct lines.
 

@@ -48,6 +48,23 @@ def purchase_days(lines: DataFrame, customer_month: DataFrame, start: dt.date, e
     return with_snapshot(daily, customer_month, start=start, end=end)
 
 
+def overdue_customers(population: DataFrame, days: DataFrame, as_of: dt.date,
+                      min_days: int = 3) -> DataFrame:
+    """Customers of ``population`` who have stayed away longer than their usual purchase cycle.
+
+    ``days`` has one row per customer and purchase day. The cycle is the mean gap between purchase days;
+    customers with fewer than ``min_days`` of them have none and are left out.
+    """
+    habits = days.groupBy("customer_id").agg(
+        F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")).filter(F.col("n") >= min_days)
+    return (population.join(habits, "customer_id")
+            .withColumn("days_away", F.datediff(F.lit(as_of), "last_date"))
+            .withColumn("cycle", F.datediff("last_date", "first_date") / (F.col("n") - 1))
+            .filter(F.col("days_away") > F.col("cycle"))
+            .select("customer_id", "home_store_id", "tier", "last_date", "days_away", "cycle", "amount"))
+
+
 def period_stats(days: DataFrame, windows: Mapping[str, Window], min_days: int = 3) -> DataFrame:
     """Per customer and named window, in one aggregation: spend, purchase days and cycle.
 

@@ -4,6 +4,7 @@ category-entry cohorts, store matrices and the luxury member extract."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ LUXURY_COHORT = "202108"
 # Three-store furniture and electronics cohorts.
 FURNITURE_STORES = ("0001", "0002", "0005")
 FURNITURE_CATEGORY = (CategoryTriple(division=("13", "14"), team=("41", "45")),)
+FOOD_CATEGORY = (CategoryTriple(division="22", team=("34", "39", "40")),)
 # One store's cohorts over two fixed years.
 STORE_START, STORE_END, STORE_ID = dt.date(2020, 7, 1), dt.date(2022, 6, 30), "0001"
 
@@ -187,23 +189,31 @@ def _matrix_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def cohort_retention_report(spark: SparkSession, root: str) -> DataFrame:
-    """Furniture and electronics cohorts of three stores: size and rates for periods 1-11.
+def cohort_retention_report(spark: SparkSession, root: str, start: dt.date = INSTORE_START,
+                            end: dt.date = INSTORE_END, stores: Sequence[str] = FURNITURE_STORES,
+                            category: Sequence[CategoryTriple] = FURNITURE_CATEGORY,
+                            skip_cohorts: int = 12) -> DataFrame:
+    """In-store cohorts of one category's buyers: size and rates for periods 1-11.
 
-    The tables are read with declared schemas and checked for required
-    columns; the matrix is written as a table.
+    By default these are the furniture and electronics buyers of three stores. The tables
+    are read with declared schemas and checked for required columns; the matrix is
+    written as a table.
     """
     wh = Warehouse(spark, root)
-    lines = in_dates(wh.purchase_line, INSTORE_START, INSTORE_END).filter(
-        line_filter(stores=FURNITURE_STORES, channel=presets.IN_STORE_CHANNEL))
-    lines = in_category(lines, wh.store_item, FURNITURE_CATEGORY)
-    days = with_snapshot(co.active_days(lines), wh.customer_month, start=INSTORE_START,
-                         end=INSTORE_END)
+    lines = in_dates(wh.purchase_line, start, end).filter(
+        line_filter(stores=stores, channel=presets.IN_STORE_CHANNEL))
+    lines = in_category(lines, wh.store_item, category)
+    days = with_snapshot(co.active_days(lines), wh.customer_month, start=start, end=end)
     rates = co.retention_rates(co.cohort_counts(co.cohort_activity(days)))
-    matrix = co.retention_matrix(rates, range(1, 12), skip_cohorts=12, prefix="p")
+    matrix = co.retention_matrix(rates, range(1, 12), skip_cohorts=skip_cohorts, prefix="p")
     return _matrix_table(spark, matrix, "cohort_retention_report")
 
 
+def food_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    """Food and beverage cohorts of three stores, in cohort order: size and rates for periods 1-11."""
+    return cohort_retention_report(spark, root, category=FOOD_CATEGORY).orderBy("cohort")
+
+
 def store_cohort_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One store's in-store cohorts over two fixed years, long form, first 6 cohorts skipped."""
     wh = Warehouse(spark, root)

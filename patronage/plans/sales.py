@@ -19,6 +19,12 @@ def premium_sales_share(spark: SparkSession, root: str) -> DataFrame:
     return ops.premium_sales_share(Warehouse(spark, root).purchase_line)
 
 
+def category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of categories bought on the same receipt, compared with chance, for cross-selling."""
+    wh = Warehouse(spark, root)
+    return ops.category_affinity(wh.purchase_line, wh.store_item)
+
+
 def customer_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per customer and day: spend, lines, receipts and stores."""
     return ops.customer_daily_spend(Warehouse(spark, root).purchase_line)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import is_premium
+from patronage.functions.dates import month_window_bounds
 from patronage.operators import tiers as ops
 from patronage.operators.lines import distinct_lines, in_dates
 from patronage.sources.tables import Warehouse
@@ -22,6 +23,7 @@ WINDOWS = {"current": (dt.date(2021, 11, 1), dt.date(2022, 11, 30)),
            "compared": (dt.date(2020, 10, 1), dt.date(2021, 10, 31))}
 SPAN = (dt.date(2020, 10, 1), dt.date(2022, 11, 30))
 REGRADE_BEFORE, REGRADE_AFTER = dt.date(2021, 12, 1), dt.date(2022, 1, 1)
+REPORT_DATE = dt.date(2022, 12, 31)
 SPEND_MONTH, SPEND_YEAR = dt.date(2022, 12, 1), (dt.date(2022, 1, 1), dt.date(2022, 12, 31))
 
 
@@ -34,6 +36,16 @@ def tier_population(spark: SparkSession, root: str) -> DataFrame:
     return ops.tier_population(Warehouse(spark, root).customer_month, SNAPSHOTS)
 
 
+def overdue_premium_customers(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Premium customers away for longer than their own purchase cycle of the last 13 months."""
+    wh = Warehouse(spark, root)
+    start, end = month_window_bounds(as_of, -12, 0)
+    premium = ops.tier_population(wh.customer_month, {"current": as_of.replace(day=1)},
+                                  extra=("home_store_id",))
+    days = ops.purchase_days(wh.purchase_line, wh.customer_month, start, min(end, as_of))
+    return ops.overdue_customers(premium, days, as_of)
+
+
 def period_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: spend and purchase days in the two 13-month windows."""
     return ops.period_purchases(_days(Warehouse(spark, root)), WINDOWS).select(

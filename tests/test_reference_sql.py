@@ -26,6 +26,7 @@ REPORTS = {
     "tier_transition": cohorts.tier_transition,
     "tier_retention": cohorts.tier_retention,
     "cohort_retention_report": cohorts.cohort_retention_report,
+    "food_retention_report": cohorts.food_retention_report,
     "store_cohort_matrix": cohorts.store_cohort_matrix,
     "category_entry_cohorts": cohorts.category_entry_cohorts,
     "luxury_member_extract": cohorts.luxury_member_extract,
@@ -52,6 +53,7 @@ REPORTS = {
     "tier_population": tiers.tier_population,
     "period_purchases": tiers.period_purchases,
     "purchase_cycle": tiers.purchase_cycle,
+    "overdue_premium_customers": tiers.overdue_premium_customers,
     "tier_comparison_report": tiers.tier_comparison_report,
     "store_tier_comparison": tiers.store_tier_comparison,
     "monthly_tier_counts": tiers.monthly_tier_counts,
@@ -71,6 +73,7 @@ REPORTS = {
     "campaign_response_report": campaigns.campaign_response_report,
     "monthly_category_sales": sales.monthly_category_sales,
     "premium_sales_share": sales.premium_sales_share,
+    "category_affinity": sales.category_affinity,
     "customer_daily_spend": sales.customer_daily_spend,
     "late_arrival_summary": sales.late_arrival_summary,
     "discount_benefits": benefits.discount_benefits,
