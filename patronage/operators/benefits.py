@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronage.functions.codes import is_premium, tier_label
 from patronage.functions.dates import month_start, yyyymm
 from patronage import presets
-from patronage.operators.lines import in_dates, split_hot_join
+from patronage.operators.lines import in_dates, salted_join
 
 LEDGER_COLUMNS: tuple[str, ...] = ("customer_id", "tier", "date", "month", "category", "cost",
                                    "note")
@@ -58,11 +58,11 @@ def snapshot_grades(customer_month: DataFrame, start: dt.date, end: dt.date) ->
             .select("customer_id", "month", "grade_code").distinct())
 
 
-def _with_tier(df: DataFrame, grades: DataFrame, date_col: str = "date") -> DataFrame:
-    """Attach the snapshot grade of the benefit's month; heavy customers are split off."""
-    keyed = df.withColumn("_m", month_start(date_col))
-    g = grades.withColumnRenamed("month", "_m")
-    return split_hot_join(keyed, g, ["customer_id", "_m"], (presets.HOUSE_ACCOUNT,)).drop("_m")
+def _with_tier(df: DataFrame, grades: DataFrame, hot_customers: Sequence[str] = ()) -> DataFrame:
+    """Attach the snapshot grade of the benefit's month; ``hot_customers`` are spread out."""
+    keyed = df.withColumn("_m", month_start("date"))
+    return salted_join(keyed, grades.withColumnRenamed("month", "_m"), ["customer_id", "_m"],
+                       hot_customers).drop("_m")
 
 
 def _ledger(df: DataFrame, category: Column, cost: Column, note: Column,
@@ -80,7 +80,7 @@ def gift_benefits(payouts: DataFrame, items: DataFrame, classes: DataFrame, even
     """
     p = in_dates(payouts, start, end, "date")
     joined = (p.join(items, "gift_code", "inner")
-              .join(classes.select(F.col("class_code").cast("int").alias("gift_class")),
+              .join(classes.select(F.col("class_code").try_cast("int").alias("gift_class")).distinct(),
                     "gift_class", "inner")
               .join(events.select("event_no", "store_id", "event_name"), ["event_no", "store_id"],
                     "inner"))
@@ -91,16 +91,16 @@ def gift_benefits(payouts: DataFrame, items: DataFrame, classes: DataFrame, even
     return out.filter(F.col("category").isNotNull())
 
 
-def lounge_benefits(visits: DataFrame, orders: DataFrame, menu: DataFrame,
-                    customer_month: DataFrame, start: dt.date, end: dt.date,
-                    unit_cost: int = LOUNGE_UNIT_COST) -> DataFrame:
+def lounge_benefits(served: DataFrame, menu: DataFrame, customer_month: DataFrame,
+                    start: dt.date, end: dt.date, unit_cost: int = LOUNGE_UNIT_COST) -> DataFrame:
     """Premium customers' lounge or bar use, one row per customer and day.
 
+    ``served`` has one row per drink (customer_id, date, menu_no); drinks not on the menu don't count.
+
     Cost is the drinks served times ``unit_cost``; the note is the greatest
     drink name of the day.
     """
-    v = in_dates(visits, start, end, "date")
-    drinks = (v.join(orders, ["seq_no", "date"], "inner").join(menu, "menu_no", "inner"))
+    drinks = in_dates(served, start, end, "date").join(menu, "menu_no", "inner")
     tiered = _with_tier(drinks, snapshot_grades(customer_month, start, end)).filter(
         is_premium("grade_code"))
     bar = F.substring("grade_code", 1, 4).isin(list(BAR_TIER_CODES))
@@ -151,7 +151,8 @@ def discount_benefits(discounts: DataFrame, lines: DataFrame, customer_month: Da
                 .select("sale_date", "store_id", "till_no", "receipt_no", "customer_id").distinct())
     joined = (d.join(receipts, ["sale_date", "store_id", "till_no", "receipt_no"], "inner")
               .withColumnRenamed("sale_date", "date"))
-    tiered = _with_tier(joined, snapshot_grades(customer_month, start, end))
+    tiered = _with_tier(joined, snapshot_grades(customer_month, start, end),
+                        (presets.HOUSE_ACCOUNT,))
     out = _ledger(tiered, F.lit(DISCOUNT_CATEGORY), F.col("amount"), F.col("event_name"),
                   ("store_id", "till_no", "receipt_no", "line_no"))
     return out.withColumnRenamed("date", "sale_date")

@@ -114,22 +114,22 @@ def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sal
     return keyed.join(snap, ["customer_id", "_snap_month"], "inner").drop("_snap_month")
 
 
-def split_hot_join(df: DataFrame, other: DataFrame, keys: Sequence[str],
-                   hot_customers: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` (which include ``customer_id``), with heavy customers split off.
-
-    Rows of ``hot_customers`` join a broadcast copy of just their rows of
-    ``other``, whose size is bounded by the number of hot customers times
-    the keys per customer (months, for a snapshot); all other rows use the
-    ordinary shuffle join. A customer holding a third of all lines then never
-    lands in a single shuffle partition.
+def salted_join(df: DataFrame, other: DataFrame, keys: Sequence[str],
+                hot_customers: Sequence[str], salts: int = 64) -> DataFrame:
+    """Inner join on ``keys`` (which include ``customer_id``), with heavy customers spread out.
+
+    Rows of ``hot_customers`` get one of ``salts`` numbers from a hash of the row, and their few
+    rows of ``other`` are repeated once for each number. A customer holding a third of all lines thus
+    never lands in a single shuffle partition, and both sides are read once.
     """
     if not hot_customers:
         return df.join(other, list(keys), "inner")
     hot = F.col("customer_id").isin(list(hot_customers))
-    cold_part = df.filter(~hot).join(other.filter(~hot), list(keys), "inner")
-    hot_part = df.filter(hot).join(F.broadcast(other.filter(hot)), list(keys), "inner")
-    return cold_part.unionByName(hot_part)
+    none = F.lit(0).cast("long")
+    salted = df.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(none))
+    repeated = other.withColumn("_salt", F.explode(
+        F.when(hot, F.sequence(none, F.lit(salts - 1).cast("long"))).otherwise(F.array(none))))
+    return salted.join(repeated, [*keys, "_salt"], "inner").drop("_salt")
 
 
 def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str = "sale_date",
@@ -142,8 +142,7 @@ def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str =
     Lines without a snapshot are dropped. Snapshot rows with equal
     (customer_id, month) are exact copies, so distinct rows keep one of them
     and no line is multiplied. The join shuffles on (customer_id, month);
-    lines of ``hot_customers`` are joined against a broadcast of their own
-    snapshot rows instead (see :func:`split_hot_join`).
+    lines of ``hot_customers`` are spread over many partitions (see :func:`salted_join`).
     """
     prefix = prefix or {}
     snap = customer_month.select("customer_id", "month", *columns).distinct()
@@ -151,7 +150,7 @@ def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str =
         if c in prefix:
             snap = snap.withColumnRenamed(c, prefix[c])
     keyed = lines.withColumn("month", month_start(date_col))
-    return split_hot_join(keyed, snap, ["customer_id", "month"], hot_customers)
+    return salted_join(keyed, snap, ["customer_id", "month"], hot_customers)
 
 
 def distinct_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

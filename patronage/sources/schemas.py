@@ -8,6 +8,7 @@ are never NULL in a healthy feed.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     IntegerType,
@@ -68,6 +69,24 @@ DISCOUNT_LINE = _schema(
     ("sale_date", D), ("store_id", S), ("till_no", I), ("receipt_no", I), ("line_no", I),
     ("event_name", S), ("amount", L))
 
+GIFT_PAYOUT = _schema(
+    ("customer_id", S), ("pay_date", D), ("store_id", S), ("event_no", S), ("gift_code", S))
+
+LOUNGE_VISIT = _schema(
+    ("seq_no", L), ("visit_date", D), ("customer_id", S), ("drinks", ArrayType(S)))
+
+TIER_PERK = _schema(
+    ("serial", L), ("customer_id", S), ("perk_date", D), ("kind", S), ("program", S), ("year", S),
+    ("round", S), ("grade", S), ("class", S), ("code", S), ("points", L), ("withdrawn", B))
+
+SERVICE_USE = _schema(
+    ("serial", L), ("store_id", S), ("customer_id", S), ("use_date", D), ("service_code", S),
+    ("is_member", B))
+
+PERK_CATALOG = _schema(
+    ("kind", S), ("store_id", S), ("program", S), ("year", S), ("round", S), ("grade", S),
+    ("class", S), ("code", S), ("name", S), ("gift_class", I), ("unit_cost", L))
+
 RFM_INPUT = _schema(("customer_id", S), ("r", I), ("f", L), ("m", L))
 
 SCHEMAS: dict[str, StructType] = {
@@ -82,6 +101,11 @@ SCHEMAS: dict[str, StructType] = {
     "allowance_use": ALLOWANCE_USE,
     "allowance_cancel": ALLOWANCE_CANCEL,
     "discount_line": DISCOUNT_LINE,
+    "gift_payout": GIFT_PAYOUT,
+    "lounge_visit": LOUNGE_VISIT,
+    "tier_perk": TIER_PERK,
+    "service_use": SERVICE_USE,
+    "perk_catalog": PERK_CATALOG,
 }
 
 REQUIRED: dict[str, tuple[str, ...]] = {

@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ("purchase_line", "customer_month", "store_item", "store", "campaign",
           "campaign_target", "campaign_response", "allowance_limit", "allowance_use",
-          "allowance_cancel", "discount_line")
+          "allowance_cancel", "discount_line", "gift_payout", "lounge_visit", "tier_perk",
+          "service_use", "perk_catalog")
 
 
 def data_root() -> Path:

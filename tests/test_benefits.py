@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from patronage.operators import benefits as bn
+from patronage.plans import benefits as reports
+
+from tests.support import scale_dir
 
 D = dt.date
 START, END = D(2022, 1, 1), D(2022, 12, 31)
@@ -16,23 +19,20 @@ def _cm(spark, grade="155201"):
 
 
 def test_lounge_one_row_per_day_costed_by_drinks(spark):
-    visits = spark.createDataFrame([(1, D(2022, 3, 5), "k"), (2, D(2022, 3, 5), "k")],
-                                   "seq_no long, date date, customer_id string")
-    orders = spark.createDataFrame([(1, D(2022, 3, 5), 1), (1, D(2022, 3, 5), 2),
-                                    (2, D(2022, 3, 5), 3)], "seq_no long, date date, menu_no int")
+    served = spark.createDataFrame([("k", D(2022, 3, 5), n) for n in (1, 2, 3)],
+                                   "customer_id string, date date, menu_no int")
     menu = spark.createDataFrame([(1, "americano"), (2, "latte"), (3, "tea")],
                                  "menu_no int, drink_name string")
-    out = bn.lounge_benefits(visits, orders, menu, _cm(spark), START, END).collect()
+    out = bn.lounge_benefits(served, menu, _cm(spark), START, END).collect()
     assert len(out) == 1
     assert (out[0].cost, out[0].note, out[0].category, out[0].tier) == (
         15000, "tea", "bar service", "VIP")
 
 
 def test_lounge_skips_non_premium(spark):
-    visits = spark.createDataFrame([(1, D(2022, 3, 5), "k")], "seq_no long, date date, customer_id string")
-    orders = spark.createDataFrame([(1, D(2022, 3, 5), 1)], "seq_no long, date date, menu_no int")
+    served = spark.createDataFrame([("k", D(2022, 3, 5), 1)], "customer_id string, date date, menu_no int")
     menu = spark.createDataFrame([(1, "tea")], "menu_no int, drink_name string")
-    assert bn.lounge_benefits(visits, orders, menu, _cm(spark, "300001"), START, END).count() == 0
+    assert bn.lounge_benefits(served, menu, _cm(spark, "300001"), START, END).count() == 0
 
 
 def test_discount_on_a_receipt_with_three_lines_is_one_row(spark):
@@ -85,3 +85,27 @@ def test_point_classes_without_mapping_keep_a_null_category(spark):
                                  "reward_code string")
     got = sorted((r.category or "") for r in bn.point_benefits(uses, cat, _cm(spark), START, END).collect())
     assert got == ["", "point discount", "premium service"]
+
+
+def test_ledger_holds_all_feeds_and_the_summary_rolls_it_up(spark):
+    root = scale_dir("sf0.001")
+    feeds = [reports.gift_benefits, reports.lounge_benefits, reports.point_benefits, reports.service_benefits,
+             reports.discount_benefits]
+    sizes = [f(spark, root).count() for f in feeds]
+    tier_gifts = reports.tier_gift_benefits(spark, root).drop("serial").distinct().count()
+    ledger = reports.benefit_ledger_report(spark, root).collect()
+    assert min(sizes) > 0 and tier_gifts > 0
+    assert len(ledger) == sum(sizes) + tier_gifts
+    groups = {}
+    for row in ledger:
+        groups.setdefault((row.tier, row.category), []).append(row)
+    want = {key: (len({r.customer_id for r in rows}), len(rows), sum(r.cost or 0 for r in rows))
+            for key, rows in groups.items()}
+    got = {(r.tier, r.category): (r.customers, r.benefits, r.cost or 0)
+           for r in reports.benefit_cost_summary(spark, root).collect()}
+    assert got == want
+
+
+def test_discounts_read_sales_once(spark):
+    plan = reports.discount_benefits(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sold_at") == 1

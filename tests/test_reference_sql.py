@@ -77,6 +77,11 @@ REPORTS = {
     "customer_daily_spend": sales.customer_daily_spend,
     "late_arrival_summary": sales.late_arrival_summary,
     "discount_benefits": benefits.discount_benefits,
+    "gift_benefits": benefits.gift_benefits,
+    "lounge_benefits": benefits.lounge_benefits,
+    "tier_gift_benefits": benefits.tier_gift_benefits,
+    "point_benefits": benefits.point_benefits,
+    "service_benefits": benefits.service_benefits,
     "customer_month_upsert": loads.customer_month_upsert,
     "export_csv_roundtrip": loads.export_csv_roundtrip,
 }
