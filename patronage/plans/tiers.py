@@ -93,13 +93,16 @@ def tier_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def retention_features(wh: Warehouse, before: dt.date = REGRADE_BEFORE,
                        after: dt.date = REGRADE_AFTER) -> DataFrame:
     """Premium customers at ``before`` with their purchases of the preceding year,
-    and whether they are still premium at ``after`` (no snapshot means not)."""
+    and whether they are still premium at ``after``.
+
+    Customers without a snapshot at ``after`` are left out: gaps are normal and don't mean a lost grade.
+    """
     year = (dt.date(before.year, 1, 1), dt.date(before.year, 12, 31))
     cm = wh.customer_month
     was = (cm.filter((F.col("month") == F.lit(before)) & is_premium("grade_code"))
            .select("customer_id").distinct())
-    kept = (cm.filter((F.col("month") == F.lit(after)) & is_premium("grade_code"))
-            .select("customer_id").distinct().withColumn("kept", F.lit(1.0)))
+    kept = (cm.filter(F.col("month") == F.lit(after)).groupBy("customer_id").agg(
+        F.max(F.when(is_premium("grade_code"), 1.0).otherwise(0.0)).alias("kept")))
     lines = distinct_lines(in_dates(wh.purchase_line, *year),
                            ["customer_id", "amount", "sale_date"]).join(was, "customer_id",
                                                                          "left_semi")
@@ -113,9 +116,9 @@ def retention_features(wh: Warehouse, before: dt.date = REGRADE_BEFORE,
         F.size(F.collect_set("store_id")).alias("stores"),
         F.size(F.collect_set(F.trunc("sale_date", "month"))).alias("months"),
         F.max("sale_date").alias("last_day"))
-    feats = (was.join(per, "customer_id", "left").join(kept, "customer_id", "left")
+    feats = (was.join(kept, "customer_id").join(per, "customer_id", "left")
              .select("customer_id",
-                     F.coalesce("kept", F.lit(0.0)).alias("kept"),
+                     "kept",
                      F.log1p(F.greatest(F.coalesce("spend", F.lit(0)), F.lit(0)).cast("double"))
                      .alias("log_spend"),
                      F.coalesce("days", F.lit(0)).cast("double").alias("days"),
@@ -135,7 +138,7 @@ def premium_retention_model(spark: SparkSession, root: str) -> DataFrame:
 
     Customers are split into training and held-out parts by a hash of their
     id (one in five held out), so the split is stable across runs. Returns
-    every premium customer with the label, the predicted probability of
+    every premium customer whose new grade is known, with the label, the predicted probability of
     keeping premium, the predicted class and whether it was held out.
     """
     feats = retention_features(Warehouse(spark, root))

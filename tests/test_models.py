@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from patronage.plans import rfm, tiers
+from patronage.sources.tables import Warehouse
 from tests.support import scale_dir
 
 
@@ -41,3 +42,11 @@ def test_predictions_follow_the_probabilities(spark):
     assert all(0.0 <= r.p_keep <= 1.0 for r in out)
     assert all(r.predicted == (1 if r.p_keep > 0.5 else 0) for r in out if abs(r.p_keep - 0.5) > 1e-9)
     assert {r.kept for r in out} <= {0, 1}
+
+
+def test_customers_without_a_later_snapshot_have_no_label(spark):
+    wh = Warehouse(spark, scale_dir("sf0.001"))
+    later = wh.customer_month.filter(F.col("month") == F.lit(tiers.REGRADE_AFTER)).select("customer_id")
+    labelled = tiers.retention_features(wh)
+    assert labelled.count() > 0
+    assert labelled.join(later, "customer_id", "left_anti").count() == 0
