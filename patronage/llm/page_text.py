@@ -2,7 +2,8 @@
 
 Templates are found by counting: the subtrees of each page's elements are hashed, the
 hashes counted per host, and subtrees that recur across many pages of the host are deleted.
-The article itself is never judged by its repetition, since pages may be copies of each other. Elements
+Pages may be copies of each other, so pages with equal text count once, and a subtree that holds an
+article is never deleted. Elements
 whose tag or class says that they are menus, notices, adverts, forms or comments go as well.
 """
 
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.staging import only, staged
+from patronage.llm.staging import only, split_rows, staged
 
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template iframe object svg canvas select button textarea title head "
@@ -60,14 +61,15 @@ def _is_around(tag: str, attributes: str, inside: bool) -> bool:
     return False
 
 
-def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]]:
-    """The text blocks of a page, and the hashes of its subtrees outside the article.
+def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
+    """The text blocks of a page.
 
-    Each block has its text, whether it is in the article, and the subtrees around it. Blocks of
-    elements that surround the article are left out. Elements left open end with their parents.
+    Each block has its text, whether it is in the article, and the hashes of the subtrees around it,
+    without those that hold an article. Blocks of menus, notices and the like are left out. Elements left
+    open end with their parents.
     """
     blocks: list[tuple[str, bool, list[int]]] = []
-    subtrees: list[int] = []
+    subtrees: list[int | None] = []  # None for those that hold an article
     stack: list[list] = []  # tag, start, around, in the article, number of the subtree
     words: list[str] = []
 
@@ -79,7 +81,7 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]
 
     def close(end: int) -> None:
         tag, start, _, _, number = stack.pop()
-        if number is not None:
+        if number is not None and subtrees[number] is not None:
             subtrees[number] = xxhash.xxh64_intdigest(source[start:end]) - 2**63
 
     at = 0
@@ -116,6 +118,10 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]
                 break
         inside = tag in _MAIN or (bool(stack) and stack[-1][3])
         around = (bool(stack) and stack[-1][2]) or _is_around(tag, m[4], inside)
+        if tag in _MAIN:
+            for element in stack:
+                if element[4] is not None:
+                    subtrees[element[4]] = None
         number = None
         if tag in BLOCKS and not inside and tag not in ("html", "body"):
             number = len(subtrees)
@@ -126,24 +132,26 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], list[int]
     flush()
     while stack:
         close(len(source))
-    return [(text, inside, [subtrees[n] for n in chain]) for text, inside, chain in blocks], subtrees
+    return [(text, inside, [subtrees[n] for n in chain if subtrees[n] is not None]) for text, inside, chain in blocks]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (page_id, url, html) to blocks and subtree hashes."""
+    """Rows (page_id, url, html) to blocks, the hashes of all subtrees with text, and a hash of the text."""
     block = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
     for batch in batches:
         for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-            blocks, subtrees = [], []
+            blocks, subtrees, contents = [], [], []
             for source in part["html"]:
-                found, hashes = read_page(source.as_py() or "")
+                found = read_page(source.as_py() or "")
+                subtrees.append(list({h for _, _, chain in found for h in chain}))
                 if any(inside for _, inside, _ in found):
                     found = [b for b in found if b[1]]
                 blocks.append([{"text": text, "around": chain} for text, _, chain in found])
-                subtrees.append(list(set(hashes)))
+                contents.append(xxhash.xxh64_intdigest("\n".join(b[0] for b in found)) - 2**63)
             yield pa.RecordBatch.from_arrays(
-                [part["page_id"], part["url"], pa.array(blocks, block), pa.array(subtrees, pa.list_(pa.int64()))],
-                names=["page_id", "url", "blocks", "subtrees"])
+                [part["page_id"], part["url"], pa.array(blocks, block), pa.array(subtrees, pa.list_(pa.int64())),
+                 pa.array(contents, pa.int64())],
+                names=["page_id", "url", "blocks", "subtrees", "content"])
 
 
 def host_of(url: Column) -> Column:
@@ -156,23 +164,25 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
 
     A subtree outside the article is part of the site's template if it recurs on at least ``least_pages`` pages and
     ``least_share`` of all pages of its host. Text blocks are joined by an empty line, each with its white space turned
-    into single spaces. NULL and empty pages give an empty text; repeated rows each count as a page; a URL without a host counts to
-    one common host.
+    into single spaces. NULL and empty pages give an empty text; pages of a host with equal text count as one page; a URL
+    without a host counts to one common host.
     """
     read = staged(only(pages, "page_id", "url", "html").mapInArrow(
-        _read, "page_id long, url string, blocks array<struct<text: string, around: array<long>>>, subtrees array<long>")
-        .withColumn("row", F.monotonically_increasing_id()).withColumn("host", host_of(F.col("url"))), "pages")
-    sizes = read.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = (read.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
-              .agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
-    template = counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "subtree")
-    open_blocks = F.exists("blocks", lambda b: F.size(b["around"]) > 0)
-    deleted = (read.where(open_blocks).select("row", "host", F.explode("subtrees").alias("subtree"))
-               .join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("deleted")))
-    text = F.array_join(F.transform(F.col("kept"), lambda b: b["text"]), "\n\n")
-    judged = read.where(open_blocks).join(deleted, "row", "left").withColumn("kept", F.when(
+        _read, "page_id long, url string, blocks array<struct<text: string, around: array<long>>>, subtrees array<long>, "
+        "content long")
+        .withColumn("row", F.monotonically_increasing_id()).withColumn("host", F.xxhash64(host_of(F.col("url")))), "pages")
+    sizes = read.groupBy("host").agg(F.count_distinct("content").alias("pages"))
+    counts = (read.select("host", "content", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
+              .agg(F.count_distinct("content").alias("n")).where(F.col("n") >= least_pages))
+    template = staged(counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages"))
+                      .select("host", "subtree"), "template")
+    around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
+    deleted = staged(read.select("row", "host", F.explode(around).alias("subtree")).join(template, ["host", "subtree"])
+                     .groupBy("row").agg(F.collect_list("subtree").alias("deleted")), "deleted")
+    # Only pages that may lose something are shuffled.
+    judged, plain = split_rows(read, deleted, "row")
+    judged = judged.join(deleted, "row", "left").withColumn("blocks", F.when(
         F.col("deleted").isNull(), F.col("blocks")).otherwise(F.filter(
             "blocks", lambda b: ~F.arrays_overlap(b["around"], F.col("deleted")))))
-    plain = read.where(~open_blocks).withColumn("kept", F.col("blocks"))
-    return (plain.select("page_id", "url", text.alias("text"))
-            .unionByName(judged.select("page_id", "url", text.alias("text"))))
+    text = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n\n").alias("text")
+    return plain.select("page_id", "url", text).unionByName(judged.select("page_id", "url", text))

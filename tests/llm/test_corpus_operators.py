@@ -191,6 +191,19 @@ def test_page_text(spark):
     assert got == {i: f"Story {i} & more text" for i in range(8)} | {90: "", 91: "", 92: "A <b>\n\nx yz\n\nw"}
 
 
+def page_texts(spark, sources):
+    """The texts of made-up pages of one host."""
+    pages = [(i, f"http://site.example/{i}", source) for i, source in enumerate(sources)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_copied_pages_keep_their_text(spark):
+    article = "<div id=page><div>Daily paper</div><article><h1>Copied</h1><p>The same story</p></article></div>"
+    assert page_texts(spark, [article] * 8) == ["Copied\n\nThe same story"] * 8
+    assert page_texts(spark, ["<div><p>No article element</p></div>"] * 8) == ["No article element"] * 8
+
+
 def test_classifier_separates_held_out_texts(spark, rows):
     rnd = random.Random(1)
     good = [(i, " ".join(rnd.choices(words_of(rows[i % 50][1]), k=120))) for i in range(600)]
