@@ -4,7 +4,9 @@ Templates are found by counting: the subtrees of each page's elements are hashed
 hashes counted per host, and subtrees that recur across many pages of the host are deleted.
 Pages may be copies of each other, so pages with equal text count once, and a subtree that holds an
 article is never deleted. Elements
-whose tag or class says that they are menus, notices, adverts, forms or comments go as well.
+whose tag or class says that they are menus, notices, adverts, forms or comments go as well. Adverts and comments
+differ from page to page, so counting can't confirm them; but names don't count for
+what holds the article, for headings and paragraphs, or where they would take all text of an article.
 """
 
 from __future__ import annotations
@@ -24,12 +26,13 @@ from patronage.llm.staging import only, split_rows, staged
 HIDDEN = frozenset("script style noscript template iframe object svg canvas select button textarea title head "
                    "audio video map math datalist".split())
 # Elements around the article, by tag, role or class.
-AROUND = frozenset("nav footer aside form menu dialog".split())
+AROUND = frozenset("nav footer aside menu dialog".split())
 AROUND_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
+# Names such as has-sidebar tell of a layout, not of the element itself.
 AROUND_CLASS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|"
     r"sidebar|side-?bar|widget|menu|nav(?:bar|igation)?|breadcrumbs?|footer|masthead|site-?header|comments?|disqus|"
-    r"respond|replies|share|sharing|social|newsletter|subscribe|signup|login|related|recommend\w*|pagination|pager|"
+    r"respond|replies|share|sharing|social|newsletter|subscribe|signup|login|related(?![_-]works?\b)|recommend\w*|pagination|pager|"
     r"toolbar|skip-?link)(?:$|[\s_\d-])", re.I)
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 "
                    "h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul "
@@ -40,6 +43,8 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = frozenset("article aside body div footer form header html main nav ol section table td th ul".split())
 _MAIN = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p"}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -48,15 +53,31 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]
 
 
 def _is_around(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element is no part of the article by its tag, its role or as it is hidden."""
     if tag in HIDDEN or tag in AROUND or (tag == "header" and not inside):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in AROUND_ROLES):
             return True
-        if (name == "role" and value.lower() in AROUND_ROLES) or (name in ("class", "id") and AROUND_CLASS.search(value)):
+    return False
+
+
+def _is_named(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's name says that it is no part of the article.
+
+    Sections of an article often have their heading as id, so an id of several words says nothing there.
+    """
+    if tag == "form":
+        return True
+    if not attributes or tag in _PROSE or tag in ("html", "body", "article", "main"):
+        return False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name in ("class", "id") and AROUND_CLASS.search(value) and not (
+                name == "id" and inside and tag == "section" and re.search("[_-]", value)):
             return True
     return False
 
@@ -68,19 +89,20 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
     without those that hold an article. Blocks of menus, notices and the like are left out. Elements left
     open end with their parents.
     """
-    blocks: list[tuple[str, bool, list[int]]] = []
+    blocks: list[tuple[str, bool, list[list]]] = []
     subtrees: list[int | None] = []  # None for those that hold an article
-    stack: list[list] = []  # tag, start, around, in the article, number of the subtree
+    stack: list[list] = []  # tag, start, around, in the article, number of the subtree, named as no part of the article
+    articles = 0
     words: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            blocks.append((text, bool(stack) and stack[-1][3], [e[4] for e in stack if e[4] is not None]))
+            blocks.append((text, bool(stack) and stack[-1][3], list(stack)))
 
     def close(end: int) -> None:
-        tag, start, _, _, number = stack.pop()
+        tag, start, _, _, number, _ = stack.pop()
         if number is not None and subtrees[number] is not None:
             subtrees[number] = xxhash.xxh64_intdigest(source[start:end]) - 2**63
 
@@ -122,17 +144,27 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
             for element in stack:
                 if element[4] is not None:
                     subtrees[element[4]] = None
+        # Later articles may be comments or teasers, which the names around them tell.
+        if tag in ("main", "h1") or (tag == "article" and not articles):
+            for element in stack:
+                element[5] = False
+        articles += tag == "article" and not around
+        named = _is_named(tag, m[4], inside) and not any(e[0] in _PROSE for e in stack)
         number = None
         if tag in BLOCKS and not inside and tag not in ("html", "body"):
             number = len(subtrees)
             subtrees.append(0)
-        stack.append([tag, m.start(), around, inside, number])
+        stack.append([tag, m.start(), around, inside, number, named])
     if at < len(source) and not (stack and stack[-1][2]):
         words.append(source[at:])
     flush()
     while stack:
         close(len(source))
-    return [(text, inside, [subtrees[n] for n in chain if subtrees[n] is not None]) for text, inside, chain in blocks]
+    kept = [b for b in blocks if not any(e[5] for e in b[2])]
+    if any(b[1] for b in blocks) and not any(b[1] and not any(e[0] in _HEADINGS for e in b[2]) for b in kept):
+        kept = [b for b in blocks if b[1] or not any(e[5] for e in b[2])]
+    return [(text, inside, [subtrees[e[4]] for e in elements if e[4] is not None and subtrees[e[4]] is not None])
+            for text, inside, elements in kept]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -204,6 +204,20 @@ def test_copied_pages_keep_their_text(spark):
     assert page_texts(spark, ["<div><p>No article element</p></div>"] * 8) == ["No article element"] * 8
 
 
+def test_names_do_not_remove_the_article():
+    def read(source):
+        return [text for text, _, _ in page_text.read_page(source)]
+
+    story = "<h1>Title</h1><p>Story</p>"
+    for wrapper in ("content has-sidebar", "page social"):
+        assert read(f"<div class='{wrapper}'><article>{story}</article></div>") == ["Title", "Story"]
+        assert read(f"<article><h1>Title</h1><div class='{wrapper}'><p>Story</p></div></article>") == ["Title", "Story"]
+    assert read("<article><p>Story</p><section id='related-work'><h2 id='related-work'>Related work</h2><p class='notice'>"
+                "See <a class='share'>this</a></p></section></article>") == ["Story", "Related work", "See this"]
+    assert read(f"<article>{story}<div class='share'>Share</div></article><div id='comments'><article><p>Me too</p></article></div>"
+                ) == ["Title", "Story"]
+
+
 def test_classifier_separates_held_out_texts(spark, rows):
     rnd = random.Random(1)
     good = [(i, " ".join(rnd.choices(words_of(rows[i % 50][1]), k=120))) for i in range(600)]
