@@ -43,6 +43,12 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = frozenset("article aside body div footer form header html main nav ol section table td th ul".split())
 _MAIN = frozenset(("article", "main"))
+# In an article, a notice of the site is on this share of its pages at least, and recurs on so many hosts at most. Other
+# recurring lines, such as licenses and set phrases, are text.
+SITE_WIDE = 0.5
+NOTICE_HOSTS = 5
+# Elements in an article that may be a notice of the site. Headings, list items and cells may recur in different articles.
+_NOTICES = frozenset("address aside blockquote details div dl fieldset figure footer form header ol p pre section table ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"p"}
 
@@ -86,7 +92,7 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
     """The text blocks of a page.
 
     Each block has its text, whether it is in the article, and the hashes of the subtrees around it,
-    without those that hold an article. Blocks of menus, notices and the like are left out. Elements left
+    without those that hold an article; the hashes are odd in the article and even outside. Blocks of menus, notices and the like are left out. Elements left
     open end with their parents.
     """
     blocks: list[tuple[str, bool, list[list]]] = []
@@ -102,9 +108,9 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
             blocks.append((text, bool(stack) and stack[-1][3], list(stack)))
 
     def close(end: int) -> None:
-        tag, start, _, _, number, _ = stack.pop()
+        tag, start, _, inside, number, _ = stack.pop()
         if number is not None and subtrees[number] is not None:
-            subtrees[number] = xxhash.xxh64_intdigest(source[start:end]) - 2**63
+            subtrees[number] = (xxhash.xxh64_intdigest(source[start:end]) - 2**63) & ~1 | inside
 
     at = 0
     for m in _TOKEN.finditer(source):
@@ -151,7 +157,7 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
         articles += tag == "article" and not around
         named = _is_named(tag, m[4], inside) and not any(e[0] in _PROSE for e in stack)
         number = None
-        if tag in BLOCKS and not inside and tag not in ("html", "body"):
+        if tag in (_NOTICES if inside else BLOCKS) and tag not in ("html", "body"):
             number = len(subtrees)
             subtrees.append(0)
         stack.append([tag, m.start(), around, inside, number, named])
@@ -169,16 +175,16 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (page_id, url, html) to blocks, the hashes of all subtrees with text, and a hash of the text."""
-    block = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+    block = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.bool_()), ("around", pa.list_(pa.int64()))]))
     for batch in batches:
         for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
             blocks, subtrees, contents = [], [], []
             for source in part["html"]:
                 found = read_page(source.as_py() or "")
                 subtrees.append(list({h for _, _, chain in found for h in chain}))
-                if any(inside for _, inside, _ in found):
+                if 2 * sum(len(b[0]) for b in found if b[1]) >= sum(len(b[0]) for b in found):
                     found = [b for b in found if b[1]]
-                blocks.append([{"text": text, "around": chain} for text, _, chain in found])
+                blocks.append([{"text": text, "inside": inside, "around": chain} for text, inside, chain in found])
                 contents.append(xxhash.xxh64_intdigest("\n".join(b[0] for b in found)) - 2**63)
             yield pa.RecordBatch.from_arrays(
                 [part["page_id"], part["url"], pa.array(blocks, block), pa.array(subtrees, pa.list_(pa.int64())),
@@ -191,30 +197,56 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _without(blocks: Column, deleted: Column) -> Column:
+    """The blocks outside the ``deleted`` subtrees.
+
+    If more than three quarters of an article's blocks recur, its pages are copies with small changes, and it stays whole.
+    """
+    inside = F.filter(blocks, lambda b: b["inside"])
+    recurring = F.filter(inside, lambda b: F.arrays_overlap(b["around"], deleted))
+    return F.when(4 * F.size(recurring) > 3 * F.size(inside), F.filter(
+        blocks, lambda b: b["inside"] | ~F.arrays_overlap(b["around"], deleted))
+    ).otherwise(F.filter(blocks, lambda b: ~F.arrays_overlap(b["around"], deleted)))
+
+
+def _main_text(blocks: Column) -> Column:
+    """The text of the article, or of all blocks if most of it is outside, as where articles are teasers."""
+    def length(of: Column) -> Column:
+        return F.aggregate(of, F.lit(0), lambda total, b: total + F.length(b["text"]))
+
+    inside = F.filter(blocks, lambda b: b["inside"])
+    main = F.when(F.exists(blocks, lambda b: ~b["inside"]) & (2 * length(inside) < length(blocks)), blocks).otherwise(inside)
+    return F.array_join(F.transform(main, lambda b: b["text"]), "\n\n")
+
+
 def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html): page_id, url, text.
 
-    A subtree outside the article is part of the site's template if it recurs on at least ``least_pages`` pages and
-    ``least_share`` of all pages of its host. Text blocks are joined by an empty line, each with its white space turned
+    A subtree is part of the site's template if it recurs on at least ``least_pages`` pages and
+    ``least_share`` of all pages of its host; in an article, also by ``SITE_WIDE`` and ``NOTICE_HOSTS``. Text blocks are joined by an empty line, each with its white space turned
     into single spaces. NULL and empty pages give an empty text; pages of a host with equal text count as one page; a URL
     without a host counts to one common host.
     """
     read = staged(only(pages, "page_id", "url", "html").mapInArrow(
-        _read, "page_id long, url string, blocks array<struct<text: string, around: array<long>>>, subtrees array<long>, "
+        _read, "page_id long, url string, blocks array<struct<text: string, inside: boolean, around: array<long>>>, subtrees array<long>, "
         "content long")
         .withColumn("row", F.monotonically_increasing_id()).withColumn("host", F.xxhash64(host_of(F.col("url")))), "pages")
     sizes = read.groupBy("host").agg(F.count_distinct("content").alias("pages"))
     counts = (read.select("host", "content", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
               .agg(F.count_distinct("content").alias("n")).where(F.col("n") >= least_pages))
-    template = staged(counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages"))
-                      .select("host", "subtree"), "template")
+    counts = staged(counts, "recurring")
+    hosts = counts.groupBy("subtree").agg(F.count("*").alias("hosts"))
+    in_article = F.col("subtree").bitwiseAND(F.lit(1)) == 1
+    template = staged(counts.join(sizes, "host").join(hosts, "subtree").where(
+        (F.col("n") >= least_share * F.col("pages"))
+        & (~in_article | ((F.col("n") >= SITE_WIDE * F.col("pages")) & (F.col("hosts") <= NOTICE_HOSTS))))
+        .select("host", "subtree"), "template")
     around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
     deleted = staged(read.select("row", "host", F.explode(around).alias("subtree")).join(template, ["host", "subtree"])
                      .groupBy("row").agg(F.collect_list("subtree").alias("deleted")), "deleted")
     # Only pages that may lose something are shuffled.
     judged, plain = split_rows(read, deleted, "row")
     judged = judged.join(deleted, "row", "left").withColumn("blocks", F.when(
-        F.col("deleted").isNull(), F.col("blocks")).otherwise(F.filter(
-            "blocks", lambda b: ~F.arrays_overlap(b["around"], F.col("deleted")))))
-    text = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n\n").alias("text")
+        F.col("deleted").isNull(), F.col("blocks")).otherwise(_without(F.col("blocks"), F.col("deleted"))))
+    text = _main_text(F.col("blocks")).alias("text")
     return plain.select("page_id", "url", text).unionByName(judged.select("page_id", "url", text))

@@ -204,6 +204,18 @@ def test_copied_pages_keep_their_text(spark):
     assert page_texts(spark, ["<div><p>No article element</p></div>"] * 8) == ["No article element"] * 8
 
 
+def test_notices_in_articles_and_text_around_teasers(spark):
+    notice = "<div><p>Read our paper every day</p></div>"
+    assert page_texts(spark, [f"<article><h2>Story</h2><p>Number {i}</p>{notice}</article>" for i in range(8)]) == [
+        f"Story\n\nNumber {i}" for i in range(8)]
+    teaser = "<p>The main text of page {} is here</p><article><p>Teaser {}</p></article>"
+    assert page_texts(spark, [notice + teaser.format(i, i) for i in range(8)]) == [
+        f"The main text of page {i} is here\n\nTeaser {i}" for i in range(8)]
+    copied = "".join(f"<p>Paragraph {k}</p>" for k in range(9))
+    assert page_texts(spark, [f"<article>{copied}<p>Seen {i} times</p></article>" for i in range(8)]) == [
+        "\n\n".join([f"Paragraph {k}" for k in range(9)] + [f"Seen {i} times"]) for i in range(8)]
+
+
 def test_names_do_not_remove_the_article():
     def read(source):
         return [text for text, _, _ in page_text.read_page(source)]
