@@ -22,7 +22,7 @@ HEX = r"[0-9a-f]{24,}"
 LEAST_ASSIGNED = 6
 
 # Weak parts: a bare key of 40 characters, an account name and the address of a service.
-KEY = r"(?<![A-Za-z0-9/+=_-])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])"
+KEY = r"(?<![A-Za-z0-9/+_-])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])"
 ACCOUNT = r"(?i)\b(?:user(?:name)?|login|account|client_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,}"
 ENDPOINT = r"(?i)\b(?:https?|s3|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+"
 

@@ -122,6 +122,17 @@ def test_secrets_and_linked_parts(spark):
     assert spans[6] == [("access", "AKIA" + "X" * 16)]
 
 
+def linked_parts(spark, text):
+    got = secret_scan.scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    return [(secret_scan.KINDS[s.order], text[s.start:s.end]) for s in got.spans]
+
+
+def test_key_right_after_its_name(spark):
+    # Made-up credentials; none of them is real.
+    access, key = "AKIA" + "A1B2" * 4, "Zx9" + "aB3/" * 9 + "Q"
+    assert linked_parts(spark, f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n") == [("access", access), ("key", key)]
+
+
 def test_quality_counts(docs, rows):
     got = quality_rules.rate_texts(docs).select("doc_id", "quality.*", "row").collect()
     assert len(got) == len(rows)
