@@ -3,7 +3,7 @@
 Some findings are certain by their form: assigned passwords and tokens, access identifiers and
 long hexadecimal keys. Other parts say little alone: a bare 40-character key, an account name, the address of a service.
 These weak candidates are reported only where parts that complete them lie within reach in the same text.
-The search for complements is an interval join: parts meet in steps of the reach, so it
+The search for complements is an interval join: parts meet in all steps of the reach that they touch, so it
 never pairs all parts of a long text. All work is done by Spark's own functions.
 """
 
@@ -75,12 +75,13 @@ def _completed(found: DataFrame, reach: int) -> DataFrame:
     """The weak spans with a complement within ``reach`` code points: (row, linked)."""
     parts = found.where(F.size("weak") > 0).select("row", F.explode("base").alias("part")).select(
         "row", F.col("part.order").alias("role"), F.col("part.start").alias("part_start"),
-        F.col("part.end").alias("part_end"), F.floor(F.col("part.start") / reach).alias("step"))
+        F.col("part.end").alias("part_end"), F.explode(F.sequence(
+            F.floor(F.col("part.start") / reach), F.floor(F.col("part.end") / reach))).alias("step"))
     needs = F.create_map(*[x for weak, roles in COMPLEMENTS.items() for x in (
         F.lit(KINDS.index(weak)), F.array(*[F.lit(KINDS.index(r)) for r in roles]))])
     weak = found.select("row", F.explode("weak").alias("span")).select(
         "row", "span", F.explode(needs[F.col("span.order")]).alias("role"))
-    steps = F.sequence(F.floor((F.col("span.start") - 2 * reach) / reach),
+    steps = F.sequence(F.floor((F.col("span.start") - reach) / reach),
                        F.floor((F.col("span.end") + reach) / reach))
     near = weak.withColumn("step", F.explode(steps)).alias("w").join(
         parts.alias("p"), (F.col("w.row") == F.col("p.row")) & (F.col("w.role") == F.col("p.role"))

@@ -133,6 +133,12 @@ def test_key_right_after_its_name(spark):
     assert linked_parts(spark, f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n") == [("access", access), ("key", key)]
 
 
+def test_account_after_a_long_token(spark):
+    # A made-up token and account name.
+    token = "token=" + "aZ." * 700
+    assert linked_parts(spark, f"{token} username: somebody") == [("assign", token), ("account", "username: somebody")]
+
+
 def test_quality_counts(docs, rows):
     got = quality_rules.rate_texts(docs).select("doc_id", "quality.*", "row").collect()
     assert len(got) == len(rows)
