@@ -25,6 +25,11 @@ STOP_WORDS: tuple[str, ...] = (
     "el", "los", "las", "y", "en", "por", "con", "para", "una", "se", "del")
 
 
+# Languages of the stop words, and letters that none of them has.
+STOP_WORD_LANGUAGES: tuple[str, ...] = ("en", "de", "fr", "es")
+OTHER_LETTERS = r"[\p{L}&&[^A-Za-z\u00AA\u00B5\u00BA\u00C0-\u00FF\u0152\u0153\u0178\u1E9E]]"
+LEAST_OTHER_LETTERS = 0.01
+
 COUNTS: tuple[str, ...] = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
                            "n_repeat_words", "n_stop_words")
 
@@ -120,8 +125,26 @@ def ratios(measures: dict[str, Column]) -> dict[str, Column]:
     }
 
 
-def failed_rules(measures: dict[str, Column], rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
-    """Names of the rules that a text breaks, in the table's order."""
+def has_stop_words(text: Column, language: Column | None = None) -> Column:
+    """Whether a text may be in a language of the stop words.
+
+    The language code decides; without one, the share of letters that these languages don't have.
+    """
+    text = F.coalesce(text, F.lit(""))
+    others = F.length(text) - F.length(F.regexp_replace(text, OTHER_LETTERS, ""))
+    by_letters = others <= LEAST_OTHER_LETTERS * F.length(text)
+    if language is None:
+        return by_letters
+    code = F.regexp_extract(F.lower(language), "^([a-z]{2})(?:[_-].*)?$", 1)
+    return F.when(code != "", code.isin(*STOP_WORD_LANGUAGES)).otherwise(by_letters)
+
+
+def failed_rules(measures: dict[str, Column], rules: Sequence[Rule] = DEFAULT_RULES,
+                 stop_words_apply: Column | None = None) -> Column:
+    """Names of the rules that a text breaks, in the table's order.
+
+    The rule for stop words holds only where ``stop_words_apply`` is true, or everywhere without it.
+    """
     known = ratios(measures)
     checks = []
     for rule in rules:
@@ -130,6 +153,8 @@ def failed_rules(measures: dict[str, Column], rules: Sequence[Rule] = DEFAULT_RU
             broken = broken | (value < rule.least)
         if rule.most is not None:
             broken = broken | (value > rule.most)
+        if rule.ratio == "stop_word_share" and stop_words_apply is not None:
+            broken = broken & stop_words_apply
         checks.append(F.when(broken, F.lit(rule.ratio)))
     return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
 
@@ -142,14 +167,16 @@ def rate_texts(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str
     ``base_failed`` marks texts of fewer than ``least_words`` words or with more
     than ``most_repeated_percent`` of them in repeated 3-word windows; ``kept`` is
     true for the others if they break no rule. NULL and empty texts have no
-    words and fail. Equal rows get equal verdicts; other columns stay as they
+    words and fail. The stop-word rule is left out for languages without listed stop words, which the
+    column ``lang`` tells if there is one, or else the letters. Equal rows get equal verdicts; other columns stay as they
     are, and a column named ``into`` is replaced.
     """
     df, counts = with_measures(docs, F.col(f"`{text}`"))
     df, counts = _with(df, F.struct(*[c.alias(name) for name, c in counts.items()]))
     failed = ((counts["n_words"] < least_words)
               | (100 * counts["n_repeat_words"] > most_repeated_percent * counts["n_words"]))
-    broken = failed_rules(counts, rules)
+    df, apply = _with(df, has_stop_words(F.col(f"`{text}`"), F.col("lang") if "lang" in docs.columns else None))
+    broken = failed_rules(counts, rules, apply)
     verdict = F.struct(
         *[counts[c].alias(c) for c in COUNTS], failed.alias("base_failed"),
         broken.alias("failed_rules"), (~failed & (F.size(broken) == 0)).alias("kept"))

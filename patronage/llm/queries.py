@@ -23,7 +23,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per document: text counts, the basic checks and the verdict of the quality rules."""
-    rated = quality_rules.rate_texts(_table(spark, root, "documents").select("doc_id", "text"))
+    rated = quality_rules.rate_texts(_table(spark, root, "documents").select("doc_id", "text", "lang"))
     return rated.select(
         "doc_id", *[F.col(f"quality.{c}").alias(c) for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -156,6 +156,16 @@ def test_quality_counts(docs, rows):
     assert quality_rules.keep_good_texts(docs).count() == sum(r.kept for r in got)
 
 
+def test_stop_words_are_asked_only_of_listed_languages(spark):
+    polish = "Wczoraj wieczorem zażółcona gęś poszła nad jezioro, gdzie spotkała łabędzia, żurawia oraz małą kaczkę. "
+    russian = "Вчера вечером старый рыбак вышел из дома и медленно пошёл вдоль берега реки. "
+    malay = "Nelayan tua itu keluar rumah kemarin malam lalu berjalan pelan menyusuri tepi sungai. "
+    junk = "qwer asdf zxcv uiop hjkl bnmt "
+    texts = [(1, polish, None), (2, russian, None), (3, malay, "ms"), (4, junk, None), (5, junk, "en")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.rate_texts(docs, least_words=5).where("quality.kept").collect()} == {1, 2, 3}
+
+
 def test_mix_meets_targets(docs, rows):
     drawn = source_mixing.draw_mix(docs).select("doc_id", "source", "mix.*").collect()
     assert len(drawn) == len(rows)
