@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import decontamination, near_duplicates, quality_rules, sharding, source_mixing
-from patronage.llm.staging import split_rows, staged, text_key
+from patronage.llm.staging import NO_ID, split_rows, staged, text_key
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -31,14 +31,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates.
 
-    Of repeated rows one stays. Rows without an id stay, as no group can name them.
+    Rows are told apart by numbers of their own, as ids may be missing or shared by different texts. Of repeated rows
+    one stays; a row without an id stays only if no row of its group has one. Rows without words are in no group and stay.
     """
-    groups = staged(near_duplicates.near_duplicates(docs), "groups")
-    rest = _without(docs, groups.where("not kept and doc_id is not null"))
-    repeated = staged(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    near, others = split_rows(rest, repeated, "doc_id")
-    return others.unionByName(near.where("doc_id is not null").dropDuplicates(["doc_id"])).unionByName(
-        near.where("doc_id is null"))
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = staged(groups.select(F.col("doc_id").alias("_row"), "component_id")
+                     .join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    gone = staged(members.select("_row").join(kept, "_row", "left_anti"), "duplicates")
+    near, rest = split_rows(rows, gone, "_row")
+    return rest.unionByName(near.join(gone, "_row", "left_anti")).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

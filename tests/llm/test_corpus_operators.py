@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from patronage.llm import (decontamination, near_duplicates, page_text, quality_model, quality_rules,
                            repeated_passages, secret_scan, sharding, source_mixing, training_order)
 
@@ -72,6 +73,15 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows, size):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id, r.kept) for r in got) == sorted(expected)
 
 
+def test_one_row_of_every_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    docs = spark.createDataFrame([(1, one), (1, two), (2, two), (5, one), (5, one)] + [(None, three)] * 6 + [(None, one)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.where("doc_id = 1").collect() + docs.where(
+        "doc_id is null").limit(1).collect())
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
     monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
