@@ -71,28 +71,34 @@ class ItemIndex:
 
 
 def _item_sets(size: int):
+    """Items to their shingles, and the words in each: fewer than ``size`` if the item is shorter."""
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(pc.utf8_lower(batch["text"]), size))
+            texts = pc.utf8_lower(batch["text"])
+            sets = list(shingle_sets(texts, size))
+            words = [np.diff(find_words(data, offsets).bounds) for _, _, data, offsets in text_blocks(texts)]
+            run = np.minimum(np.concatenate([*words, np.empty(0, np.int64)]), size)
             yield pa.RecordBatch.from_arrays(
                 [batch["item_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["item_id", "n_shingles", "shingles"])
+                 pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(run, pa.int64())],
+                names=["item_id", "n_shingles", "shingles", "run"])
     return load
 
 
-def _search(index, size: int):
+def _search(indexes):
+    """Search texts by an index for each length of shingles."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
         for batch in batches:
             rows, ids, totals, founds = [], [], [], []
             for first, _, data, offsets in text_blocks(pc.utf8_lower(batch["text"])):
-                hashes, bounds = shingle_hashes(find_words(data, offsets), size)
-                for text, item, found in items.search(hashes, bounds):
-                    rows.append(first + text)
-                    ids.append(items.items[item][0])
-                    totals.append(len(items.items[item][1]))
-                    founds.append(found)
+                words = find_words(data, offsets)
+                for size, items in indexes.value.items():
+                    hashes, bounds = shingle_hashes(words, size)
+                    for text, item, found in items.search(hashes, bounds):
+                        rows.append(first + text)
+                        ids.append(items.items[item][0])
+                        totals.append(len(items.items[item][1]))
+                        founds.append(found)
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(at), batch["text_key"].take(at), pa.array(ids, pa.int64()),
@@ -107,14 +113,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percen
     A document contains an item when it holds at least ``percent`` of the item's distinct shingles, in upper or
     lower case. Returns doc_id, text_key, item_id, n_shingles (of the item) and n_found, a row per
     pair, also for repeated rows. NULL, empty and blank texts contain nothing and are in nothing. An item shorter than a shingle is
-    found only where it is a document's whole text.
+    found wherever its words follow each other.
 
     Items are searched in blocks of at most ``BLOCK_SHINGLES`` shingles; each block is sent to the executors and takes
     one pass over the documents, so memory stays bounded for any number of items.
     """
     spark = docs.sparkSession
     sets = staged(only(items, "item_id", "text").withColumn("item_id", F.col("item_id").cast("long"))
-                  .mapInArrow(_item_sets(shingle_words), "item_id long, n_shingles long, shingles binary")
+                  .mapInArrow(_item_sets(shingle_words), "item_id long, n_shingles long, shingles binary, run long")
                   .where("n_shingles > 0"), "items")
     chunks = sets.withColumn("chunk", F.spark_partition_id())
     through = Window.partitionBy("chunk").orderBy("n_shingles", "item_id").rowsBetween(
@@ -126,7 +132,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percen
     found = spark.createDataFrame([], schema)
     for b in blocks.select("chunk", "block").distinct().orderBy("chunk", "block").collect():
         rows = blocks.where((F.col("chunk") == b["chunk"]) & (F.col("block") == b["block"])).collect()
-        index = ItemIndex([(r["item_id"], np.frombuffer(r["shingles"], np.uint64)) for r in rows], percent)
+        indexes = {run: ItemIndex([(r["item_id"], np.frombuffer(r["shingles"], np.uint64)) for r in rows if r["run"] == run],
+                                  percent) for run in sorted({r["run"] for r in rows})}
         found = found.unionByName(texts.mapInArrow(
-            _search(spark.sparkContext.broadcast(index), shingle_words), schema))
+            _search(spark.sparkContext.broadcast(indexes)), schema))
     return found

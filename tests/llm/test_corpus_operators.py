@@ -119,6 +119,14 @@ def test_leaks_are_all_found_and_nothing_else(spark, docs, rows):
     assert sorted((str(r.doc_id), r.item_id) for r in found) == sorted(expected) and expected
 
 
+def test_short_items_are_found_in_longer_texts(spark):
+    docs = spark.createDataFrame([(1, "They say that Paris is nice in the spring"), (2, "paris is"), (3, "is nice Paris")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris is nice"), (2, "Paris"), (3, "paris is")], "item_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 2)]
+
+
 def test_secrets_and_linked_parts(spark):
     # Made-up credentials; none of them is real.
     key = "Zx9" + "aB3/" * 9 + "Q"
