@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import (decontamination, near_duplicates, page_text, quality_model,
+from patronage.llm import (decontamination, near_duplicates, page_text, piece_encoding, quality_model,
                            quality_rules, repeated_passages, secret_scan, sharding, source_mixing,
                            training_order)
 
@@ -95,3 +95,16 @@ def main_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     return page_text.extract_text(_table(spark, root, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded as pieces and decoded again: the number of ids, and digests of ids and text.
+
+    The model is the file ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
+    """
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    encoded = piece_encoding.encode_texts(_table(spark, root, "documents"), model)
+    return piece_encoding.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
