@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN = " ⁇ "
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 200_000
 
 codecs.register_error("each-byte", lambda error: ("�", error.start + 1))
 
@@ -71,6 +71,7 @@ class PieceEncoder:
         crossing = any("\n" in p or SPACE in p.lstrip(SPACE) for p in self._ids)
         self._parts = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self._encoded: dict[str, bytes] = {}
+        self._seldom: dict[str, bytes] = {}
         self._apart: dict[tuple[str, str], bool] = {}
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
@@ -141,7 +142,15 @@ class PieceEncoder:
         return found
 
     def _part_ids(self, part: str) -> bytes:
-        """The ids of one part of a text as 32-bit numbers."""
+        """The ids of one part of a text as 32-bit numbers.
+
+        Once ``MAX_REMEMBERED`` parts are known, those that don't recur are forgotten.
+        """
+        if len(self._encoded) >= MAX_REMEMBERED:
+            self._encoded, self._seldom = {}, self._encoded
+        if part in self._seldom:
+            self._encoded[part] = self._seldom[part]
+            return self._encoded[part]
         pieces, known = self._pieces(part), self._ids
         try:
             ids = [known[piece] for piece in pieces]
@@ -150,16 +159,13 @@ class PieceEncoder:
                 [known[piece]] if piece in known else [self._bytes[b] for b in piece.encode()])]
         packed = array("i", ids).tobytes()
         if len(part) < 100:
-            if len(self._encoded) >= MAX_REMEMBERED:
-                self._encoded.clear()
             self._encoded[part] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, with the end id last."""
-        known = self._encoded
         spaced = SPACE + text.replace(" ", SPACE) if text else ""
-        packed = [known.get(part) or self._part_ids(part) for part in self._parts.findall(spaced)]
+        packed = [self._encoded.get(part) or self._part_ids(part) for part in self._parts.findall(spaced)]
         packed.append(np.int32(self.end).tobytes())
         return np.frombuffer(b"".join(packed), dtype=np.int32)
 
