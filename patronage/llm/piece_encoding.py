@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN = " ⁇ "
 MAX_REMEMBERED = 200_000
+SLICE_ROWS = 200
 
 codecs.register_error("each-byte", lambda error: ("�", error.start + 1))
 
 
 class PieceEncoder:
-    """Encodes and decodes texts with one model, as the sentencepiece library does.
+    """Encodes texts with one model, as the sentencepiece library does.
 
     The model must be of type BPE with byte fallback, a leading space added to each text and no
     other normalisation.
@@ -54,18 +55,6 @@ class PieceEncoder:
             self._matches.add_word(piece, len(piece) - 1)
         self._matches.make_automaton()
 
-        surfaces = [p.replace(SPACE, " ").encode() for p in pieces]
-        for value, i in self._bytes.items():
-            surfaces[i] = bytes([value])
-        for i in range(size):
-            if vocabulary.is_control(i):
-                surfaces[i] = b""
-            elif vocabulary.is_unknown(i):
-                surfaces[i] = UNKNOWN.encode()
-        self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._silent = np.array([not s for s in surfaces])
-        self._spaced = np.array([p.startswith(SPACE) for p in pieces])
-
         # No piece crosses a line break or goes on with a space after another character, so the parts
         # between such places are encoded alone, and repeated words only once.
         crossing = any("\n" in p or SPACE in p.lstrip(SPACE) for p in self._ids)
@@ -169,6 +158,26 @@ class PieceEncoder:
         packed.append(np.int32(self.end).tobytes())
         return np.frombuffer(b"".join(packed), dtype=np.int32)
 
+
+class PieceDecoder:
+    """Turns ids of one model into text, as the sentencepiece library does."""
+
+    def __init__(self, model: bytes):
+        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
+        size = vocabulary.vocab_size()
+        pieces = [vocabulary.id_to_piece(i) for i in range(size)]
+        surfaces = [p.replace(SPACE, " ").encode() for p in pieces]
+        for i in range(size):
+            if vocabulary.is_byte(i):
+                surfaces[i] = bytes([int(pieces[i][3:5], 16)])
+            elif vocabulary.is_control(i):
+                surfaces[i] = b""
+            elif vocabulary.is_unknown(i):
+                surfaces[i] = UNKNOWN.encode()
+        self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._silent = np.array([not s for s in surfaces])
+        self._spaced = np.array([p.startswith(SPACE) for p in pieces])
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts of many id sequences ``ids[bounds[i]:bounds[i + 1]]``."""
         taken = self._surfaces.take(pa.array(ids))
@@ -190,6 +199,19 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(maxsize=1)
+def decoder(model: bytes) -> PieceDecoder:
+    """The decoder of a model, made once per process."""
+    return PieceDecoder(model)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that little more than the longest text is held at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Token ids of every text of ``docs`` (doc_id, text), as (doc_id, ids).
 
@@ -199,7 +221,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model)
-        for batch in batches:
+        for batch in _slices(batches):
             rows = [pieces.encode(text.as_py() or "") for text in batch.column(1)]
             bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
@@ -216,8 +238,8 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     empty sequence.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(model)
-        for batch in batches:
+        pieces = decoder(model)
+        for batch in _slices(batches):
             lists = batch.column(1)
             bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             texts = pieces.decode(lists.flatten().to_numpy(zero_copy_only=False), bounds.astype(np.int64))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from patronage.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts
+from patronage.llm.piece_encoding import PieceDecoder, decode_ids, encode_texts
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +45,10 @@ def test_rows_match_the_library(spark, model, library):
 
 def test_any_ids_decode_as_in_the_library(model, library):
     rnd = random.Random(4)
-    encoder = PieceEncoder(model)
+    decoder = PieceDecoder(model)
     rows = [[rnd.choice([rnd.randrange(32_000), rnd.randrange(262)]) for _ in range(rnd.randint(0, 6))] for _ in range(3000)]
     bounds = np.cumsum([0, *map(len, rows)])
-    assert encoder.decode(np.concatenate(rows).astype(np.int32), bounds) == [library.decode(r) for r in rows]
+    assert decoder.decode(np.concatenate(rows).astype(np.int32), bounds) == [library.decode(r) for r in rows]
 
 
 def test_empty_table(spark, model):
