@@ -4,7 +4,7 @@
 
 REPORT is the name of a report function in ``patronage.plans`` (for example
 ``retention_matrix`` or ``tier_comparison_report``); ROOT holds one Parquet
-folder per table. With ``--out`` the result is written as Parquet there
+folder per table, or is ``catalog:NAME`` for the database NAME of the Spark catalog. With ``--out`` the result is written as Parquet there
 (the folder must not exist yet); otherwise the first N rows are shown.
 """
 
@@ -16,7 +16,7 @@ import sys
 
 from patronage.session import build_session
 
-PLAN_MODULES = ("allowance", "benefits", "campaigns", "cohorts", "dimensions", "loads", "rfm",
+PLAN_MODULES = ("allowance", "audit", "benefits", "campaigns", "cohorts", "dimensions", "loads", "profiles", "rfm",
                 "sales", "tiers")
 
 

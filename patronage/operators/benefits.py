@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronage.functions.codes import is_premium, tier_label
 from patronage.functions.dates import month_start, yyyymm
 from patronage import presets
-from patronage.operators.lines import in_dates, salted_join
+from patronage.operators.lines import distinct_lines, in_dates, salted_join
 
 LEDGER_COLUMNS: tuple[str, ...] = ("customer_id", "tier", "date", "month", "category", "cost",
                                    "note")
@@ -192,3 +192,50 @@ def benefit_ledger(gift: DataFrame, lounge: DataFrame, tier_gift: DataFrame, poi
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def gift_event_returns(payouts: DataFrame, events: DataFrame, gifts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per gift event and store: what was given away, and what its receivers spent there on the day.
+
+    ``payouts`` (event_no, store_id, customer_id, date, gift_code) of unknown events are left out; gifts without a
+    known cost cost nothing. Both sides are reduced to customer and day before they meet, so a line
+    counts once per event, and a heavy customer brings one row a day.
+    """
+    given = (payouts.join(events.select("event_no", "store_id", "event_name"), ["event_no", "store_id"])
+             .join(gifts.select("gift_code", "unit_cost"), "gift_code", "left")
+             .groupBy("event_no", "store_id", "event_name", "customer_id", "date")
+             .agg(F.count(F.lit(1)).alias("payouts"), F.sum(F.coalesce("unit_cost", F.lit(0))).alias("gift_cost")))
+    spent = (distinct_lines(lines, ["customer_id", "amount"]).groupBy("store_id", "customer_id", F.col("sale_date").alias("date"))
+             .agg(F.sum("amount").alias("sales")))
+    sales = F.sum(F.coalesce("sales", F.lit(0)))
+    by_customer = (given.join(spent, ["store_id", "customer_id", "date"], "left")
+                   .groupBy("event_no", "store_id", "event_name", "customer_id")
+                   .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+                        F.sum("payouts").alias("payouts"), F.sum("gift_cost").alias("gift_cost"), sales.alias("sales")))
+    totals = by_customer.groupBy("event_no", "store_id", "event_name").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+        F.count(F.lit(1)).alias("customers"), *[F.sum(c).alias(c) for c in ("payouts", "gift_cost", "sales")])
+    return totals.withColumn("cost_share", F.when(F.col("sales") > 0, F.col("gift_cost") / F.col("sales")))
+
+
+def benefit_returns(ledger: DataFrame, lines: DataFrame, customer_month: DataFrame, start: dt.date,
+                    end: dt.date) -> DataFrame:
+    """Per tier and month: the cost of perks, and the sales to customers with and without one that month.
+
+    Sales and perks are reduced to customer and month, stacked and summed once. A customer's tier is
+    that of the month's snapshot; those without one count as not premium. The two parts add up to the month's sales.
+    """
+    sales = (distinct_lines(in_dates(lines, start, end), ["customer_id", "amount"])
+             .groupBy("customer_id", month_start("sale_date").alias("month")).agg(F.sum("amount").alias("sales")))
+    perks = ledger.groupBy("customer_id", month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("perks"), F.sum("cost").alias("cost"))
+    grades = snapshot_grades(customer_month, start, end)
+    both = (sales.unionByName(perks, allowMissingColumns=True).groupBy("customer_id", "month")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sales", "perks", "cost")])
+            .join(grades, ["customer_id", "month"], "left").withColumn("tier", tier_label("grade_code")))
+    received = F.col("perks") > 0
+    return both.groupBy("tier", "month").agg(
+        F.count(F.when(received, F.lit(1))).alias("receivers"), F.sum("perks").alias("perks"), F.sum("cost").alias("cost"),
+        F.sum(F.when(received, F.col("sales")).otherwise(0)).alias("receiver_sales"),
+        F.count(F.when(~received, F.lit(1))).alias("other_customers"),
+        F.sum(F.when(~received, F.col("sales")).otherwise(0)).alias("other_sales"))

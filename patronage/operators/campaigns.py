@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage import presets
@@ -142,6 +142,25 @@ def campaign_report(funnel: DataFrame, stores: DataFrame, campaigns: DataFrame)
                              "start_date", "end_date")
     return (funnel.join(stores.select("store_id", "store_name"), "store_id", "inner")
             .join(names, ["campaign_id", "group_id"], "inner")
-            .select("store_name", "start_date", "end_date", "day", "campaign_id", "campaign_name",
+            .select("store_id", "store_name", "start_date", "end_date", "day", "campaign_id", "campaign_name",
                     "group_id", "group_name", "treated", "sent", "treated_buyers",
                     "treated_amount", "controls", "control_buyers", "control_amount"))
+
+
+def contact_pressure(dets: DataFrame, responses: DataFrame, days: int = 30) -> DataFrame:
+    """How customers respond to a message by the number of days with one in the ``days`` days before.
+
+    A contact is a customer and day with at least one delivered message. It brings the purchases that are credited
+    to a message of that day, each once. A customer's window holds one row per contact.
+    """
+    sent = dets.where((F.col("arm") == TREATED) & F.col("sent"))
+    contacts = sent.select("customer_id", "day").distinct()
+    bought = (attribute_purchases(sent, responses).groupBy("customer_id", "day").agg(F.sum("amount").alias("amount")))
+    recent = (Window.partitionBy("customer_id").orderBy(F.datediff("day", F.lit(dt.date(1970, 1, 1))))
+              .rangeBetween(-days, -1))
+    counted = (contacts.join(bought, ["customer_id", "day"], "left")
+               .withColumn("messages_before", F.count(F.lit(1)).over(recent).cast("int")))
+    return (counted.groupBy("messages_before").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count("amount").alias("buyers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+        .select("messages_before", "contacts", "buyers", (F.col("buyers") / F.col("contacts")).alias("buyer_rate"), "amount"))

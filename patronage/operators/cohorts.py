@@ -97,6 +97,22 @@ def cohort_counts(activity: DataFrame) -> DataFrame:
             .agg(F.count_distinct("customer_id").alias("customers")))
 
 
+def preset_retention(days: DataFrame, period_days: int = 30) -> DataFrame:
+    """Retention of several kinds of cohorts at once.
+
+    ``days`` has a row per preset, customer and active day; ``enters`` tells whether the day can start a
+    membership. Periods count from the customer's first such day, negative before it; customers without
+    one are left out. Returns customers, cohort size (period 0) and rate per preset, cohort and period.
+    """
+    entry = F.min(F.when(F.col("enters"), F.col("sale_date"))).over(Window.partitionBy("preset", "customer_id"))
+    activity = (days.withColumn("_entry", entry).where("_entry is not null")
+                .select("preset", "customer_id", yyyymm("_entry").alias("cohort"),
+                        _period("sale_date", "_entry", period_days).alias("period_index")).distinct())
+    counts = activity.groupBy("preset", "cohort", "period_index").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("period_index") == 0, F.col("customers"))).over(Window.partitionBy("preset", "cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("rate", F.col("customers") / F.col("cohort_size"))
+
+
 def cohort_sizes(counts: DataFrame) -> DataFrame:
     """Customers at period 0 of each cohort."""
     return (counts.filter(F.col("period_index") == 0)

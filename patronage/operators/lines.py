@@ -47,12 +47,8 @@ def line_filter(stores: Iterable[str] | None = None, channel: str | None = None,
     return cond
 
 
-def category_items(store_item: DataFrame, triples: Sequence[CategoryTriple]) -> DataFrame:
-    """Catalogue rows in any of the (division, team, section) alternatives.
-
-    A level left as None matches anything; a level given as a tuple matches
-    any of its values.
-    """
+def category_filter(triples: Sequence[CategoryTriple]) -> Column:
+    """Predicate on division, team and section: one of ``triples``, whose levels may be open or lists."""
     cond = F.lit(False)
     for t in triples:
         part = F.lit(True)
@@ -63,7 +59,16 @@ def category_items(store_item: DataFrame, triples: Sequence[CategoryTriple]) ->
             values = list(value) if isinstance(value, (tuple, list, set, frozenset)) else [value]
             part = part & F.col(name).isin(values)
         cond = cond | part
-    return store_item.filter(cond)
+    return cond
+
+
+def category_items(store_item: DataFrame, triples: Sequence[CategoryTriple]) -> DataFrame:
+    """Catalogue rows in any of the (division, team, section) alternatives.
+
+    A level left as None matches anything; a level given as a tuple matches
+    any of its values.
+    """
+    return store_item.filter(category_filter(triples))
 
 
 def scope_lines(lines: DataFrame, store_item: DataFrame,
@@ -115,21 +120,21 @@ def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sal
 
 
 def salted_join(df: DataFrame, other: DataFrame, keys: Sequence[str],
-                hot_customers: Sequence[str], salts: int = 64) -> DataFrame:
-    """Inner join on ``keys`` (which include ``customer_id``), with heavy customers spread out.
+                hot_customers: Sequence[str], salts: int = 64, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` (which include ``customer_id``), with heavy customers spread out.
 
     Rows of ``hot_customers`` get one of ``salts`` numbers from a hash of the row, and their few
     rows of ``other`` are repeated once for each number. A customer holding a third of all lines thus
-    never lands in a single shuffle partition, and both sides are read once.
+    never lands in a single shuffle partition, and both sides are read once. ``how`` is inner or any left join.
     """
     if not hot_customers:
-        return df.join(other, list(keys), "inner")
+        return df.join(other, list(keys), how)
     hot = F.col("customer_id").isin(list(hot_customers))
     none = F.lit(0).cast("long")
     salted = df.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(none))
     repeated = other.withColumn("_salt", F.explode(
         F.when(hot, F.sequence(none, F.lit(salts - 1).cast("long"))).otherwise(F.array(none))))
-    return salted.join(repeated, [*keys, "_salt"], "inner").drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str = "sale_date",

@@ -84,6 +84,36 @@ def rfm_segments(scored: DataFrame,
     return scored.withColumn("segment", expr.otherwise(default))
 
 
+def segment_moves(days: DataFrame, first: dt.date, last: dt.date, months: int = 3,
+                  thresholds: RfmThresholds = RfmThresholds()) -> DataFrame:
+    """Per store, customers by their segment at each month's end and at the one before.
+
+    ``days`` has a row per store, customer and purchase day. Reports are dated at the ends of the months from
+    ``first`` to ``last``, and each looks back ``months`` months. Every purchase day is dealt to the reports that
+    see it, now or a month before, so that one pass over the sales serves all dates. A customer without a
+    purchase in the window is ``absent``; those absent at both dates aren't counted.
+    """
+    def window(report: Column) -> Column:
+        return F.col("sale_date").between(F.add_months(report, -months), report)
+
+    ends = F.transform(F.sequence(F.lit(0), F.lit(months + 1)),
+                       lambda k: F.last_day(F.add_months(F.trunc("sale_date", "month"), k)))
+    before = F.last_day(F.add_months(F.trunc("report_date", "month"), -1))
+    dealt = (days.select("store_id", "customer_id", "sale_date", F.explode(ends).alias("report_date"))
+             .where(F.col("report_date").between(F.lit(first), F.lit(last)))
+             .where(window(F.col("report_date")) | window(before)))
+    sides = {"from_segment": before, "to_segment": F.col("report_date")}
+    seen = dealt.groupBy("store_id", "customer_id", "report_date").agg(
+        *[f(F.when(window(date), F.col("sale_date"))).alias(f"{side}_{name}")
+          for side, date in sides.items() for name, f in (("last", F.max), ("f", F.count))])
+    for side, date in sides.items():
+        scored = seen.withColumn("recency", recency_score(F.datediff(date, f"{side}_last"), thresholds.recency)).withColumn(
+            "frequency", at_least_score(F.col(f"{side}_f"), thresholds.frequency))
+        seen = rfm_segments(scored).withColumn(
+            side, F.when(F.col(f"{side}_f") == 0, F.lit("absent")).otherwise(F.col("segment")))
+    return seen.groupBy("report_date", "store_id", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def rfm_members(scored: DataFrame, code: str) -> DataFrame:
     """Customers holding one RFM code."""
     return scored.filter(F.col("rfm_code") == code)

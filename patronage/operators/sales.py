@@ -7,12 +7,16 @@ group whose partial sums are merged, never a list of its lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import is_premium
 from patronage.functions.dates import month_start
-from patronage.operators.lines import distinct_lines
+from patronage.operators.lines import distinct_lines, in_dates
+from patronage.session import fresh_path
+from patronage.sources.schemas import RECEIPT_KEY
 
 
 def monthly_category_sales(lines: DataFrame, store_item: DataFrame) -> DataFrame:
@@ -116,3 +120,50 @@ def approx_daily_buyers(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     return lines.groupBy("store_id", "sale_date").agg(
         approx_distinct("customer_id", lg_k).alias("buyers_est"))
 
+
+
+def sales_with_subtotals(lines: DataFrame, store_item: DataFrame, year: int) -> DataFrame:
+    """A year's sales against the year before by section, team, division and in all, per store and for all stores.
+
+    Levels that a row covers are NULL. Lines are summed per customer, receipt and section first, and all levels come from
+    one aggregation over grouping sets. Lines with an unknown item are left out.
+    """
+    items = store_item.select("store_id", "item_id", "division", "team", "section")
+    now = F.year("sale_date") == year
+    sold = (distinct_lines(in_dates(lines, dt.date(year - 1, 1, 1), dt.date(year, 12, 31)), ["customer_id", "item_id", "amount"])
+            .join(items, ["store_id", "item_id"])
+            .groupBy("store_id", "division", "team", "section", "customer_id", *RECEIPT_KEY[:1], *RECEIPT_KEY[2:])
+            .agg(F.sum("amount").alias("total"))
+            .withColumns({"customer": F.when(now, F.col("customer_id")), "receipt": F.when(now, F.struct(
+                "sale_date", F.col("store_id").alias("store"), "till_no", "receipt_no"))}))
+    levels = [[], ["division"], ["division", "team"], ["division", "team", "section"]]
+    sets = [[F.col(c) for c in [*store, *level]] for store in ([], ["store_id"]) for level in levels]
+    out = sold.groupingSets(sets, "store_id", "division", "team", "section").agg(
+        F.count_distinct("customer").alias("customers"), F.count_distinct("receipt").alias("receipts"),
+        F.sum(F.when(now, F.col("total")).otherwise(0)).alias("amount"),
+        F.sum(F.when(now, 0).otherwise(F.col("total"))).alias("amount_before"))
+    return out.withColumn("growth", F.when(F.col("amount_before") > 0, F.col("amount") / F.col("amount_before") - 1))
+
+
+def buyer_overlap(lines: DataFrame, store_item: DataFrame, sketch_size: int = 15) -> DataFrame:
+    """Customers that any two categories and months share, estimated from one sketch per category and month.
+
+    A category is a division and team. Sketches can be intersected, so customers are never joined. They are exact up to
+    2 ** ``sketch_size`` customers and hold 8 bytes for each of them; their number is that of categories times months,
+    however many sales there are.
+    """
+    items = store_item.select("store_id", "item_id", F.concat_ws("-", "division", "team").alias("category"))
+    groups = (lines.where("amount > 0").join(items, ["store_id", "item_id"])
+              .groupBy("category", F.trunc("sale_date", "month").alias("month"))
+              .agg(F.theta_sketch_agg("customer_id", sketch_size).alias("buyers")))
+    path = fresh_path(lines.sparkSession, "buyers")
+    groups.write.parquet(path)
+    groups = lines.sparkSession.read.schema(groups.schema).parquet(path)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (groups.select(*[F.col(c).alias(f"{c}_{side}") for c in groups.columns]) for side in "ab")
+    first = F.struct("month_a", "category_a") < F.struct("month_b", "category_b")
+    counts = [F.theta_sketch_estimate(c).alias(name) for name, c in (
+        ("buyers_a", F.col("buyers_a")), ("buyers_b", F.col("buyers_b")),
+        ("shared", F.theta_intersection("buyers_a", "buyers_b")))]
+    return a.repartition(tasks).join(F.broadcast(b), first).select(
+        "category_a", "month_a", "category_b", "month_b", *counts)

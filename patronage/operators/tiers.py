@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as RowWindow
 from pyspark.sql import functions as F
 
 from patronage import presets
@@ -184,3 +185,22 @@ def tier_spend_quantiles(customer_month: DataFrame, lines: DataFrame, month: dt.
         F.count(F.lit(1)).alias("customers"),
         F.percentile_approx("spend", [0.5, 0.9], accuracy).alias("_q"))
     return q.select("tier", "customers", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def grade_history(customer_month: DataFrame) -> DataFrame:
+    """Per customer, the longest runs of consecutive months with the same grade, holder flag and home store.
+
+    A month without a snapshot ends a run. NULL is a value like any other, and repeated snapshots count once. A
+    customer's window holds one row a month.
+    """
+    kept = ("grade_code", "is_primary", "home_store_id")
+    by_month = RowWindow.partitionBy("customer_id").orderBy("month")
+    same = F.lag("month").over(by_month).eqNullSafe(F.add_months("month", -1))
+    for c in kept:
+        same = same & F.lag(c).over(by_month).eqNullSafe(F.col(c))
+    runs = (customer_month.select("customer_id", "month", *kept).distinct().withColumn("_starts", (~same).cast("int"))
+            .withColumn("_run", F.sum("_starts").over(by_month)))
+    return runs.groupBy("customer_id", "_run", *kept).agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("months")).select(
+        "customer_id", "first_month", "last_month", "months", *kept)

@@ -99,3 +99,21 @@ def benefit_ledger_report(spark: SparkSession, root: str) -> DataFrame:
 def benefit_cost_summary(spark: SparkSession, root: str) -> DataFrame:
     """Customers, perks and total cost of 2022 by tier and category."""
     return ops.benefit_cost_summary(benefit_ledger_report(spark, root))
+
+
+def gift_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per gift event and store: the cost of its gifts against their receivers' purchases there on the day."""
+    wh = Warehouse(spark, root)
+    events = catalog_entries(wh.perk_catalog, "event", "code", "store_id").withColumnsRenamed(
+        {"code": "event_no", "name": "event_name"})
+    gifts = catalog_entries(wh.perk_catalog, "gift", "code").withColumnRenamed("code", "gift_code")
+    return ops.gift_event_returns(wh.gift_payout.withColumnRenamed("pay_date", "date"), events, gifts,
+                                  wh.purchase_line).select(
+        "event_no", "store_id", "event_name", "first_day", "last_day", "customers", "payouts", "gift_cost", "sales",
+        "cost_share")
+
+
+def benefit_return_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per tier and month of 2022: the cost of perks against sales to customers with and without them."""
+    wh = Warehouse(spark, root)
+    return ops.benefit_returns(benefit_ledger_report(spark, root), wh.purchase_line, wh.customer_month, START, END)

@@ -46,3 +46,9 @@ def campaign_response_report(spark: SparkSession, root: str) -> DataFrame:
     dets = ops.detections(wh.campaign_target, START, END, months=MONTHS)
     return ops.campaign_report(ops.campaign_funnel(dets, wh.campaign_response), wh.store,
                                wh.campaign)
+
+
+def contact_pressure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether customers buy less on a campaign message the more messages they got in the month before."""
+    wh = Warehouse(spark, root)
+    return ops.contact_pressure(ops.detections(wh.campaign_target), wh.campaign_response)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from patronage import presets
 from patronage.operators import cohorts as co
 from patronage.operators.sales import approx_distinct
 from patronage.operators.lines import (
+    category_filter,
     distinct_lines,
     in_category,
     in_dates,
@@ -263,3 +265,61 @@ def approx_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
     activity = co.cohort_activity(instore_days(Warehouse(spark, root)))
     return (activity.groupBy("cohort", "period_index")
             .agg(approx_distinct("customer_id").alias("customers_est")))
+
+
+@dataclass(frozen=True)
+class CohortPreset:
+    """Which sales lines a kind of cohort is made of; ``entry`` narrows those that start a membership."""
+
+    name: str
+    start: dt.date
+    end: dt.date
+    stores: Sequence[str] | None = None
+    channel: str | None = None
+    business_type: str | None = None
+    premium_grade: bool = False
+    category: Sequence[CategoryTriple] | None = None
+    entry: Sequence[CategoryTriple] | None = None
+
+
+COHORT_PRESETS = (
+    CohortPreset("store", STORE_START, STORE_END, (STORE_ID,), presets.IN_STORE_CHANNEL),
+    CohortPreset("furniture", INSTORE_START, INSTORE_END, FURNITURE_STORES, presets.IN_STORE_CHANNEL,
+                 category=FURNITURE_CATEGORY),
+    CohortPreset("food", INSTORE_START, INSTORE_END, FURNITURE_STORES, presets.IN_STORE_CHANNEL, category=FOOD_CATEGORY),
+    CohortPreset("fashion", FASHION_START, FASHION_END, premium_grade=True, category=presets.PREMIUM_WOMENS_FASHION),
+    CohortPreset("luxury", ENTRY_START, ENTRY_END, business_type=presets.OWN_FLOOR, category=LUXURY_CATEGORY),
+    CohortPreset("entry", ENTRY_START, ENTRY_END, business_type=presets.OWN_FLOOR, entry=ENTRY_CATEGORY),
+)
+
+
+def preset_days(lines: DataFrame, store_item: DataFrame, customer_month: DataFrame,
+                chosen: Sequence[CohortPreset] = COHORT_PRESETS) -> DataFrame:
+    """Per preset, customer and active day: whether the day can start a membership.
+
+    The lines are read once. Each carries two bits per preset, for its scope and for entry, which are merged to
+    one row per customer and day before the snapshot check; only those rows are dealt to the presets.
+    """
+    start, end = min(p.start for p in chosen), max(p.end for p in chosen)
+    items = store_item.select("store_id", "item_id", "division", "team", "section")
+    mask = F.lit(0)
+    for i, p in enumerate(chosen):
+        scope = F.col("sale_date").between(F.lit(p.start), F.lit(p.end)) & line_filter(
+            p.stores, p.channel, p.business_type, p.premium_grade)
+        if p.category is not None:
+            scope = scope & category_filter(p.category)
+        entry = scope if p.entry is None else scope & category_filter(p.entry)
+        mask = mask + F.when(scope, 1 << 2 * i).otherwise(0) + F.when(entry, 2 << 2 * i).otherwise(0)
+    days = (in_dates(lines, start, end).join(items, ["store_id", "item_id"], "left")
+            .select("customer_id", "sale_date", mask.alias("mask")).where("mask > 0")
+            .groupBy("customer_id", "sale_date").agg(F.bit_or("mask").alias("mask")))
+    bits = F.array(*[F.struct(F.lit(p.name).alias("preset"), (F.col("mask").bitwiseAND(1 << 2 * i) > 0).alias("active"),
+                              (F.col("mask").bitwiseAND(2 << 2 * i) > 0).alias("enters")) for i, p in enumerate(chosen)])
+    return (with_snapshot(days, customer_month, start=start, end=end)
+            .select("customer_id", "sale_date", F.inline(F.filter(bits, lambda b: b.active))).drop("active"))
+
+
+def cohort_presets_report(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of the store, furniture, food, fashion, luxury and category-entry cohorts side by side."""
+    wh = Warehouse(spark, root)
+    return co.preset_retention(preset_days(wh.purchase_line, wh.store_item, wh.customer_month))

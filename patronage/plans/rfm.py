@@ -9,8 +9,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage import presets
 from patronage.operators import ranking
 from patronage.operators import rfm as ops
+from patronage.operators.lines import in_dates, line_filter, with_snapshot
 from patronage.session import fresh_path
 from patronage.sources import csv as csv_io
 from patronage.sources.schemas import RFM_INPUT
@@ -118,3 +120,14 @@ def rfm_cluster_segments(spark: SparkSession, root: str, k: int = 4, seed: int =
                    maxIter=15).fit(scaled)
     out = model.transform(scaled)
     return out.select("customer_id", "r", "f", "m", F.col("_seg").cast("int").alias("segment"))
+
+
+def rfm_segment_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and month end of 2021 and 2022: customers by their segment now and a month before."""
+    wh = Warehouse(spark, root)
+    first, last = dt.date(2021, 1, 31), dt.date(2022, 12, 31)
+    start = dt.date(2020, 9, 30)
+    lines = in_dates(wh.purchase_line, start, last).where(line_filter(channel=presets.IN_STORE_CHANNEL))
+    days = with_snapshot(lines.select("store_id", "customer_id", "sale_date").distinct(), wh.customer_month,
+                         start=start, end=last)
+    return ops.segment_moves(days, first, last)

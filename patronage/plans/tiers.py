@@ -15,6 +15,7 @@ from patronage.functions.codes import is_premium
 from patronage.functions.dates import month_window_bounds
 from patronage.operators import tiers as ops
 from patronage.operators.lines import distinct_lines, in_dates
+from patronage.sources.catalog import new_database, write_bucketed
 from patronage.sources.tables import Warehouse
 
 # Snapshot months 13 months apart, and two 13-month purchase windows.
@@ -151,3 +152,10 @@ def premium_retention_model(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", F.col("kept").cast("int").alias("kept"),
         vector_to_array("probability")[1].alias("p_keep"),
         F.col("prediction").cast("int").alias("predicted"), "holdout", *FEATURES)
+
+
+def customer_grade_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's grades and home stores with the months in which they held, as a table bucketed by customer."""
+    history = ops.grade_history(Warehouse(spark, root).customer_month)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return write_bucketed(history, new_database(spark, "history"), "customer_grade", "customer_id", buckets)

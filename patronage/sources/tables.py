@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.sources.catalog import CATALOG_PREFIX, quoted
 from patronage.sources.schemas import SCHEMAS
 
 
@@ -36,9 +37,13 @@ def read_table(spark: SparkSession, root: str, name: str,
     A declared schema avoids inference and keeps ids as text. Filters and
     column choices applied later are pushed into the Parquet scan. Formats that store
     their own columns are checked first, since Spark would read a missing
-    column as NULL.
+    column as NULL. A root made by ``catalog_root`` names a database of the Spark
+    catalog instead, whose table ``name`` is read.
     """
     schema = schema or SCHEMAS.get(name)
+    if root.startswith(CATALOG_PREFIX):
+        table = spark.table(quoted(root.removeprefix(CATALOG_PREFIX), name))
+        return table if schema is None else require_columns(table, schema.fieldNames(), name)
     path = f"{root.rstrip('/')}/{name}.{fmt}"
     if schema is None:
         return spark.read.format(fmt).load(path)
@@ -48,7 +53,7 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 class Warehouse:
-    """Lazily reads the tables of one warehouse folder, each with its schema."""
+    """Lazily reads the tables of one warehouse folder or catalog database, each with its schema."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

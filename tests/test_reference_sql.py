@@ -8,12 +8,21 @@ from __future__ import annotations
 
 import pytest
 
-from patronage.plans import allowance, benefits, campaigns, cohorts, dimensions, loads, rfm
+from patronage.plans import allowance, audit, benefits, campaigns, cohorts, dimensions, loads, profiles, rfm
 from patronage.plans import reference_sql, sales, tiers
 
 from tests.support import assert_same_rows, duck, scale_dir
 
 REPORTS = {
+    "warehouse_audit": audit.warehouse_audit,
+    "customer_profile_mart": profiles.customer_profile_mart,
+    "rfm_segment_moves": rfm.rfm_segment_moves,
+    "gift_event_report": benefits.gift_event_report,
+    "cohort_presets_report": cohorts.cohort_presets_report,
+    "category_sales_report": sales.category_sales_report,
+    "sale_period_report": sales.sale_period_report,
+    "customer_grade_history": tiers.customer_grade_history,
+    "contact_pressure_report": campaigns.contact_pressure_report,
     "first_purchase": cohorts.first_purchase,
     "cohort_activity": cohorts.cohort_activity,
     "cohort_counts": cohorts.cohort_counts,
