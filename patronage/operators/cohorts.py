@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import age_band, clean_code, ranked_tier, tier_label
 from patronage.functions.dates import yyyymm
+from patronage.operators.lines import distinct_lines
 from patronage.presets import NON_PREMIUM, TIER_ORDER
 
 
@@ -239,26 +240,25 @@ def tier_transition(members: DataFrame, customer_month: DataFrame, before: dt.da
                     F.coalesce("tier_after", F.lit(none)).alias("tier_after")))
 
 
-def member_daily_detail(members: DataFrame, lines: DataFrame, customer_month: DataFrame,
-                        start: dt.date, end: dt.date) -> DataFrame:
-    """Per member and day with lines: cleaned sex, age band, tier, spend and a day count of 1.
+def member_daily_detail(lines: DataFrame, customer_month: DataFrame, cohort: str, start: dt.date,
+                        end: dt.date) -> DataFrame:
+    """Per member of a ``yyyyMM`` cohort and day with lines: cleaned sex, age band, tier, spend and a day count of 1.
 
     Spend sums the day's distinct lines. Sex (placeholders and NULL become
     ``99``), age band and tier come from the snapshot of the sale month; days
     without a snapshot drop out. Tier labels are compared as text, so the
-    greatest label wins if a month has several.
+    greatest label wins if a month has several. Lines are read once: members are told by their first day among the
+    daily rows.
     """
-    member_lines = (lines.join(members, "customer_id", "left_semi")
-                    .select("customer_id", "sale_date", "store_id", "till_no", "receipt_no",
-                            "line_no", "amount").distinct())
-    daily = member_lines.groupBy("customer_id", "sale_date").agg(F.sum("amount").alias("amount"))
-    snap = (customer_month.join(members, "customer_id", "left_semi")
-            .filter(F.col("month").between(F.lit(dt.date(start.year, start.month, 1)), F.lit(end)))
+    daily = (distinct_lines(lines, ["customer_id", "amount"]).groupBy("customer_id", "sale_date")
+             .agg(F.sum("amount").alias("amount")).withColumn("month", F.trunc("sale_date", "month")))
+    snap = (customer_month.filter(F.col("month").between(F.lit(dt.date(start.year, start.month, 1)), F.lit(end)))
             .groupBy("customer_id", "month")
             .agg(F.max(clean_code("sex")).alias("sex"), F.max(age_band("age")).alias("age_band"),
                  F.max(tier_label("grade_code")).alias("tier")))
-    keyed = daily.withColumn("month", F.trunc("sale_date", "month"))
-    return (keyed.join(snap, ["customer_id", "month"], "inner")
+    first = F.min("sale_date").over(Window.partitionBy("customer_id"))
+    return (daily.join(snap, ["customer_id", "month"], "inner").withColumn("_cohort", yyyymm(first))
+            .filter(F.col("_cohort") == cohort)
             .select("customer_id", "sale_date", "sex", "age_band", "tier",
                     F.col("amount").cast("long").alias("amount"), F.lit(1).alias("days")))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
@@ -59,21 +59,20 @@ class IncrementalCohorts:
         """Fold one month of sales into the state (idempotent for that month)."""
         end = _add_months(month, 1) - dt.timedelta(days=1)
         sel = in_dates(lines, month, end).filter(line_filter(channel=self.channel))
-        # One month of customer-days is small and is read twice below.
-        days = with_snapshot(active_days(sel), customer_month, start=month, end=end).persist()
+        days = with_snapshot(active_days(sel), customer_month, start=month, end=end)
         state = self._state()
-        fresh = days
-        known = None
-        if state is not None:
+        if state is None:
+            days = days.withColumn("known", F.lit(None).cast("date"))
+        else:
             known = (state.filter((F.col("kind") == FIRST) & (F.col("month") < F.lit(month)))
-                     .select("customer_id", "first_date"))
-            fresh = days.join(known, "customer_id", "left_anti")
-        new_firsts = fresh.groupBy("customer_id").agg(F.min("sale_date").alias("first_date"))
-        firsts = new_firsts if known is None else known.unionByName(new_firsts)
+                     .select("customer_id", F.col("first_date").alias("known")))
+            days = days.join(known, "customer_id", "left")
+        # One month of customer-days is small and is read twice below.
+        days = days.withColumn("first_date", F.coalesce(
+            "known", F.min("sale_date").over(Window.partitionBy("customer_id")))).persist()
+        new_firsts = days.filter(F.col("known").isNull()).select("customer_id", "first_date").distinct()
         period = F.floor(F.datediff("sale_date", "first_date") / self.period_days).cast("int")
-        act = (days.join(firsts, "customer_id", "inner")
-               .select(yyyymm("first_date").alias("cohort"), period.alias("period_index"),
-                       "customer_id").distinct())
+        act = days.select(yyyymm("first_date").alias("cohort"), period.alias("period_index"), "customer_id").distinct()
         rows = (new_firsts.select(F.lit(FIRST).alias("kind"), "customer_id", "first_date",
                                   F.lit(None).cast("string").alias("cohort"),
                                   F.lit(None).cast("int").alias("period_index"))

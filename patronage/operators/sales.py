@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from patronage.functions.codes import is_premium
 from patronage.functions.dates import month_start
 from patronage.operators.lines import distinct_lines, in_dates
-from patronage.session import fresh_path
 from patronage.sources.schemas import RECEIPT_KEY
+from patronage.sources.tables import written
 
 
 def monthly_category_sales(lines: DataFrame, store_item: DataFrame) -> DataFrame:
@@ -153,12 +153,9 @@ def buyer_overlap(lines: DataFrame, store_item: DataFrame, sketch_size: int = 15
     however many sales there are.
     """
     items = store_item.select("store_id", "item_id", F.concat_ws("-", "division", "team").alias("category"))
-    groups = (lines.where("amount > 0").join(items, ["store_id", "item_id"])
-              .groupBy("category", F.trunc("sale_date", "month").alias("month"))
-              .agg(F.theta_sketch_agg("customer_id", sketch_size).alias("buyers")))
-    path = fresh_path(lines.sparkSession, "buyers")
-    groups.write.parquet(path)
-    groups = lines.sparkSession.read.schema(groups.schema).parquet(path)
+    groups = written(lines.where("amount > 0").join(items, ["store_id", "item_id"])
+                     .groupBy("category", month_start("sale_date").alias("month"))
+                     .agg(F.theta_sketch_agg("customer_id", sketch_size).alias("buyers")), "buyers")
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     a, b = (groups.select(*[F.col(c).alias(f"{c}_{side}") for c in groups.columns]) for side in "ab")
     first = F.struct("month_a", "category_a") < F.struct("month_b", "category_b")

@@ -23,7 +23,7 @@ from patronage.operators.lines import (
 )
 from patronage.presets import CategoryTriple
 from patronage.sources import csv as csv_io
-from patronage.sources.tables import Warehouse
+from patronage.sources.tables import Warehouse, written
 from patronage.session import fresh_path
 
 # In-store cohorts over two calendar years.
@@ -184,13 +184,6 @@ def premium_cohort_drilldown(spark: SparkSession, root: str) -> DataFrame:
                     "ranked_tier", "tier_before", "tier_after", "premium_in_both"))
 
 
-def _matrix_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write a report as a Parquet table in the work folder and read it back."""
-    path = fresh_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def cohort_retention_report(spark: SparkSession, root: str, start: dt.date = INSTORE_START,
                             end: dt.date = INSTORE_END, stores: Sequence[str] = FURNITURE_STORES,
                             category: Sequence[CategoryTriple] = FURNITURE_CATEGORY,
@@ -208,7 +201,7 @@ def cohort_retention_report(spark: SparkSession, root: str, start: dt.date = INS
     days = with_snapshot(co.active_days(lines), wh.customer_month, start=start, end=end)
     rates = co.retention_rates(co.cohort_counts(co.cohort_activity(days)))
     matrix = co.retention_matrix(rates, range(1, 12), skip_cohorts=skip_cohorts, prefix="p")
-    return _matrix_table(spark, matrix, "cohort_retention_report")
+    return written(matrix, "cohort_retention_report")
 
 
 def food_retention_report(spark: SparkSession, root: str) -> DataFrame:
@@ -223,21 +216,7 @@ def store_cohort_matrix(spark: SparkSession, root: str) -> DataFrame:
     rates = co.retention_rates(co.cohort_counts(co.cohort_activity(days)), with_size=True)
     matrix = co.skip_earliest_cohorts(rates, 6).select(
         "cohort", "period_index", "customers", "cohort_size", "rate")
-    return _matrix_table(spark, matrix, "store_cohort_matrix")
-
-
-def category_entry_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    """Cohorts entered through a division-16 purchase, with activity in any category."""
-    wh = Warehouse(spark, root)
-    lines = in_dates(wh.purchase_line, ENTRY_START, ENTRY_END).filter(
-        line_filter(business_type=presets.OWN_FLOOR))
-    days = with_snapshot(co.active_days(lines), wh.customer_month, start=ENTRY_START,
-                         end=ENTRY_END)
-    entry_lines = in_category(lines, wh.store_item, ENTRY_CATEGORY)
-    entry = with_snapshot(co.active_days(entry_lines), wh.customer_month, start=ENTRY_START,
-                          end=ENTRY_END)
-    rates = co.retention_rates(co.cohort_counts(co.entry_activity(days, entry)), with_size=True)
-    return rates.select("cohort", "period_index", "customers", "cohort_size", "rate")
+    return written(matrix, "store_cohort_matrix")
 
 
 def luxury_member_detail(wh: Warehouse) -> DataFrame:
@@ -245,11 +224,7 @@ def luxury_member_detail(wh: Warehouse) -> DataFrame:
     lines = in_dates(wh.purchase_line, ENTRY_START, ENTRY_END).filter(
         line_filter(business_type=presets.OWN_FLOOR))
     lines = in_category(lines, wh.store_item, LUXURY_CATEGORY)
-    days = with_snapshot(co.active_days(lines), wh.customer_month, start=ENTRY_START,
-                         end=ENTRY_END)
-    members = co.first_purchase(days).filter(F.col("cohort") == LUXURY_COHORT).select(
-        "customer_id")
-    return co.member_daily_detail(members, lines, wh.customer_month, ENTRY_START, ENTRY_END)
+    return co.member_daily_detail(lines, wh.customer_month, LUXURY_COHORT, ENTRY_START, ENTRY_END)
 
 
 def luxury_member_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -323,3 +298,10 @@ def cohort_presets_report(spark: SparkSession, root: str) -> DataFrame:
     """Retention of the store, furniture, food, fashion, luxury and category-entry cohorts side by side."""
     wh = Warehouse(spark, root)
     return co.preset_retention(preset_days(wh.purchase_line, wh.store_item, wh.customer_month))
+
+
+def category_entry_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Cohorts entered through a division-16 purchase, with activity in any category."""
+    wh = Warehouse(spark, root)
+    entry = [p for p in COHORT_PRESETS if p.name == "entry"]
+    return co.preset_retention(preset_days(wh.purchase_line, wh.store_item, wh.customer_month, entry)).drop("preset")

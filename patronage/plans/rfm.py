@@ -16,7 +16,7 @@ from patronage.operators.lines import in_dates, line_filter, with_snapshot
 from patronage.session import fresh_path
 from patronage.sources import csv as csv_io
 from patronage.sources.schemas import RFM_INPUT
-from patronage.sources.tables import Warehouse
+from patronage.sources.tables import Warehouse, written
 
 AS_OF = dt.date(2022, 12, 31)
 START = dt.date(2022, 9, 30)
@@ -69,7 +69,7 @@ def rfm_members(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_auto(spark: SparkSession, root: str) -> DataFrame:
     """Scores from the data's own quartiles."""
-    return ops.rfm_auto(_base(spark, root)).select(
+    return ops.rfm_auto(written(_base(spark, root), "rfm_base")).select(
         "customer_id", "recency", "frequency", "monetary", "rfm_code", "rfm_score")
 
 
@@ -93,7 +93,7 @@ def rfm_scoring_report(spark: SparkSession, root: str) -> DataFrame:
     Uses the sales lines alone (no snapshot check), and adds the segment.
     """
     wh = Warehouse(spark, root)
-    base = ops.rfm_base(wh.purchase_line, None, AS_OF, START, STORES)
+    base = written(ops.rfm_base(wh.purchase_line, None, AS_OF, START, STORES), "rfm_base")
     scored = ops.rfm_segments(ops.rfm_auto(base))
     return scored.select("customer_id", "r", "f", "m", "recency", "frequency", "monetary",
                          "rfm_code", "rfm_score", "segment")

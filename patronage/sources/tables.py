@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.session import fresh_path
 from patronage.sources.catalog import CATALOG_PREFIX, quoted
 from patronage.sources.schemas import SCHEMAS
 
@@ -73,6 +74,13 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | s
     return spark.createDataFrame(list(rows), schema)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result as a table in the work folder and read it back, so that it is computed once."""
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a result so later SQL can read it; returns ``df`` for chaining."""
     df.createOrReplaceTempView(name)

@@ -109,7 +109,8 @@ def test_customers_move_between_segments(spark):
         (D(2022, 4, 30), "regular", "absent", 1)]
 
 
-@pytest.mark.parametrize("report", [rfm.rfm_segment_moves, cohorts.cohort_presets_report, sales.category_sales_report])
+@pytest.mark.parametrize("report", [rfm.rfm_segment_moves, cohorts.cohort_presets_report, cohorts.category_entry_cohorts,
+                                    sales.category_sales_report])
 def test_sales_are_read_once(spark, report):
     assert plan_of(report(spark, scale_dir("sf0.001"))).count("\nReadSchema: struct<customer_id:string,sale_date:date") == 1
 
@@ -117,11 +118,14 @@ def test_sales_are_read_once(spark, report):
 def test_presets_equal_the_single_reports(spark):
     root = scale_dir("sf0.01")
     got = cohorts.cohort_presets_report(spark, root)
-    entry = got.where("preset = 'entry'").drop("preset")
-    assert spark_rows(entry) == spark_rows(cohorts.category_entry_cohorts(spark, root).select(*entry.columns))
+    wh = Warehouse(spark, root)
+    co = cohorts.co
+    store = got.where("preset = 'store'").select("cohort", "period_index", "customers", "rate")
+    days = cohorts.instore_days(wh, cohorts.STORE_START, cohorts.STORE_END, [cohorts.STORE_ID])
+    assert spark_rows(store) == spark_rows(co.retention_rates(co.cohort_counts(co.cohort_activity(days))))
     fashion = got.where("preset = 'fashion'").select("cohort", "period_index", "customers", "rate")
-    days = cohorts.fashion_days(Warehouse(spark, root))
-    assert spark_rows(fashion) == spark_rows(cohorts.co.retention_rates(cohorts.co.cohort_counts(cohorts.co.cohort_activity(days))))
+    days = cohorts.fashion_days(wh)
+    assert spark_rows(fashion) == spark_rows(co.retention_rates(co.cohort_counts(co.cohort_activity(days))))
 
 
 def test_sale_period_filters_the_scan(spark):
