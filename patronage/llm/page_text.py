@@ -34,6 +34,13 @@ AROUND_CLASS = re.compile(
     r"sidebar|side-?bar|widget|menu|nav(?:bar|igation)?|breadcrumbs?|footer|masthead|site-?header|comments?|disqus|"
     r"respond|replies|share|sharing|social|newsletter|subscribe|signup|login|related(?![_-]works?\b)|recommend\w*|pagination|pager|"
     r"toolbar|skip-?link)(?:$|[\s_\d-])", re.I)
+# In an article such a name counts only if all its words do: share-buttons does, share-prices and notice-period don't.
+NAME_WORDS = frozenset("ad ads article area banner bar block body bottom box btn button buttons card class comment comments "
+                       "consent container content cookie cookies count cta disqus floating footer form gdpr group header icon icons "
+                       "inline inner item items js left link links list login main menu modal nav navigation newsletter notice "
+                       "overlay page pager pagination panel popup post posts promo recommend recommended related replies respond "
+                       "right row section share sharing sidebar signup site slot social sponsor sponsored story sticky subscribe "
+                       "thread toolbar top unit widget wrap wrapper".split())
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 "
                    "h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul "
                    "caption".split())
@@ -53,8 +60,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"p"}
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 
@@ -82,8 +89,11 @@ def _is_named(tag: str, attributes: str, inside: bool) -> bool:
         return False
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id") and AROUND_CLASS.search(value) and not (
-                name == "id" and inside and tag == "section" and re.search("[_-]", value)):
+        if name == "id" and inside and tag == "section" and re.search("[_-]", value):
+            continue
+        if name in ("class", "id") and any(
+                AROUND_CLASS.search(word) and (not inside or NAME_WORDS.issuperset(re.findall("[a-z]+", word.lower())))
+                for word in value.split()):
             return True
     return False
 
@@ -98,7 +108,7 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
     blocks: list[tuple[str, bool, list[list]]] = []
     subtrees: list[int | None] = []  # None for those that hold an article
     stack: list[list] = []  # tag, start, around, in the article, number of the subtree, named as no part of the article
-    articles = 0
+    articles, marked = 0, False  # marked: an article, main or h1 element was seen
     words: list[str] = []
 
     def flush() -> None:
@@ -152,6 +162,7 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
                     subtrees[element[4]] = None
         # Later articles may be comments or teasers, which the names around them tell.
         if tag in ("main", "h1") or (tag == "article" and not articles):
+            marked = True
             for element in stack:
                 element[5] = False
         articles += tag == "article" and not around
@@ -166,6 +177,14 @@ def read_page(source: str) -> list[tuple[str, bool, list[int]]]:
     flush()
     while stack:
         close(len(source))
+    # Where nothing marks the article, an element with most of the page's text is its layout, whatever its name.
+    total = sum(len(text) for text, _, _ in blocks)
+    held: dict[int, int] = {}
+    for text, _, elements in blocks if not marked else ():
+        for element in elements:
+            if element[5]:
+                held[id(element)] = held.get(id(element), 0) + len(text)
+                element[5] = 2 * held[id(element)] <= total
     kept = [b for b in blocks if not any(e[5] for e in b[2])]
     if any(b[1] for b in blocks) and not any(b[1] and not any(e[0] in _HEADINGS for e in b[2]) for b in kept):
         kept = [b for b in blocks if b[1] or not any(e[5] for e in b[2])]
