@@ -109,6 +109,23 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return net
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, estimated without any text known to be bad.
+
+    A first network is fitted to half of both samples. Above any score lies at least the prior times the share of good
+    texts found there, so the smallest ratio of unlabelled to good texts above a score, taken on the other
+    halves, estimates the prior. Ratios of few texts are uncertain, so each is judged with its likely error added.
+    """
+    if len(positive) < 4 or len(unlabelled) < 4:
+        return 0.5
+    ranks = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.5)
+    good, web = (np.sort(ranks.hidden(x[1::2]) @ ranks.weights[2]) for x in (positive, unlabelled))
+    above_good = 1 - np.searchsorted(good, good) / len(good)
+    ratio = (1 - np.searchsorted(web, good) / len(web)) / above_good
+    error = (len(good) ** -0.5 + len(web) ** -0.5) / above_good
+    return float(np.clip(ratio[np.argmin(ratio + error)], 0.01, 0.99))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features = text_features(batch["text"])
@@ -134,17 +151,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sa
     """Score every text of ``docs`` (doc_id, text) for quality: doc_id, held_out, score, predicted.
 
     ``labels`` has (doc_id, quality). The trusted positives are at most ``sample_rows`` documents labelled 1, the
-    unlabelled text as many of all documents, both chosen by a hash and none of them held out. The class prior is the
-    share of 1 among all labels that aren't held out. Every document is scored, empty and NULL texts as texts without words.
-    Without any positive label there is nothing to learn, and every score is 0.5. Repeated rows score alike.
+    unlabelled text as many of all documents, both chosen by a hash and none of them held out. Other labels aren't
+    used; the class prior is estimated from the two samples. Every document is scored, empty and NULL texts as texts
+    without words. Without any document labelled 1 there is nothing to learn, and every score is 0.5. Repeated rows score alike.
     """
     spark = docs.sparkSession
     features = staged(only(docs, "doc_id", "text").mapInArrow(_measure, "doc_id long, features array<float>"), "features")
-    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    prior, n_good = known.agg(F.avg((F.col("quality") == 1).cast("double")), F.count(F.when(F.col("quality") == 1, 1))).first()
-    if not n_good:
-        return features.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.lit(0.5).alias("score"),
-                               F.lit(0).alias("predicted"))
+    known = labels.where(~held_out(F.col("doc_id")) & (F.col("quality") == 1)).select("doc_id").distinct()
     open_ = features.where(~held_out(F.col("doc_id")))
 
     def sample(df: DataFrame) -> np.ndarray:
@@ -154,11 +167,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sa
         rows = few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("features").collect()
         return np.array([r["features"] for r in rows], np.float32).reshape(-1, FEATURES)
 
-    good = sample(open_.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi"))
-    web = sample(open_)
+    good = sample(open_.join(known, "doc_id", "left_semi"))
     if not len(good):
-        good = web
-    model = fit_positive_unlabelled(good, web, min(float(prior), 0.99))
+        return features.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.lit(0.5).alias("score"),
+                               F.lit(0).alias("predicted"))
+    web = sample(open_)
+    model = fit_positive_unlabelled(good, web, class_prior(good, web))
     scored = features.mapInArrow(_score(spark.sparkContext.broadcast(model)), "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
