@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from patronage.llm.staging import only, staged
+from patronage.llm.staging import staged
 from patronage.llm.words import SPACE_PATTERN
 
 BLOCKS = 64
@@ -73,6 +73,9 @@ def deal_blocks(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
     fork(0, shards, np.asarray(quotas, dtype=np.int64))
     return dealt
 
+# Words of a shard that one task puts in order: some 100 MB of text.
+PART_WORDS = 15_000_000
+
 
 def _place(order: Column, steps: int) -> Column:
     """The step from 0 to ``steps - 1`` that a place in the keyed order falls in."""
@@ -104,17 +107,9 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
-def draw_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3.0,
-             shards: int = 16, seed: int = 7, text: str = "text", source: str = "source",
-             doc_id: str = "doc_id") -> DataFrame:
-    """Add the struct column ``mix`` to every document: how often it is taken, and where to.
-
-    Fields: size (words), source_size, target, copies, taken (copies times
-    size) and shards (the output shard of every copy). Sources in the order of their names, NULL
-    last, weigh ``weights``, repeating. A document has a fixed place in the keyed order, so reruns
-    agree; equal rows share a place and are taken alike. Texts without words have size 0 and are
-    taken as often as their source's full passes. The driver sees one row per source.
-    """
+def _draw(docs: DataFrame, weights: Sequence[float], most_repeats: float, shards: int, seed: int, text: str, source: str,
+          doc_id: str) -> tuple[DataFrame, float]:
+    """Every document as the struct ``row``, with its ``mix``; and the words that the whole mix takes."""
     spark = docs.sparkSession
     order = F.xxhash64(F.lit(seed), F.col(f"`{doc_id}`"), F.col(f"`{source}`"))
     keyed = {"source": _source_key(F.col(f"`{source}`")), "order": order,
@@ -144,7 +139,7 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
     plan = staged(spark.createDataFrame(
         plan, "source string, source_size long, target double, passes int, cut_step int, "
               "cut_order long, units array<int>").coalesce(1), "mix-plan")
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     rows = docs.select(row.alias("row"), *[c.alias(n) for n, c in keyed.items()],
                        count_words(F.col(f"`{text}`")).alias("size"))
     joined = rows.join(plan, "source")
@@ -154,18 +149,39 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
     block = F.floor(F.col("step") * BLOCKS / FINE_STEPS).cast("int")
     places = F.transform(F.slice(F.sequence(F.lit(0), F.col("copies")), F.lit(1), F.col("copies")),
                          lambda k: F.get("units", k * BLOCKS + block))
-    return joined.select("row.*", F.struct(
+    return joined.select("row", F.struct(
         "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
-        places.alias("shards")).alias("mix"))
+        places.alias("shards")).alias("mix")), sum(targets)
+
+
+def draw_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3.0,
+             shards: int = 16, seed: int = 7, text: str = "text", source: str = "source",
+             doc_id: str = "doc_id") -> DataFrame:
+    """Add the struct column ``mix`` to every document: how often it is taken, and where to.
+
+    Fields: size (words), source_size, target, copies, taken (copies times
+    size) and shards (the output shard of every copy). Sources in the order of their names, NULL
+    last, weigh ``weights``, repeating. A document has a fixed place in the keyed order, so reruns
+    agree; equal rows share a place and are taken alike. Texts without words have size 0 and are
+    taken as often as their source's full passes. The driver sees one row per source.
+    """
+    drawn, _ = _draw(docs, weights, most_repeats, shards, seed, text, source, doc_id)
+    return drawn.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "mix"], "mix")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3.0, shards: int = 16,
+                    seed: int = 7, text: str = "text", source: str = "source", doc_id: str = "doc_id",
+                    in_order: bool = True) -> DataFrame:
     """The mix itself: a row for every copy taken, in training order within its shard.
 
-    Columns are those of ``docs``. Rows move to their shards once and are shuffled there by a keyed hash.
+    Columns are those of ``docs``, whatever their names. Rows move to their shards once and are shuffled there by a keyed
+    hash; a shard is split over as many tasks as its words need. Without ``in_order`` the copies stay where their
+    documents are, for a later step that deals them out itself.
     """
-    drawn = draw_mix(docs, **options)
-    copies = drawn.select("*", F.posexplode("mix.shards").alias("copy_number", "copy_shard"))
-    keyed = copies.withColumn("copy_order", F.xxhash64("copy_number", F.col(options.get("doc_id", "doc_id"))))
-    return only(keyed.repartition("copy_shard", F.pmod("copy_order", F.lit(16)))
-                .sortWithinPartitions("copy_shard", "copy_order"), *docs.columns)
+    drawn, words = _draw(docs, weights, most_repeats, shards, seed, text, source, doc_id)
+    copies = drawn.select("row", F.posexplode("mix.shards").alias("number", "shard"))
+    if in_order:
+        parts = int(words / shards / PART_WORDS) + 1
+        copies = (copies.withColumn("order", F.xxhash64("number", F.col("row")[doc_id]))
+                  .repartition("shard", F.pmod("order", F.lit(parts))).sortWithinPartitions("shard", "order"))
+    return copies.select("row.*")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import time
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patronage.llm import (decontamination, near_duplicates, page_text, quality_model, quality_rules,
@@ -275,6 +280,48 @@ def test_names_do_not_remove_the_article():
                 ) == ["Title", "Story"]
 
 
+def test_names_do_not_take_the_text():
+    """Made-up pages whose layout or paragraphs have names that otherwise mark menus, notices and the like."""
+    def read(source):
+        return [text for text, _, _ in page_text.read_page(source)]
+
+    story = "<p>The first part of the story</p><p>The second part</p>"
+    parts = ["The first part of the story", "The second part"]
+    assert read(f"<body><form id='f'><div>{story}</div></form></body>") == parts
+    assert read(f"<body><nav>Menu</nav><div class='widget'>{story}</div><div class='widget'>Rain</div></body>") == parts
+    assert read(f"<article>{story}<div id='share-prices'>Prices fell</div><div class='notice-period'>Two weeks</div>"
+                "<div class='share-buttons'>Post</div></article>") == [*parts, "Prices fell", "Two weeks"]
+    assert read(f"<h1>Title</h1>{story}<div id='comments'>{'<p>Me too</p>' * 50}</div>") == ["Title", *parts]
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.perf_counter()
+    page_text.read_page("<p>x</p><" + "a" * 1_000_000)
+    page_text.read_page("<p>x</p><a " + "b" * 1_000_000)
+    assert time.perf_counter() - started < 5
+
+
+@pytest.mark.parametrize("negatives", [True, False])
+def test_classifier_needs_no_bad_labels(spark, rows, negatives):
+    """Half of the made-up texts are good, and a part of those are labelled."""
+    rnd = random.Random(2)
+    good = [(i, " ".join(rnd.choices(words_of(rows[i % 50][1]), k=120))) for i in range(800)]
+    bad = [(800 + i, " ".join(w + "###" for w in rnd.choices(words_of(rows[i % 50][1]), k=90))) for i in range(800)]
+    labels = spark.createDataFrame([(i, int(i < 800)) for i in range(0, 1600 if negatives else 800, 3)], "doc_id long, quality int")
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    got = quality_model.score_quality(docs, labels).where("held_out").collect()
+    assert sum(r.predicted == int(r.doc_id < 800) for r in got) >= 0.95 * len(got)
+
+
+def test_classifier_without_texts_or_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (5, 1), (2, 0), (None, 1), (3, None)], "doc_id long, quality int")
+    assert quality_model.score_quality(docs.limit(0), labels).count() == 0
+    assert {r.score for r in quality_model.score_quality(docs, labels.limit(0)).collect()} == {0.5}
+    assert {r.score for r in quality_model.score_quality(docs, labels.where("quality = 0")).collect()} == {0.5}
+    assert quality_model.score_quality(docs, labels).count() == 2
+
+
 def test_classifier_separates_held_out_texts(spark, rows):
     rnd = random.Random(1)
     good = [(i, " ".join(rnd.choices(words_of(rows[i % 50][1]), k=120))) for i in range(600)]
@@ -285,6 +332,26 @@ def test_classifier_separates_held_out_texts(spark, rows):
     assert sum(r.predicted == int(r.doc_id < 600) for r in got if r.doc_id < 800) >= 0.95 * len(got)
 
 
+@pytest.mark.parametrize("in_order", [True, False])
+def test_mix_keeps_columns_of_any_name(spark, docs, in_order):
+    names = ("mix", "shard", "order", "number", "size", "units", "copies", "target")
+    named = docs.select("doc_id", "text", "source", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    mixed = source_mixing.mixed_documents(named, in_order=in_order)
+    assert mixed.columns == named.columns
+    taken = {r.doc_id: r.copies for r in source_mixing.draw_mix(docs).select("doc_id", "mix.copies").collect()}
+    found = Counter(r.doc_id for r in mixed.where("mix = 0 and target = 7").collect())
+    rows = Counter(r.doc_id for r in docs.collect())
+    assert all(found[i] == n * rows[i] for i, n in taken.items() if i not in (None, 7))
+
+
+def test_pipeline_runs_over_odd_documents(spark):
+    """All stages in a row, over the copy of the tables with NULLs and repeated rows."""
+    root = str(Path(os.environ["TEST_DATA_DIR"], "odd"))
+    done = corpus_pipeline.run(spark, root)
+    assert {"doc_id", "text", "source", "shard"} <= set(done.columns)
+    assert done.count() > 100 and done.where("shard not between 0 and 23").count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
