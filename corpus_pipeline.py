@@ -52,8 +52,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of all sources in the shares that their weights set, repeated where needed."""
-    return source_mixing.mixed_documents(docs)
+    """The documents of all sources in the shares that their weights set, repeated where needed.
+
+    They aren't put in order here, as the next stage deals them to shards.
+    """
+    return source_mixing.mixed_documents(docs, in_order=False)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
