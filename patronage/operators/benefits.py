@@ -106,7 +106,7 @@ def lounge_benefits(served: DataFrame, menu: DataFrame, customer_month: DataFram
     bar = F.substring("grade_code", 1, 4).isin(list(BAR_TIER_CODES))
     daily = tiered.groupBy("customer_id", "date", "grade_code").agg(
         F.count(F.lit(1)).alias("_drinks"), F.max("drink_name").alias("_note"))
-    category = F.when(bar, F.lit("bar service")).otherwise(F.lit("lounge service"))
+    category = F.when(bar, F.lit("VIP_Bar_Service")).otherwise(F.lit("Lounge_Service"))
     return _ledger(daily, category, F.col("_drinks") * F.lit(unit_cost), F.col("_note"))
 
 

@@ -41,9 +41,7 @@ def gift_benefits(spark: SparkSession, root: str) -> DataFrame:
         "event_no", "gift_code")
 
 
-def lounge_benefits(spark: SparkSession, root: str) -> DataFrame:
-    """Lounge and bar use of premium customers in 2022, one row per customer and day."""
-    wh = Warehouse(spark, root)
+def _lounge(wh: Warehouse) -> DataFrame:
     served = wh.lounge_visit.select("customer_id", F.col("visit_date").alias("date"),
                                     F.explode("drinks").alias("menu_no"))
     menu = catalog_entries(wh.perk_catalog, "drink", "code").select(
@@ -51,6 +49,11 @@ def lounge_benefits(spark: SparkSession, root: str) -> DataFrame:
     return ops.lounge_benefits(served, menu, wh.customer_month, START, END)
 
 
+def lounge_benefits(spark: SparkSession, root: str) -> DataFrame:
+    """Lounge and bar use of premium customers in 2022, one row per customer and day."""
+    return _lounge(Warehouse(spark, root)).withColumnRenamed("date", "benefit_date")
+
+
 def tier_gift_benefits(spark: SparkSession, root: str) -> DataFrame:
     """Parking, anniversary gifts and vouchers given by tier in 2022, without withdrawn ones."""
     wh = Warehouse(spark, root)
@@ -91,7 +94,8 @@ def discount_benefits(spark: SparkSession, root: str) -> DataFrame:
 
 def benefit_ledger_report(spark: SparkSession, root: str) -> DataFrame:
     """Every perk that a customer received in 2022, from all six feeds."""
-    return ops.benefit_ledger(_gifts(Warehouse(spark, root)), lounge_benefits(spark, root),
+    wh = Warehouse(spark, root)
+    return ops.benefit_ledger(_gifts(wh), _lounge(wh),
                               tier_gift_benefits(spark, root), point_benefits(spark, root),
                               discount_benefits(spark, root), service_benefits(spark, root))
 

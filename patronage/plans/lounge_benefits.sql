@@ -14,8 +14,8 @@ SELECT v.customer_id, CASE
         WHEN substr(s.grade_code, 1, 4) = '1551' THEN 'VIP+'
         WHEN substr(s.grade_code, 1, 4) = '1552' THEN 'VIP'
         ELSE 'NON_EXCLL' END AS tier,
-       v.visit_date AS date, strftime(v.visit_date, '%Y%m') AS month,
-       CASE WHEN substr(s.grade_code, 1, 4) IN ('1551', '1552') THEN 'bar service' ELSE 'lounge service' END AS category,
+       v.visit_date AS benefit_date, strftime(v.visit_date, '%Y%m') AS month,
+       CASE WHEN substr(s.grade_code, 1, 4) IN ('1551', '1552') THEN 'VIP_Bar_Service' ELSE 'Lounge_Service' END AS category,
        5000 * count(*) AS cost, max(d.name) AS note
 FROM served v
 JOIN drink d ON d.code = v.code

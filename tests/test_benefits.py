@@ -26,7 +26,7 @@ def test_lounge_one_row_per_day_costed_by_drinks(spark):
     out = bn.lounge_benefits(served, menu, _cm(spark), START, END).collect()
     assert len(out) == 1
     assert (out[0].cost, out[0].note, out[0].category, out[0].tier) == (
-        15000, "tea", "bar service", "VIP")
+        15000, "tea", "VIP_Bar_Service", "VIP")
 
 
 def test_lounge_skips_non_premium(spark):
