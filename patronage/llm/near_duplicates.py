@@ -10,7 +10,9 @@ the Jaccard similarity of their sets reaches a threshold.
    Each chunk is therefore indexed once for every way to leave out that many places, and all
    pairs within that distance share a key. Pairs beyond it mostly do as well: at
    a similarity of 0.8, about 3 pairs in a million share none.
-3. Nodes that share keys, directly or through others, form a cell. Within cells the full sets are compared
+3. Signatures of nodes that share a key are compared, and nodes whose signatures differ in at most ``APART``
+   places are joined. So texts that agree in one key by chance stay apart, however many texts there are. Nodes joined
+   directly or through others form a cell. Within cells the full sets are compared
    exactly. Large cells are cut into blocks: a few pivots are compared with every block
    first, and then only what they left outside the cell's main group. So a
    group of near copies is neither compared pair by pair nor gathered in one task.
@@ -34,6 +36,10 @@ from patronage.llm.words import find_words, mix, shingle_hashes, text_blocks
 CHUNKS = 12
 PLACES = 6
 ERRORS = 1
+# Places in which the signatures of linked documents may differ. At a similarity of 0.8 they differ in 14 on
+# average, and in more than 32 about once in a million pairs.
+APART = 32
+KEY_NODES = 1000
 BLOCK_SHINGLES = 1_000_000
 PIVOTS = 64
 
@@ -115,6 +121,71 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(nodes)], names=["key", "node"])
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (node, hub, mark, hub_mark) to the number of places in which the two signatures differ."""
+    for batch in batches:
+        for part in (batch.slice(i, 5000) for i in range(0, len(batch), 5000)):
+            one, other = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint16).reshape(len(part), -1)
+                          for c in ("mark", "hub_mark"))
+            yield pa.RecordBatch.from_arrays(
+                [part["node"], part["hub"], pa.array((one != other).sum(axis=1), pa.int32())],
+                names=["node", "hub", "apart"])
+
+
+def close_links(nodes: np.ndarray, marks: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all ``nodes`` whose signatures differ in at most ``APART`` places."""
+    group, links = np.arange(len(nodes)), []
+    for i in range(len(nodes)):
+        close = (marks != marks[i]).sum(axis=1) <= APART
+        for g in np.unique(group[close]):
+            if g != group[i]:
+                links.append((int(nodes[i]), int(nodes[np.flatnonzero(close & (group == g))[0]])))
+                group[group == g] = group[i]
+    return links
+
+
+def _close_in_key(table: pa.Table) -> pa.Table:
+    """All nodes of one key (node, signature) to the links between close ones."""
+    marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), -1)
+    a, b = zip(*close_links(table["node"].to_numpy(), marks) or [(None, None)])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def candidate_cells(nodes: DataFrame) -> DataFrame:
+    """Cells (node, cell) of nodes (node, signature) that may be similar; nodes without a candidate are left out.
+
+    Two nodes that share a key and differ in at most ``APART`` places always end up in one cell. Every node is compared
+    with the smallest node of its key, the hub. If all are close to it, the key is settled. Otherwise all nodes of the
+    key are compared. In keys of more than ``KEY_NODES`` nodes, those within half of ``APART`` of the hub are left out
+    of that: what is close to them is within one and a half of the hub, and is joined to it. Should more than
+    ``KEY_NODES`` be left even so, they are joined unseen, for the full sets to decide.
+    """
+    keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
+    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    hits = staged(keys.join(shared.select("key", "hub"), "key"), "hits")
+    marks = nodes.select("node", F.col("signature").alias("mark"))
+    pairs = hits.where("node <> hub").select("node", "hub").distinct()
+    measured = staged(pairs.join(marks, "node").join(marks.toDF("hub", "hub_mark"), "hub").select(
+        "node", "hub", "mark", "hub_mark").mapInArrow(_measure, "node long, hub long, apart int"), "measured")
+    links = measured.where(F.col("apart") <= APART).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+    open_keys = hits.join(measured.where(F.col("apart") > APART), ["node", "hub"]).select("key").distinct()
+    rows = hits.join(open_keys, "key").join(measured, ["node", "hub"], "left")
+    counted = staged(rows.join(rows.groupBy("key").agg(F.count("*").alias("n")), "key"), "open-keys")
+    crowded = F.col("n") > KEY_NODES
+    halfway = counted.where(crowded & (F.col("apart") > APART) & (F.col("apart") <= APART + APART // 2))
+    left = counted.where(~crowded | (F.col("apart") > APART // 2)).select("key", "node")
+    sizes = left.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
+    left = staged(left.join(sizes, "key"), "left")
+    compared = left.where(~crowded).join(nodes.select("node", "signature"), "node").select(
+        "key", "node", "signature").groupBy("key").applyInArrow(
+        lambda table: _close_in_key(table.select(["node", "signature"])), "a long, b long").where("a is not null")
+    unseen = left.where(crowded & (F.col("node") != F.col("first"))).select("node", "first")
+    joined = links.unionByName(halfway.select(F.col("node").alias("a"), F.col("hub").alias("b"))).unionByName(
+        compared).unionByName(unseen.toDF("a", "b"))
+    return connected_components(joined).withColumnRenamed("label", "cell")
+
+
 def _load_sets(size: int):
     """Rows (cell, node, text) to the node's full set."""
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,12 +311,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.first("signature").alias("signature"))
         .select(F.monotonically_increasing_id().alias("node"), "shape", "first.doc_id", "first.text_key",
                 "signature"), "nodes")
-    keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    cells = connected_components(keys.join(shared.select("key", "hub"), "key").where("node <> hub")
-                                 .select(F.col("node").alias("a"), F.col("hub").alias("b"))
-                                 .distinct()).withColumnRenamed("label", "cell")
-    found = staged(nodes.drop("signature", "shape").join(cells, "node"), "candidates")
+    found = staged(nodes.drop("signature", "shape").join(candidate_cells(nodes), "node"), "candidates")
     chosen = found.select("cell", "node", F.col("text_key").alias("key"), F.col("doc_id").alias("id"))
     near, _ = split_rows(texts, found, "text_key")
     members = staged(

@@ -97,6 +97,26 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0} and len(got) == 120
 
 
+@pytest.mark.parametrize("most", [1000, 12, 3])
+def test_chance_agreement_joins_no_cells(spark, monkeypatch, most):
+    """Families of close signatures that all agree in one chunk; in large keys, what is left may be joined unseen."""
+    monkeypatch.setattr(near_duplicates, "KEY_NODES", most)
+    rnd = np.random.default_rng(8)
+    places = near_duplicates.CHUNKS * near_duplicates.PLACES
+    marks = []
+    for _ in range(5):
+        family = rnd.integers(0, 2**16, places, dtype=np.uint16)
+        family[:near_duplicates.PLACES] = 7
+        for _ in range(4):
+            marks.append(family.copy())
+            marks[-1][rnd.choice(np.arange(6, places), 10, replace=False)] = rnd.integers(0, 2**16, 10)
+    nodes = spark.createDataFrame([(i, bytearray(m.tobytes())) for i, m in enumerate(marks)],
+                                  "node long, signature binary")
+    cells = {r.node: r.cell for r in near_duplicates.candidate_cells(nodes).collect()}
+    assert all(cells[i] == cells[i - i % 4] for i in range(20))
+    assert len(set(cells.values())) == 5 if most == 1000 else cells[0] == 0
+
+
 def test_repeated_passages_equal_window_search(docs, rows):
     first = {}
     for r in rows:
