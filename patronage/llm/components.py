@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour, then the node and its smaller neighbours likewise, until every
     node hangs on its component's smallest one. Rounds grow with the logarithm of the longest
     chain. Both steps aggregate before they join, so that a node with very many
-    links is no larger a group than any other.
+    links is no larger a group than any other. The smallest neighbours are shuffled on their own for
+    the joins, which lets adaptive execution divide such a node's links among tasks.
     """
     def tidy(df: DataFrame) -> DataFrame:
         return df.where("a > b").distinct()
@@ -37,11 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = digest(current)
     for _ in range(MAX_ROUNDS):
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = tidy(both.join(_to_smallest(both), "a").where("b > a")
+        large = tidy(both.join(_to_smallest(both).repartition("a"), "a").where("b > a")
                      .select(F.col("b").alias("a"), F.col("m").alias("b"))
                      .unionByName(_to_smallest(both).withColumnRenamed("m", "b")))
         smallest = _to_smallest(large)
-        small = (large.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = (large.join(smallest.repartition("a"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(smallest.withColumnRenamed("m", "b")))
         current = staged(tidy(small), "links")
         after = digest(current)
