@@ -9,7 +9,9 @@
    Overlapping repeats merge into the maximal repeated passage.
 
 Anchors and windows are grouped by hash with partial aggregation, never paired
-within a group, so a passage that a third of all documents share costs one row for each.
+within a group, so a passage that a third of all documents share costs one row for each. What a group is found to be
+is shuffled on its own for the join with its rows, so that adaptive execution can divide a large group among tasks.
+Repeated rows are searched once.
 """
 
 from __future__ import annotations
@@ -130,24 +132,26 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> tuple[DataFrame
               .agg(F.min("rank").alias("first_rank")))
     marked = staged(outlines.drop("anchors").join(firsts, "digest", "left").withColumn(
         "copied", F.coalesce(F.col("first_rank") < F.col("rank"), F.lit(False))).drop("first_rank"), "marked")
-    originals = outlines.join(marked.where("not copied").select("row"), "row", "left_semi")
-    seeds = originals.select("row", "rank", F.explode("anchors").alias("anchor"))
+    # Of rows that are equal in id and text, the first stands for all.
+    leads = marked.where("not copied").groupBy("rank", "text_key").agg(F.min("row").alias("row"))
+    originals = staged(outlines.select("row", "rank", "text_key", "anchors").join(leads.select("row"), "row"), "originals")
+    seeds = originals.select("row", "rank", "text_key", F.explode("anchors").alias("anchor"))
     shared = seeds.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where(
         "low < high").select("anchor")
-    joined = seeds.join(shared, "anchor").groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
-    wanted = staged(joined.join(marked.select("row", "rank", "doc_id", "text_key"), "row").select(
-        "row", "rank", "anchors", F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "wanted")
-    near, _ = split_rows(texts, wanted.select(F.col("key").alias("text_key")), "text_key")
-    candidates = staged(near.join(wanted, (near.text_key == wanted.key) & near.doc_id.eqNullSafe(wanted.id))
-                        .select("row", "rank", "text", "anchors").dropDuplicates(["row"]), "candidates")
+    wanted = staged(seeds.join(shared.repartition("anchor"), "anchor").groupBy("row", "rank", "text_key").agg(
+        F.collect_list("anchor").alias("anchors")), "wanted")
+    near, _ = split_rows(texts.withColumn("rank", rank), wanted, "text_key")
+    candidates = staged(near.select("rank", "text_key", "text").dropDuplicates(["rank", "text_key"])
+                        .join(wanted, ["rank", "text_key"]), "candidates")
     extended = staged(candidates.select("row", "text", "anchors").mapInArrow(
         _extend(least_words), "row long, hashes array<long>, starts array<int>")
         .join(candidates.select("row", "rank"), "row"), "windows")
     spread = extended.select("row", "rank", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
         "row", "rank", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
     earliest = spread.groupBy("hash").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).where("low < high")
-    repeats = (spread.join(earliest.select("hash", "low"), "hash").where("low < rank")
+    repeats = (spread.join(earliest.select("hash", "low").repartition("hash"), "hash").where("low < rank")
                .groupBy("row").agg(F.collect_list("start").alias("starts")))
-    trimmed = candidates.select("row", "text").join(repeats, "row").mapInArrow(
-        _cut(least_words), "row long, n_removed long, kept_text string")
-    return marked, trimmed
+    trimmed = staged(candidates.select("row", "text").join(repeats, "row").mapInArrow(
+        _cut(least_words), "row long, n_removed long, kept_text string"), "trimmed")
+    places = candidates.select("row", "rank", "text_key").join(trimmed, "row").drop("row")
+    return marked, marked.select("row", "rank", "text_key").join(places, ["rank", "text_key"]).drop("rank", "text_key")
