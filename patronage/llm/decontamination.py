@@ -115,23 +115,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percen
     pair, also for repeated rows. NULL, empty and blank texts contain nothing and are in nothing. An item shorter than a shingle is
     found wherever its words follow each other.
 
-    Items are searched in blocks of at most ``BLOCK_SHINGLES`` shingles; each block is sent to the executors and takes
-    one pass over the documents, so memory stays bounded for any number of items.
+    Items are searched in blocks of about ``BLOCK_SHINGLES`` shingles; each block is sent to the executors and takes
+    one pass over the documents, so memory stays bounded for any number of items. How the items are spread over
+    files doesn't matter: those that fit one block take one pass.
     """
     spark = docs.sparkSession
     sets = staged(only(items, "item_id", "text").withColumn("item_id", F.col("item_id").cast("long"))
                   .mapInArrow(_item_sets(shingle_words), "item_id long, n_shingles long, shingles binary, run long")
                   .where("n_shingles > 0"), "items")
-    chunks = sets.withColumn("chunk", F.spark_partition_id())
-    through = Window.partitionBy("chunk").orderBy("n_shingles", "item_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    blocks = staged(chunks.withColumn("block", F.floor(F.sum("n_shingles").over(through) / BLOCK_SHINGLES)),
-                    "item-blocks")
+    # Running totals within each part of the items, then over the parts, number the blocks through all items.
+    through = Window.partitionBy("part").orderBy("n_shingles", "item_id").rowsBetween(Window.unboundedPreceding, 0)
+    parts = staged(sets.withColumn("part", F.spark_partition_id())
+                   .withColumn("total", F.sum("n_shingles").over(through)), "item-parts")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy("part").agg(F.max("total").alias("size")).select(
+        "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    blocks = staged(parts.join(starts, "part").withColumn(
+        "block", F.floor((F.col("start") + F.col("total")) / BLOCK_SHINGLES)), "item-blocks")
     texts = only(docs, "doc_id", "text").withColumn("text_key", text_key())
     schema = "doc_id long, text_key long, item_id long, n_shingles long, n_found long"
     found = spark.createDataFrame([], schema)
-    for b in blocks.select("chunk", "block").distinct().orderBy("chunk", "block").collect():
-        rows = blocks.where((F.col("chunk") == b["chunk"]) & (F.col("block") == b["block"])).collect()
+    for b in blocks.select("block").distinct().orderBy("block").collect():
+        rows = blocks.where(F.col("block") == b["block"]).collect()
         indexes = {run: ItemIndex([(r["item_id"], np.frombuffer(r["shingles"], np.uint64)) for r in rows if r["run"] == run],
                                   percent) for run in sorted({r["run"] for r in rows})}
         found = found.unionByName(texts.mapInArrow(
