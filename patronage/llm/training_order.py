@@ -24,6 +24,7 @@ from patronage.llm.words import mix
 # How the vocabulary's own byte-pair merges expect a text to be split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 4
+SHARDS_PER_TASK = 8
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -93,13 +94,26 @@ def _slots(n: int, key: int):
     return place
 
 
-def _join_sequences(table: pa.Table) -> pa.Table:
-    """The sequences of one shard, by slot, as one run of bytes."""
-    table = table.sort_by("slot")
-    slots = table["slot"]
-    return pa.table({"shard": table["shard"].slice(0, 1), "first_slot": slots.slice(0, 1),
-                     "n_sequences": pa.array([len(table)], pa.int64()),
-                     "data": pa.array([b"".join(table["tokens"].to_pylist())], pa.binary())})
+def _join_sequences(per_shard: int):
+    """Sequences in slot order (slot, tokens) to shards; a task has all sequences of its shards."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, first, held = None, None, []
+
+        def close() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([shard], pa.int64()), pa.array([first], pa.int64()), pa.array([len(held)], pa.int64()),
+                 pa.array([b"".join(held)], pa.binary())], names=["shard", "first_slot", "n_sequences", "data"])
+
+        for batch in batches:
+            for slot, tokens in zip(batch["slot"].to_pylist(), batch["tokens"].to_pylist()):
+                if slot // per_shard != shard:
+                    if held:
+                        yield close()
+                    shard, first, held = slot // per_shard, slot, []
+                held.append(tokens)
+        if held:
+            yield close()
+    return join
 
 
 def training_shards(docs: DataFrame, ranks: bytes, end: int, length: int = 2048,
@@ -109,7 +123,8 @@ def training_shards(docs: DataFrame, ranks: bytes, end: int, length: int = 2048,
     ``ranks`` is the content of a rank file with at most 65,536 tokens, ``end`` the id that closes a document and
     fills the last sequence of a task. Returns shard, first_slot, n_sequences, stride (bytes per sequence) and data: little-endian 16-bit
     ids, where slot ``s`` starts at byte ``(s - first_slot) * stride``. Every shard but the last holds
-    ``sequences_per_shard``. NULL and empty texts are documents without tokens; repeated rows count each.
+    ``sequences_per_shard``, and shards come in order: each task makes those of one range of slots, so a written
+    table is read on from any slot. NULL and empty texts are documents without tokens; repeated rows count each.
     The order depends on ``key`` and on how the input is split into tasks.
     """
     if end >= 2**16:
@@ -122,10 +137,11 @@ def training_shards(docs: DataFrame, ranks: bytes, end: int, length: int = 2048,
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = staged(counts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"), "n"), "starts")
     n = starts.agg(F.sum("n")).first()[0] or 0
+    per_task = SHARDS_PER_TASK * sequences_per_shard
     placed = (packed.join(F.broadcast(starts.select("part", "start")), "part")
               .select((F.col("start") + F.col("number")).alias("index"), "tokens")
-              .mapInArrow(_slots(n, key), "slot long, tokens binary")
-              .withColumn("shard", F.floor(F.col("slot") / sequences_per_shard)))
-    shards = placed.groupBy("shard").applyInArrow(
-        _join_sequences, "shard long, first_slot long, n_sequences long, data binary")
+              .mapInArrow(_slots(n, key), "slot long, tokens binary"))
+    ranges = placed.repartitionById(max(1, -(-n // per_task)), F.floor(F.col("slot") / per_task).cast("int"))
+    shards = ranges.sortWithinPartitions("slot").mapInArrow(
+        _join_sequences(sequences_per_shard), "shard long, first_slot long, n_sequences long, data binary")
     return shards.select("shard", "first_slot", "n_sequences", F.lit(2 * length).alias("stride"), "data")

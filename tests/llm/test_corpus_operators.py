@@ -135,6 +135,16 @@ def test_repeated_passages_equal_window_search(docs, rows):
     assert sorted(got) == sorted(expected)
 
 
+def test_equal_rows_lose_the_same_passages(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, "first " + passage)] + [(5, passage + " own end")] * 300 + [(None, passage + " own end")] * 300,
+                                 "doc_id long, text string")
+    marked, trimmed = repeated_passages.repeated_passages(docs)
+    got = Counter((r.doc_id, r.n_removed, r.kept_text) for r in marked.where("not copied").join(trimmed, "row").collect())
+    assert got == {(5, 60, "own end"): 300}
+    assert marked.where("copied and doc_id is null").count() == 300
+
+
 def test_leaks_are_all_found_and_nothing_else(spark, docs, rows):
     items = [(1, " ".join(words_of(rows[2][1])[10:50]).upper()), (2, None), (3, "not in any document at all, really not"),
              (4, "one"), (5, " ".join(words_of(rows[20][1])[:25] + ["extra"]))]
@@ -152,6 +162,19 @@ def test_short_items_are_found_in_longer_texts(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 2)]
 
 
+@pytest.mark.parametrize("most, passes", [(2_000_000, 1), (100, 3)])
+def test_items_of_many_files_share_passes(spark, monkeypatch, most, passes):
+    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", most)
+    texts = [" ".join(f"w{i}x{k}" for k in range(14)) for i in range(29)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string").repartition(8)
+    docs = spark.createDataFrame([(i, "so " + t + " it is") for i, t in enumerate(texts)], "doc_id long, text string")
+    built = []
+    monkeypatch.setattr(decontamination, "_search", lambda indexes, search=decontamination._search: (
+        built.append(1), search(indexes))[1])
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(29)] and len(built) == passes
+
+
 def test_secrets_and_linked_parts(spark):
     # Made-up credentials; none of them is real.
     key = "Zx9" + "aB3/" * 9 + "Q"
@@ -251,6 +274,28 @@ def test_training_order_is_a_permutation():
     assert list(training_order.permute(np.arange(9), 9, 1)) != list(training_order.permute(np.arange(9), 9, 2))
 
 
+def test_shards_in_training_order_hold_every_text(spark, docs, rows):
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    end, length = 50_256, 64
+    shards = training_order.training_shards(docs, ranks, end, length=length, sequences_per_shard=32).collect()
+    assert [r.shard for r in shards] == list(range(len(shards))) and len(shards) > training_order.SHARDS_PER_TASK
+    assert [r.first_slot for r in shards] == [32 * i for i in range(len(shards))]
+    assert all(r.n_sequences == 32 and len(r.data) == 32 * r.stride for r in shards[:-1])
+    stream = np.frombuffer(b"".join(bytes(r.data) for r in shards), "<u2").reshape(-1, length)
+    slots = training_order.permute(np.arange(len(stream)), len(stream), key=1)
+    encoding = training_order.load_encoding(ranks)
+    texts, ids = Counter(), []
+    for token in stream[slots].ravel().tolist():
+        if token == end:
+            texts[encoding.decode(ids)] += 1
+            ids = []
+        else:
+            ids.append(token)
+    expected = Counter(r[1] or "" for r in rows)
+    assert not ids and texts - expected == Counter({"": texts[""] - expected[""]}) and not expected - texts
+    assert training_order.training_shards(docs.limit(0), ranks, end).count() == 0
+
+
 def test_page_text(spark):
     template = "<nav><ul><li>Home<li>News</ul></nav><div><p>Read our paper every day</p></div>"
     plain = [(i, f"http://Site.example/{i}", f"<html><body>{template}<p>Story {i} &amp; more<br>text</p></body>") for i in range(8)]
