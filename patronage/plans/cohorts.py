@@ -160,6 +160,20 @@ def member_base(spark: SparkSession, root: str) -> DataFrame:
     return co.member_base(transitions, wh.customer_month)
 
 
+def entry_cohort_base(spark: SparkSession, root: str) -> DataFrame:
+    """Everyone who entered the January 2022 premium fashion cohort, whether they came back or not.
+
+    Per customer: tiers before and after the January regrade, whether both are premium (1 or 0), sex and age band.
+    It is the base against which the returning members are compared.
+    """
+    wh = Warehouse(spark, root)
+    entered = co.cohort_members(_fashion_activity(wh), FASHION_COHORT)
+    transitions = co.tier_transition(entered, wh.customer_month, FASHION_PREVIOUS, FASHION_MONTH)
+    return co.member_base(transitions, wh.customer_month).select(
+        "customer_id", "tier_before", "tier_after", F.col("premium_in_both").cast("int").alias("premium_both"),
+        "sex", "age_band")
+
+
 def premium_cohort_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """The January 2022 fashion cohort's returning members in one frame.
 

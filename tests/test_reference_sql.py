@@ -40,6 +40,7 @@ REPORTS = {
     "category_entry_cohorts": cohorts.category_entry_cohorts,
     "luxury_member_extract": cohorts.luxury_member_extract,
     "member_base": cohorts.member_base,
+    "entry_cohort_base": cohorts.entry_cohort_base,
     "cohort_spend_curve": cohorts.cohort_spend_curve,
     "profile_marginals": cohorts.profile_marginals,
     "tier_label": dimensions.tier_label,
