@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from patronage import presets
 from patronage.functions.codes import allowance_grade_label, tier_prefix
 from patronage.functions.numeric import ratio_half_up
+from patronage.operators.lines import shuffled
 
 AMOUNTS: tuple[str, ...] = ("allowance", "gross", "eligible", "discount", "net")
 
@@ -68,7 +69,7 @@ def allowance_entitlements(limits: DataFrame, customer_month: DataFrame, year: i
     grade = (customer_month.filter(F.col("month") == F.lit(grade_month))
              .select("customer_id", tier_prefix("grade_code").alias("grade_group"))
              .filter(F.col("grade_group").isin(list(groups))).distinct())
-    joined = g.join(grade, "customer_id", "inner")
+    joined = g.join(shuffled(grade), "customer_id", "inner")
     return (joined.groupBy("customer_id", "home_store_id", "grade_group").agg(
         F.max("max_rate").alias("max_rate"),
         F.sum(_zero("base")).cast("long").alias("base"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronage.functions.codes import is_premium, tier_label
 from patronage.functions.dates import month_start, yyyymm
 from patronage import presets
-from patronage.operators.lines import distinct_lines, in_dates, salted_join
+from patronage.operators.lines import distinct_lines, in_dates, salted_join, shuffled
 
 LEDGER_COLUMNS: tuple[str, ...] = ("customer_id", "tier", "date", "month", "category", "cost",
                                    "note")
@@ -232,7 +232,7 @@ def benefit_returns(ledger: DataFrame, lines: DataFrame, customer_month: DataFra
     grades = snapshot_grades(customer_month, start, end)
     both = (sales.unionByName(perks, allowMissingColumns=True).groupBy("customer_id", "month")
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sales", "perks", "cost")])
-            .join(grades, ["customer_id", "month"], "left").withColumn("tier", tier_label("grade_code")))
+            .join(shuffled(grades), ["customer_id", "month"], "left").withColumn("tier", tier_label("grade_code")))
     received = F.col("perks") > 0
     return both.groupBy("tier", "month").agg(
         F.count(F.when(received, F.lit(1))).alias("receivers"), F.sum("perks").alias("perks"), F.sum("cost").alias("cost"),

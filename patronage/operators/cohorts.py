@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import age_band, clean_code, ranked_tier, tier_label
 from patronage.functions.dates import yyyymm
-from patronage.operators.lines import distinct_lines
+from patronage.operators.lines import distinct_lines, shuffled
 from patronage.presets import NON_PREMIUM, TIER_ORDER
 
 
@@ -186,7 +186,7 @@ def member_profiles(members: DataFrame, customer_month: DataFrame, month: dt.dat
     """
     snap = (customer_month.filter(F.col("month") == F.lit(month))
             .select("customer_id", "sex", "age", "grade_code").distinct())
-    return (members.join(snap, "customer_id", "inner")
+    return (members.join(shuffled(snap), "customer_id", "inner")
             .select("customer_id", "sex", age_band("age").alias("age_band"),
                     ranked_tier("grade_code").alias("ranked_tier")))
 
@@ -220,7 +220,7 @@ def profile_marginals(counts: DataFrame) -> DataFrame:
 def _best_tier_at(members: DataFrame, customer_month: DataFrame, month: dt.date,
                   name: str) -> DataFrame:
     snap = (customer_month.filter(F.col("month") == F.lit(month))
-            .join(members, "customer_id", "left_semi")
+            .join(shuffled(members), "customer_id", "left_semi")
             .groupBy("customer_id").agg(F.min(ranked_tier("grade_code")).alias(name)))
     return snap
 
@@ -235,7 +235,7 @@ def tier_transition(members: DataFrame, customer_month: DataFrame, before: dt.da
     b = _best_tier_at(members, customer_month, before, "tier_before")
     a = _best_tier_at(members, customer_month, after, "tier_after")
     return (members.select("customer_id").distinct()
-            .join(b, "customer_id", "left").join(a, "customer_id", "left")
+            .join(shuffled(b), "customer_id", "left").join(shuffled(a), "customer_id", "left")
             .select("customer_id", F.coalesce("tier_before", F.lit(none)).alias("tier_before"),
                     F.coalesce("tier_after", F.lit(none)).alias("tier_after")))
 
@@ -257,7 +257,7 @@ def member_daily_detail(lines: DataFrame, customer_month: DataFrame, cohort: str
             .agg(F.max(clean_code("sex")).alias("sex"), F.max(age_band("age")).alias("age_band"),
                  F.max(tier_label("grade_code")).alias("tier")))
     first = F.min("sale_date").over(Window.partitionBy("customer_id"))
-    return (daily.join(snap, ["customer_id", "month"], "inner").withColumn("_cohort", yyyymm(first))
+    return (daily.join(shuffled(snap), ["customer_id", "month"], "inner").withColumn("_cohort", yyyymm(first))
             .filter(F.col("_cohort") == cohort)
             .select("customer_id", "sale_date", "sex", "age_band", "tier",
                     F.col("amount").cast("long").alias("amount"), F.lit(1).alias("days")))
@@ -281,10 +281,10 @@ def member_base(transitions: DataFrame, customer_month: DataFrame) -> DataFrame:
     """Members with both tiers, the premium-in-both flag, and the greatest sex
     code and age band over all their snapshots (NULL with none)."""
     flagged = premium_in_both(transitions)
-    attrs = (customer_month.join(flagged.select("customer_id"), "customer_id", "left_semi")
+    attrs = (customer_month.join(shuffled(flagged.select("customer_id")), "customer_id", "left_semi")
              .groupBy("customer_id")
              .agg(F.max("sex").alias("sex"), F.max(age_band("age")).alias("age_band")))
-    return (flagged.join(attrs, "customer_id", "left")
+    return (flagged.join(shuffled(attrs), "customer_id", "left")
             .select("customer_id", "tier_after", "tier_before", "premium_in_both", "sex",
                     "age_band"))
 

@@ -102,6 +102,15 @@ def snapshot_keys(customer_month: DataFrame, start: dt.date | None = None,
     return snap
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df``, marked to be joined by shuffling both sides instead of copying it to every executor.
+
+    Spark takes a table for small by the size of its files. Snapshots repeat themselves so much that their
+    files hold about a byte per row, so tens of millions of rows would pass for a small table.
+    """
+    return df.hint("merge")
+
+
 def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sale_date",
                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Rows whose customer has a snapshot for the month of ``date_col``.
@@ -116,7 +125,7 @@ def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sal
     snap = (snapshot_keys(customer_month, start, end).withColumnRenamed("month", "_snap_month")
             .distinct())
     keyed = df.withColumn("_snap_month", month_start(date_col))
-    return keyed.join(snap, ["customer_id", "_snap_month"], "inner").drop("_snap_month")
+    return keyed.join(shuffled(snap), ["customer_id", "_snap_month"], "inner").drop("_snap_month")
 
 
 def salted_join(df: DataFrame, other: DataFrame, keys: Sequence[str],
@@ -126,15 +135,16 @@ def salted_join(df: DataFrame, other: DataFrame, keys: Sequence[str],
     Rows of ``hot_customers`` get one of ``salts`` numbers from a hash of the row, and their few
     rows of ``other`` are repeated once for each number. A customer holding a third of all lines thus
     never lands in a single shuffle partition, and both sides are read once. ``how`` is inner or any left join.
+    Neither side is copied to every executor (see :func:`shuffled`).
     """
     if not hot_customers:
-        return df.join(other, list(keys), how)
+        return df.join(shuffled(other), list(keys), how)
     hot = F.col("customer_id").isin(list(hot_customers))
     none = F.lit(0).cast("long")
     salted = df.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(none))
     repeated = other.withColumn("_salt", F.explode(
         F.when(hot, F.sequence(none, F.lit(salts - 1).cast("long"))).otherwise(F.array(none))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(shuffled(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str = "sale_date",

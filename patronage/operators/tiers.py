@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patronage import presets
 from patronage.functions.codes import is_premium, ranked_tier, tier_label
 from patronage.functions.numeric import ratio_half_up, round_half_up_int, truncate_div
-from patronage.operators.lines import distinct_lines, in_dates, line_filter, with_snapshot
+from patronage.operators.lines import distinct_lines, in_dates, line_filter, shuffled, with_snapshot
 
 Window = tuple[dt.date, dt.date]
 
@@ -59,7 +59,7 @@ def overdue_customers(population: DataFrame, days: DataFrame, as_of: dt.date,
     habits = days.groupBy("customer_id").agg(
         F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")).filter(F.col("n") >= min_days)
-    return (population.join(habits, "customer_id")
+    return (shuffled(population).join(habits, "customer_id")
             .withColumn("days_away", F.datediff(F.lit(as_of), "last_date"))
             .withColumn("cycle", F.datediff("last_date", "first_date") / (F.col("n") - 1))
             .filter(F.col("days_away") > F.col("cycle"))
@@ -125,7 +125,7 @@ def tier_comparison(population: DataFrame, stats: DataFrame,
                  F.col(f"days_{name}").alias("days"),
                  F.col(f"cycle_cents_{name}").alias("cycle_cents"))
         for name in periods])).alias("_p")).select("customer_id", "_p.*")
-    joined = population.join(per_period, ["customer_id", "period"], "left")
+    joined = population.join(shuffled(per_period), ["customer_id", "period"], "left")
     active = F.col("days").isNotNull()
     agg = joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("customers"),
@@ -179,7 +179,7 @@ def tier_spend_quantiles(customer_month: DataFrame, lines: DataFrame, month: dt.
              .select("customer_id", tier_label("grade_code").alias("tier")).distinct())
     spend = (distinct_lines(in_dates(lines, start, end), ["customer_id", "amount"])
              .groupBy("customer_id").agg(F.sum("amount").alias("spend")))
-    joined = tiers.join(spend, "customer_id", "left").withColumn(
+    joined = tiers.join(shuffled(spend), "customer_id", "left").withColumn(
         "spend", F.coalesce("spend", F.lit(0)).cast("long"))
     q = joined.groupBy("tier").agg(
         F.count(F.lit(1)).alias("customers"),

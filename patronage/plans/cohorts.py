@@ -19,6 +19,7 @@ from patronage.operators.lines import (
     in_category,
     in_dates,
     line_filter,
+    shuffled,
     with_snapshot,
 )
 from patronage.presets import CategoryTriple
@@ -191,7 +192,7 @@ def premium_cohort_drilldown(spark: SparkSession, root: str) -> DataFrame:
     profiles = co.member_profiles(members, wh.customer_month, FASHION_MONTH)
     transitions = co.premium_in_both(
         co.tier_transition(members, wh.customer_month, FASHION_PREVIOUS, FASHION_MONTH))
-    return (transitions.join(profiles, "customer_id", "left")
+    return (transitions.join(shuffled(profiles), "customer_id", "left")
             .withColumn("cohort", F.lit(FASHION_COHORT))
             .join(rates, "cohort", "left")
             .select("cohort", "cohort_size", "period_rate", "customer_id", "sex", "age_band",
