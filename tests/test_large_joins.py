@@ -12,6 +12,7 @@ from patronage.sources.schemas import SCHEMAS
 # Reports that look customers up in the monthly snapshots.
 SNAPSHOT_REPORTS = [
     cohorts.approx_cohort_counts,
+    cohorts.cohort_counts,
 ]
 
 
