@@ -13,6 +13,7 @@ from patronage.sources.schemas import SCHEMAS
 SNAPSHOT_REPORTS = [
     cohorts.approx_cohort_counts,
     cohorts.cohort_counts,
+    cohorts.member_base,
 ]
 
 
