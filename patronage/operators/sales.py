@@ -8,8 +8,9 @@ group whose partial sums are merged, never a list of its lines.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import is_premium
@@ -121,27 +122,54 @@ def approx_daily_buyers(lines: DataFrame, lg_k: int = 14) -> DataFrame:
         approx_distinct("customer_id", lg_k).alias("buyers_est"))
 
 
+def first_of_groups(df: DataFrame, keys: Sequence[str], levels: Sequence[str], rest: Sequence[str], name: str) -> DataFrame:
+    """Mark one row of every group by ``keys`` and the first 0, 1, 2 ... of ``levels``, in columns ``name`` + number.
+
+    Adding up the marks counts distinct ``keys`` at each level. ``rest`` orders the rows of the finest level. All
+    marks share one shuffle by ``keys`` and one sort.
+    """
+    for n in range(len(levels) + 1):
+        group = Window.partitionBy(*keys, *levels[:n]).orderBy(*levels[n:], *rest)
+        df = df.withColumn(f"{name}{n}", (F.row_number().over(group) == 1).cast("long"))
+    return df
+
 
 def sales_with_subtotals(lines: DataFrame, store_item: DataFrame, year: int) -> DataFrame:
     """A year's sales against the year before by section, team, division and in all, per store and for all stores.
 
-    Levels that a row covers are NULL. Lines are summed per customer, receipt and section first, and all levels come from
-    one aggregation over grouping sets. Lines with an unknown item are left out.
+    Levels that a row covers are NULL. Receipts and customers are marked once for each level at which they count, so all
+    figures add up and the subtotals are taken from one row per store and section. Lines with an unknown item are left out.
     """
     items = store_item.select("store_id", "item_id", "division", "team", "section")
-    now = F.year("sale_date") == year
-    sold = (distinct_lines(in_dates(lines, dt.date(year - 1, 1, 1), dt.date(year, 12, 31)), ["customer_id", "item_id", "amount"])
-            .join(items, ["store_id", "item_id"])
-            .groupBy("store_id", "division", "team", "section", "customer_id", *RECEIPT_KEY[:1], *RECEIPT_KEY[2:])
-            .agg(F.sum("amount").alias("total"))
-            .withColumns({"customer": F.when(now, F.col("customer_id")), "receipt": F.when(now, F.struct(
-                "sale_date", F.col("store_id").alias("store"), "till_no", "receipt_no"))}))
-    levels = [[], ["division"], ["division", "team"], ["division", "team", "section"]]
-    sets = [[F.col(c) for c in [*store, *level]] for store in ([], ["store_id"]) for level in levels]
-    out = sold.groupingSets(sets, "store_id", "division", "team", "section").agg(
-        F.count_distinct("customer").alias("customers"), F.count_distinct("receipt").alias("receipts"),
-        F.sum(F.when(now, F.col("total")).otherwise(0)).alias("amount"),
-        F.sum(F.when(now, 0).otherwise(F.col("total"))).alias("amount_before"))
+    levels = ["division", "team", "section"]
+    lines = distinct_lines(in_dates(lines, dt.date(year - 1, 1, 1), dt.date(year, 12, 31)), ["customer_id", "item_id", "amount"])
+    sold = (lines.join(items, ["store_id", "item_id"]).groupBy(*RECEIPT_KEY, *levels, "customer_id")
+            .agg(F.sum("amount").alias("total")).withColumn("now", F.year("sale_date") == year))
+    marks = [f"receipts{n}" for n in range(4)]
+    bought = (first_of_groups(sold, RECEIPT_KEY, levels, ["customer_id"], "receipts")
+              .groupBy("customer_id", "now", "store_id", *levels).agg(F.sum("total").alias("total"), *[F.sum(m).alias(m) for m in marks]))
+    bought = first_of_groups(bought, ["customer_id", "now"], levels, ["store_id"], "all_customers")
+    bought = first_of_groups(bought, ["customer_id", "now"], ["store_id", *levels], ["total"], "customers")
+
+    def counted(mark: str) -> Column:
+        return F.sum(F.when(F.col("now") & F.col("customer_id").isNotNull(), F.col(mark)).otherwise(0)).alias(mark)
+
+    customers = [f"all_customers{n}" for n in range(4)] + [f"customers{n}" for n in range(1, 5)]
+    sections = bought.groupBy("store_id", *levels).agg(
+        *[counted(c) for c in customers], *[F.sum(F.when(F.col("now"), F.col(m)).otherwise(0)).alias(m) for m in marks],
+        F.sum(F.when(F.col("now"), F.col("total")).otherwise(0)).alias("amount"),
+        F.sum(F.when(F.col("now"), 0).otherwise(F.col("total"))).alias("amount_before"))
+    sets = [([*store, *levels[:n]], f"customers{n + 1}" if store else f"all_customers{n}", f"receipts{n}")
+            for store in ([], ["store_id"]) for n in range(4)]
+    level = F.grouping_id()
+    ids = [sum(8 >> i for i, c in enumerate(["store_id", *levels]) if c not in kept) for kept, _, _ in sets]
+
+    def at_level(columns: Sequence[str]) -> Column:
+        return F.coalesce(*[F.when(level == i, F.sum(c)) for i, c in zip(ids, columns)])
+
+    out = sections.groupingSets([[F.col(c) for c in kept] for kept, _, _ in sets], "store_id", *levels).agg(
+        at_level([c for _, c, _ in sets]).alias("customers"), at_level([r for _, _, r in sets]).alias("receipts"),
+        F.sum("amount").alias("amount"), F.sum("amount_before").alias("amount_before"))
     return out.withColumn("growth", F.when(F.col("amount_before") > 0, F.col("amount") / F.col("amount_before") - 1))
 
 

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from patronage.operators.sales import sales_with_subtotals
 from patronage.plans import cohorts
 from patronage.sources.schemas import SCHEMAS
+from patronage.sources.tables import Warehouse
 
 # Reports that look customers up in the monthly snapshots.
 SNAPSHOT_REPORTS = [
@@ -38,3 +40,9 @@ def copies_customers(df) -> bool:
 def test_snapshots_are_never_copied_to_every_executor(spark, empty_tables, monkeypatch, report):
     monkeypatch.setattr(cohorts, "written", lambda df, label: df)
     assert not copies_customers(report(spark, empty_tables))
+
+
+def test_subtotals_are_taken_from_summed_sections(spark, empty_tables):
+    wh = Warehouse(spark, empty_tables)
+    text = plan(sales_with_subtotals(wh.purchase_line, wh.store_item, 2022))
+    assert text.count("Expand") == 1 and "Window" in text[text.index("Expand"):]
