@@ -57,13 +57,15 @@ def read_partitions(spark: SparkSession, table_path: str, schema: StructType, va
     return spark.read.schema(schema).parquet(table_path).filter(wanted)
 
 
-def replace_partitions(df: DataFrame, table_path: str, partition_col: str = "month") -> None:
+def replace_partitions(df: DataFrame, table_path: str, partition_col: str = "month", arranged: bool = False) -> None:
     """Write ``df`` over the partitions that it has rows for.
 
     Rows are rebalanced by partition: Spark splits a large month over as many
-    tasks as its size needs and puts small ones together.
+    tasks as its size needs and puts small ones together. Rows that are ``arranged``
+    in ranges of the partition column are written as they lie.
     """
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    rows = df if arranged else df.hint("rebalance", partition_col)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
 
 
@@ -75,6 +77,9 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, table_path: s
     appears in ``updates`` are replaced, and rows of ``updates`` with equal keys
     count once. When ``key`` is None, all existing rows are kept and exact copies
     collapse. Other partitions are neither read nor rewritten.
+
+    To find exact copies, whole rows are dealt out in ranges that start with the partition column. Equal rows
+    then lie together and in the order in which they are written, so each row is shuffled once.
     """
     merged = updates
     if path_exists(spark, table_path):
@@ -83,8 +88,11 @@ def merge_into_partitions(spark: SparkSession, updates: DataFrame, table_path: s
         if key is not None:
             existing = existing.join(updates.select(*key), list(key), "left_anti")
         merged = existing.unionByName(updates)
-    merged = merged.distinct() if key is None else merged.dropDuplicates(list(key))
-    replace_partitions(merged, table_path, partition_col)
+    if key is None:
+        order = [partition_col, *[c for c in merged.columns if c != partition_col]]
+        replace_partitions(merged.repartitionByRange(*order).distinct(), table_path, partition_col, arranged=True)
+    else:
+        replace_partitions(merged.dropDuplicates(list(key)), table_path, partition_col)
 
 
 def ingest_purchase_lines(spark: SparkSession, raw_path: str, table_path: str,

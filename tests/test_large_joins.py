@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from patronage.operators.sales import sales_with_subtotals
 from patronage.plans import cohorts
+from patronage.sources.ingest import merge_into_partitions
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.tables import Warehouse
 
@@ -46,3 +48,22 @@ def test_subtotals_are_taken_from_summed_sections(spark, empty_tables):
     wh = Warehouse(spark, empty_tables)
     text = plan(sales_with_subtotals(wh.purchase_line, wh.store_item, 2022))
     assert text.count("Expand") == 1 and "Window" in text[text.index("Expand"):]
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **options):
+        plans.append(plan(self._df))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return plans
+
+
+def test_loading_lines_shuffles_them_once(spark, empty_tables, written_plans, tmp_path):
+    lines = Warehouse(spark, empty_tables).purchase_line.withColumnRenamed("sale_date", "month")
+    merge_into_partitions(spark, lines, str(tmp_path / "sales"), key=None)
+    assert [text.count("Exchange") for text in written_plans] == [1]
