@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,16 +31,21 @@ def append_new_lines(batch: DataFrame, table_path: str) -> DataFrame:
     """Append the lines of ``batch`` that the table lacks, by line key.
 
     The table is partitioned by sale month. Returns all stored lines of the months in ``batch``.
+
+    The keys of stored lines are stacked with the batch and dealt out in ranges of month and line key. Of equal keys
+    one row is kept, a stored one if there is any. Rows then lie as they are written, so each is shuffled once.
     """
     spark = batch.sparkSession
     lines = batch.withColumn("month", month_start("sale_date"))
     months = partition_values(lines)
-    new = lines.dropDuplicates(list(LINE_KEY))
+    rows = lines.withColumn("_stored", F.lit(False))
     if path_exists(spark, table_path):
-        stored = read_partitions(spark, table_path, lines.schema, months).select(
-            *[F.col(k).alias(f"stored_{k}") for k in LINE_KEY])
-        new = new.join(stored, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in LINE_KEY], "left_anti")
-    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table_path)
+        stored = read_partitions(spark, table_path, lines.schema, months).select("month", *LINE_KEY)
+        rows = rows.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    same_line = Window.partitionBy("month", *LINE_KEY).orderBy(F.desc("_stored"))
+    new = (rows.repartitionByRange("month", *LINE_KEY).withColumn("_copy", F.row_number().over(same_line))
+           .where("_copy = 1 and not _stored").drop("_copy", "_stored"))
+    new.write.mode("append").partitionBy("month").parquet(table_path)
     return read_partitions(spark, table_path, lines.schema, months)
 
 

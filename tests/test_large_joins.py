@@ -12,6 +12,7 @@ from patronage.plans import cohorts
 from patronage.sources.ingest import merge_into_partitions
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.tables import Warehouse
+from patronage.streaming.sales import append_new_lines
 
 # Reports that look customers up in the monthly snapshots.
 SNAPSHOT_REPORTS = [
@@ -67,3 +68,9 @@ def test_loading_lines_shuffles_them_once(spark, empty_tables, written_plans, tm
     lines = Warehouse(spark, empty_tables).purchase_line.withColumnRenamed("sale_date", "month")
     merge_into_partitions(spark, lines, str(tmp_path / "sales"), key=None)
     assert [text.count("Exchange") for text in written_plans] == [1]
+
+
+def test_stream_batches_shuffle_their_lines_once(spark, empty_tables, written_plans, tmp_path):
+    for _ in range(2):
+        append_new_lines(Warehouse(spark, empty_tables).purchase_line, str(tmp_path / "sales"))
+    assert [text.count("Exchange") for text in written_plans] == [1, 1]
