@@ -12,7 +12,7 @@ from patronage.plans import cohorts
 from patronage.sources.ingest import merge_into_partitions
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.tables import Warehouse
-from patronage.streaming.sales import append_new_lines
+from patronage.streaming.sales import append_new_lines, run_daily_store_sales
 
 # Reports that look customers up in the monthly snapshots.
 SNAPSHOT_REPORTS = [
@@ -74,3 +74,10 @@ def test_stream_batches_shuffle_their_lines_once(spark, empty_tables, written_pl
     for _ in range(2):
         append_new_lines(Warehouse(spark, empty_tables).purchase_line, str(tmp_path / "sales"))
     assert [text.count("Exchange") for text in written_plans] == [1, 1]
+
+
+def test_daily_totals_shuffle_new_lines_once(spark, empty_tables, written_plans, tmp_path):
+    stream = spark.readStream.schema(SCHEMAS["purchase_line"]).parquet(f"{empty_tables}/purchase_line.parquet")
+    folders = [str(tmp_path / name) for name in ("sales", "totals", "progress")]
+    run_daily_store_sales(stream, *folders).awaitTermination()
+    assert written_plans[0].count("Exchange") == 1
