@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from patronage.operators.sales import sales_with_subtotals
-from patronage.plans import cohorts
+from patronage.plans import benefits, cohorts
 from patronage.sources.ingest import merge_into_partitions
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.tables import Warehouse
@@ -19,6 +19,7 @@ SNAPSHOT_REPORTS = [
     cohorts.approx_cohort_counts,
     cohorts.cohort_counts,
     cohorts.member_base,
+    benefits.benefit_cost_summary,
 ]
 
 
