@@ -20,6 +20,7 @@ SNAPSHOT_REPORTS = [
     cohorts.cohort_counts,
     cohorts.member_base,
     benefits.benefit_cost_summary,
+    benefits.benefit_ledger_report,
 ]
 
 
