@@ -21,6 +21,7 @@ SNAPSHOT_REPORTS = [
     cohorts.member_base,
     benefits.benefit_cost_summary,
     benefits.benefit_ledger_report,
+    benefits.benefit_return_report,
 ]
 
 
