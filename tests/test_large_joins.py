@@ -22,6 +22,7 @@ SNAPSHOT_REPORTS = [
     benefits.benefit_cost_summary,
     benefits.benefit_ledger_report,
     benefits.benefit_return_report,
+    cohorts.cohort_activity,
 ]
 
 
