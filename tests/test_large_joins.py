@@ -23,6 +23,7 @@ SNAPSHOT_REPORTS = [
     benefits.benefit_ledger_report,
     benefits.benefit_return_report,
     cohorts.cohort_activity,
+    cohorts.cohort_presets_report,
 ]
 
 
