@@ -24,6 +24,7 @@ SNAPSHOT_REPORTS = [
     benefits.benefit_return_report,
     cohorts.cohort_activity,
     cohorts.cohort_presets_report,
+    cohorts.cohort_retention_report,
 ]
 
 
