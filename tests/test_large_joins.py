@@ -25,6 +25,7 @@ SNAPSHOT_REPORTS = [
     cohorts.cohort_activity,
     cohorts.cohort_presets_report,
     cohorts.cohort_retention_report,
+    cohorts.cohort_sizes,
 ]
 
 
