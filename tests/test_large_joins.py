@@ -26,6 +26,7 @@ SNAPSHOT_REPORTS = [
     cohorts.cohort_presets_report,
     cohorts.cohort_retention_report,
     cohorts.cohort_sizes,
+    cohorts.cohort_spend_curve,
 ]
 
 
