@@ -27,6 +27,7 @@ SNAPSHOT_REPORTS = [
     cohorts.cohort_retention_report,
     cohorts.cohort_sizes,
     cohorts.cohort_spend_curve,
+    cohorts.entry_cohort_base,
 ]
 
 
