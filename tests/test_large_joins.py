@@ -28,6 +28,7 @@ SNAPSHOT_REPORTS = [
     cohorts.cohort_sizes,
     cohorts.cohort_spend_curve,
     cohorts.entry_cohort_base,
+    cohorts.first_purchase,
 ]
 
 
