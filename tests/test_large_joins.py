@@ -29,6 +29,7 @@ SNAPSHOT_REPORTS = [
     cohorts.cohort_spend_curve,
     cohorts.entry_cohort_base,
     cohorts.first_purchase,
+    cohorts.food_retention_report,
 ]
 
 
