@@ -30,6 +30,7 @@ SNAPSHOT_REPORTS = [
     cohorts.entry_cohort_base,
     cohorts.first_purchase,
     cohorts.food_retention_report,
+    cohorts.member_profiles,
 ]
 
 
