@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from patronage.operators.sales import sales_with_subtotals
-from patronage.plans import benefits, cohorts
+from patronage.plans import benefits, cohorts, tiers
 from patronage.sources.ingest import merge_into_partitions
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.tables import Warehouse
@@ -31,6 +31,7 @@ SNAPSHOT_REPORTS = [
     cohorts.first_purchase,
     cohorts.food_retention_report,
     cohorts.member_profiles,
+    tiers.period_purchases,
 ]
 
 
