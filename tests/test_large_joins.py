@@ -32,6 +32,7 @@ SNAPSHOT_REPORTS = [
     cohorts.food_retention_report,
     cohorts.member_profiles,
     tiers.period_purchases,
+    cohorts.tier_transition,
 ]
 
 
