@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from patronage.operators.sales import sales_with_subtotals
-from patronage.plans import benefits, cohorts, tiers
+from patronage.plans import audit, benefits, cohorts, tiers
 from patronage.sources.ingest import merge_into_partitions
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.tables import Warehouse
@@ -59,6 +59,11 @@ def test_snapshots_are_never_copied_to_every_executor(spark, empty_tables, monke
     assert not copies_customers(report(spark, empty_tables))
 
 
+def test_audit_never_copies_snapshots_to_every_executor(spark, empty_tables):
+    _, failing = audit.failing_rows(Warehouse(spark, empty_tables))["line_without_snapshot"]
+    assert not copies_customers(failing)
+
+
 def test_subtotals_are_taken_from_summed_sections(spark, empty_tables):
     wh = Warehouse(spark, empty_tables)
     text = plan(sales_with_subtotals(wh.purchase_line, wh.store_item, 2022))
