@@ -33,6 +33,7 @@ SNAPSHOT_REPORTS = [
     cohorts.member_profiles,
     tiers.period_purchases,
     cohorts.tier_transition,
+    cohorts.cohort_members,
 ]
 
 
