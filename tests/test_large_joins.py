@@ -34,6 +34,7 @@ SNAPSHOT_REPORTS = [
     tiers.period_purchases,
     cohorts.tier_transition,
     cohorts.cohort_members,
+    cohorts.premium_cohort_drilldown,
 ]
 
 
