@@ -35,6 +35,7 @@ SNAPSHOT_REPORTS = [
     cohorts.tier_transition,
     cohorts.cohort_members,
     cohorts.premium_cohort_drilldown,
+    cohorts.profile_marginals,
 ]
 
 
