@@ -36,6 +36,7 @@ SNAPSHOT_REPORTS = [
     cohorts.cohort_members,
     cohorts.premium_cohort_drilldown,
     cohorts.profile_marginals,
+    tiers.purchase_cycle,
 ]
 
 
