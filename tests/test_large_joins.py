@@ -37,6 +37,7 @@ SNAPSHOT_REPORTS = [
     cohorts.premium_cohort_drilldown,
     cohorts.profile_marginals,
     tiers.purchase_cycle,
+    cohorts.retention_matrix,
 ]
 
 
