@@ -38,6 +38,7 @@ SNAPSHOT_REPORTS = [
     cohorts.profile_marginals,
     tiers.purchase_cycle,
     cohorts.retention_matrix,
+    cohorts.retention_rates,
 ]
 
 
