@@ -39,6 +39,7 @@ SNAPSHOT_REPORTS = [
     tiers.purchase_cycle,
     cohorts.retention_matrix,
     cohorts.retention_rates,
+    benefits.discount_benefits,
 ]
 
 
