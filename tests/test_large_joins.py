@@ -40,6 +40,7 @@ SNAPSHOT_REPORTS = [
     cohorts.retention_matrix,
     cohorts.retention_rates,
     benefits.discount_benefits,
+    benefits.point_benefits,
 ]
 
 
