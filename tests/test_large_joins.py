@@ -41,6 +41,7 @@ SNAPSHOT_REPORTS = [
     cohorts.retention_rates,
     benefits.discount_benefits,
     benefits.point_benefits,
+    benefits.tier_gift_benefits,
 ]
 
 
