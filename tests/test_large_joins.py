@@ -42,6 +42,7 @@ SNAPSHOT_REPORTS = [
     benefits.discount_benefits,
     benefits.point_benefits,
     benefits.tier_gift_benefits,
+    tiers.overdue_premium_customers,
 ]
 
 
