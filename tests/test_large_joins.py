@@ -43,6 +43,7 @@ SNAPSHOT_REPORTS = [
     benefits.point_benefits,
     benefits.tier_gift_benefits,
     tiers.overdue_premium_customers,
+    benefits.gift_benefits,
 ]
 
 
