@@ -44,6 +44,7 @@ SNAPSHOT_REPORTS = [
     benefits.tier_gift_benefits,
     tiers.overdue_premium_customers,
     benefits.gift_benefits,
+    benefits.service_benefits,
 ]
 
 
