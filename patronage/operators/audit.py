@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage import presets
 from patronage.functions.dates import month_start
-from patronage.operators.lines import salted_join
+from patronage.operators.lines import distinct_snapshots, salted_join
 
 USE_KEY = ("customer_id", "program", "store_id", "till_no", "receipt_no")
 TARGET_KEY = ("campaign_id", "group_id", "arm", "customer_id", "store_id")
@@ -29,7 +29,7 @@ def without_match(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
 def lines_without_snapshot(lines: DataFrame, customer_month: DataFrame,
                            hot_customers: Sequence[str] = (presets.HOUSE_ACCOUNT,)) -> DataFrame:
     """Sales lines whose customer has no snapshot for the sale month; ``hot_customers`` are spread out."""
-    months = customer_month.select("customer_id", F.col("month").alias("_month")).distinct()
+    months = distinct_snapshots(customer_month.select("customer_id", F.col("month").alias("_month")), "customer_id")
     return salted_join(lines.withColumn("_month", month_start("sale_date")), months, ["customer_id", "_month"],
                        hot_customers, how="left_anti").drop("_month")
 

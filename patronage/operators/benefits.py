@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronage.functions.codes import is_premium, tier_label
 from patronage.functions.dates import month_start, yyyymm
 from patronage import presets
-from patronage.operators.lines import distinct_lines, in_dates, salted_join, shuffled
+from patronage.operators.lines import distinct_lines, distinct_snapshots, in_dates, salted_join, shuffled
 
 LEDGER_COLUMNS: tuple[str, ...] = ("customer_id", "tier", "date", "month", "category", "cost",
                                    "note")
@@ -53,9 +53,8 @@ def _mapping(c: Column, pairs: Sequence[tuple[object, str]]) -> Column:
 
 def snapshot_grades(customer_month: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """One grade per customer and month for the months of ``start..end``."""
-    return (customer_month
-            .filter(F.col("month").between(F.lit(dt.date(start.year, start.month, 1)), F.lit(end)))
-            .select("customer_id", "month", "grade_code").distinct())
+    months = F.col("month").between(F.lit(dt.date(start.year, start.month, 1)), F.lit(end))
+    return distinct_snapshots(customer_month.filter(months).select("customer_id", "month", "grade_code"), "customer_id")
 
 
 def _with_tier(df: DataFrame, grades: DataFrame, hot_customers: Sequence[str] = ()) -> DataFrame:

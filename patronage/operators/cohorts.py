@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import age_band, clean_code, ranked_tier, tier_label
 from patronage.functions.dates import yyyymm
-from patronage.operators.lines import distinct_lines, shuffled
+from patronage.operators.lines import distinct_lines, distinct_snapshots, shuffled
 from patronage.presets import NON_PREMIUM, TIER_ORDER
 
 
@@ -184,8 +184,8 @@ def member_profiles(members: DataFrame, customer_month: DataFrame, month: dt.dat
     Members with no snapshot that month drop out; repeated snapshot rows
     appear once.
     """
-    snap = (customer_month.filter(F.col("month") == F.lit(month))
-            .select("customer_id", "sex", "age", "grade_code").distinct())
+    snap = distinct_snapshots(customer_month.filter(F.col("month") == F.lit(month))
+                              .select("customer_id", "sex", "age", "grade_code"), "customer_id")
     return (members.join(shuffled(snap), "customer_id", "inner")
             .select("customer_id", "sex", age_band("age").alias("age_band"),
                     ranked_tier("grade_code").alias("ranked_tier")))

@@ -111,6 +111,15 @@ def shuffled(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def distinct_snapshots(snapshots: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows of ``snapshots``, which are dealt out by ``keys`` before they are compared.
+
+    Spark would otherwise compare the rows of each reading task first, and hold the distinct ones in memory.
+    As files of snapshots hold about a byte per row, one task may read tens of millions.
+    """
+    return snapshots.repartition(*keys).distinct()
+
+
 def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sale_date",
                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Rows whose customer has a snapshot for the month of ``date_col``.
@@ -122,8 +131,8 @@ def with_snapshot(df: DataFrame, customer_month: DataFrame, date_col: str = "sal
     stays above it, so a heavy customer (such as the house account) brings
     at most one row per day into the join's shuffle.
     """
-    snap = (snapshot_keys(customer_month, start, end).withColumnRenamed("month", "_snap_month")
-            .distinct())
+    snap = distinct_snapshots(snapshot_keys(customer_month, start, end).withColumnRenamed("month", "_snap_month"),
+                              "customer_id", "_snap_month")
     keyed = df.withColumn("_snap_month", month_start(date_col))
     return keyed.join(shuffled(snap), ["customer_id", "_snap_month"], "inner").drop("_snap_month")
 
@@ -160,7 +169,7 @@ def attach_snapshot(lines: DataFrame, customer_month: DataFrame, date_col: str =
     lines of ``hot_customers`` are spread over many partitions (see :func:`salted_join`).
     """
     prefix = prefix or {}
-    snap = customer_month.select("customer_id", "month", *columns).distinct()
+    snap = distinct_snapshots(customer_month.select("customer_id", "month", *columns), "customer_id")
     for c in columns:
         if c in prefix:
             snap = snap.withColumnRenamed(c, prefix[c])

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from patronage import presets
 from patronage.functions.codes import is_premium, ranked_tier, tier_label
 from patronage.functions.numeric import ratio_half_up, round_half_up_int, truncate_div
-from patronage.operators.lines import distinct_lines, in_dates, line_filter, shuffled, with_snapshot
+from patronage.operators.lines import (
+    distinct_lines,
+    distinct_snapshots,
+    in_dates,
+    line_filter,
+    shuffled,
+    with_snapshot,
+)
 
 Window = tuple[dt.date, dt.date]
 
@@ -33,8 +40,8 @@ def tier_population(customer_month: DataFrame, snapshots: Mapping[str, dt.date],
     rows = customer_month.filter(F.col("month").isin(months) & is_premium("grade_code"))
     if primary_only:
         rows = rows.filter(F.col("is_primary"))
-    return (rows.select("customer_id", period.alias("period"),
-                        tier_label("grade_code").alias("tier"), *extra).distinct())
+    return distinct_snapshots(rows.select("customer_id", period.alias("period"),
+                                          tier_label("grade_code").alias("tier"), *extra), "customer_id")
 
 
 def purchase_days(lines: DataFrame, customer_month: DataFrame, start: dt.date, end: dt.date,

@@ -71,6 +71,21 @@ def test_snapshots_are_never_copied_to_every_executor(spark, empty_tables, monke
     assert not copies_customers(report(spark, empty_tables))
 
 
+def compared_while_read(df) -> bool:
+    """Whether a task that reads snapshots also gathers them in memory, before they are dealt out by customer."""
+    text = plan(df).splitlines()
+    scans = [i for i, line in enumerate(text) if re.search(r"FileScan parquet \[customer_id#\d+,month#", line)]
+    assert scans
+    dealt = [max(j for j in range(i) if " Exchange " in text[j]) for i in scans]
+    return any("Aggregate" in line for i, j in zip(scans, dealt) for line in text[j:i])
+
+
+@pytest.mark.parametrize("report", SNAPSHOT_REPORTS, ids=lambda f: f.__name__)
+def test_snapshots_are_dealt_out_before_they_are_compared(spark, empty_tables, monkeypatch, report):
+    monkeypatch.setattr(cohorts, "written", lambda df, label: df)
+    assert not compared_while_read(report(spark, empty_tables))
+
+
 def test_audit_never_copies_snapshots_to_every_executor(spark, empty_tables):
     _, failing = audit.failing_rows(Warehouse(spark, empty_tables))["line_without_snapshot"]
     assert not copies_customers(failing)
